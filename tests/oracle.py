@@ -24,7 +24,7 @@ def _norm_value(v):
         return None
     if isinstance(v, float) and np.isnan(v):
         return None
-    if v is pd.NaT:
+    if v is pd.NaT or v is pd.NA:
         return None
     if isinstance(v, decimal.Decimal):
         return float(v)
