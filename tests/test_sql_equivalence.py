@@ -16,6 +16,18 @@ CASES = [
     ("migration", "bucket_entry_date", "BUCKET_ENTRY_DATE_SQL"),
     ("migration", "max_dpd_to_date", "MAX_DPD_TO_DATE_SQL"),
     ("migration", "dpd_trend", "DPD_TREND_SQL"),
+    ("loans", "loan_classification", "LOAN_CLASSIFICATION_SQL"),
+    ("loans", "instalment_payment_status", "INSTALMENT_PAYMENT_STATUS_SQL"),
+    ("loans", "missed_emi_count", "MISSED_EMI_COUNT_SQL"),
+    ("loans", "loan_payment_dates", "LOAN_PAYMENT_DATES_SQL"),
+    ("loans", "dpd_reconciliation", "DPD_RECONCILIATION_SQL"),
+    ("loans", "ptp_break_rate", "PTP_BREAK_RATE_SQL"),
+    ("loans", "last_contact_gap", "LAST_CONTACT_GAP_SQL"),
+    ("loans", "no_promise_accounts", "NO_PROMISE_ACCOUNTS_SQL"),
+    ("portfolio", "portfolio_health", "PORTFOLIO_HEALTH_SQL"),
+    ("portfolio", "dpd_aging", "DPD_AGING_SQL"),
+    ("portfolio", "portfolio_slices", "PORTFOLIO_SLICES_SQL"),
+    ("portfolio", "repayment_behaviour", "REPAYMENT_BEHAVIOUR_SQL"),
 ]
 
 
