@@ -33,6 +33,17 @@ def canonicalise(df: DataFrame, table: str) -> DataFrame:
     return df.withColumns(cols) if cols else df
 
 
+def dedupe_by_loan(df: DataFrame, key: str) -> DataFrame:
+    """One row per `key`, hash-partitioned by loan.
+
+    Repeats of a fact row are exact copies, so they share a loan. Partitioning
+    by loan first lets the de-duplication, later per-loan aggregates and joins
+    with the loan table reuse one exchange; a loan's facts are bounded by its
+    term, so no partition can be dominated by one key.
+    """
+    return df.repartition("loan_id").dropDuplicates(["loan_id", key])
+
+
 def conform_snapshots(snapshots: DataFrame) -> DataFrame:
     """One row per loan and calendar date: the latest snapshot of the day.
 
@@ -90,7 +101,7 @@ class Book:
 
     @cached_property
     def instalments(self) -> DataFrame:
-        return canonicalise(self.raw("instalments").dropDuplicates(["instalment_id"]), "instalments")
+        return canonicalise(dedupe_by_loan(self.raw("instalments"), "instalment_id"), "instalments")
 
     @cached_property
     def snapshots(self) -> DataFrame:
@@ -98,18 +109,18 @@ class Book:
 
     @cached_property
     def contacts(self) -> DataFrame:
-        return canonicalise(self.raw("contacts").dropDuplicates(["contact_id"]), "contacts").withColumn(
+        return canonicalise(dedupe_by_loan(self.raw("contacts"), "contact_id"), "contacts").withColumn(
             "contact_date", F.to_date("contact_ts")
         )
 
     @cached_property
     def promises(self) -> DataFrame:
-        return canonicalise(self.raw("promises").dropDuplicates(["ptp_id"]), "promises")
+        return canonicalise(dedupe_by_loan(self.raw("promises"), "ptp_id"), "promises")
 
     @cached_property
     def resolutions(self) -> DataFrame:
-        return canonicalise(self.raw("resolutions").dropDuplicates(["resolution_id"]), "resolutions")
+        return canonicalise(dedupe_by_loan(self.raw("resolutions"), "resolution_id"), "resolutions")
 
     @cached_property
     def status_feed(self) -> DataFrame:
-        return canonicalise(self.raw("status_feed").dropDuplicates(["event_id"]), "status_feed")
+        return canonicalise(dedupe_by_loan(self.raw("status_feed"), "event_id"), "status_feed")

@@ -28,6 +28,20 @@ CASES = [
     ("portfolio", "dpd_aging", "DPD_AGING_SQL"),
     ("portfolio", "portfolio_slices", "PORTFOLIO_SLICES_SQL"),
     ("portfolio", "repayment_behaviour", "REPAYMENT_BEHAVIOUR_SQL"),
+    ("collections", "contact_rate", "CONTACT_RATE_SQL"),
+    ("collections", "ptp_conversion_rate", "PTP_CONVERSION_RATE_SQL"),
+    ("collections", "ptp_success_rate", "PTP_SUCCESS_RATE_SQL"),
+    ("collections", "collections_funnel", "COLLECTIONS_FUNNEL_SQL"),
+    ("collections", "recovery_rate", "RECOVERY_RATE_SQL"),
+    ("collections", "avg_resolution_days", "AVG_RESOLUTION_DAYS_SQL"),
+    ("collections", "agent_productivity", "AGENT_PRODUCTIVITY_SQL"),
+    ("collections", "branch_performance", "BRANCH_PERFORMANCE_SQL"),
+    ("collections", "channel_effectiveness", "CHANNEL_EFFECTIVENESS_SQL"),
+    ("collections", "agent_interaction_count", "AGENT_INTERACTION_COUNT_SQL"),
+    ("collections", "agent_kpi_summary", "AGENT_KPI_SUMMARY_SQL"),
+    ("collections", "star_enrich", "STAR_ENRICH_SQL"),
+    ("promises", "promises_from_contacts", "PROMISES_FROM_CONTACTS_SQL"),
+    ("promises", "promise_payment_match", "PROMISE_PAYMENT_MATCH_SQL"),
 ]
 
 
