@@ -42,6 +42,10 @@ CASES = [
     ("collections", "star_enrich", "STAR_ENRICH_SQL"),
     ("promises", "promises_from_contacts", "PROMISES_FROM_CONTACTS_SQL"),
     ("promises", "promise_payment_match", "PROMISE_PAYMENT_MATCH_SQL"),
+    ("risk", "account_risk_table", "ACCOUNT_RISK_TABLE_SQL"),
+    ("risk", "early_warning_signals", "EARLY_WARNING_SIGNALS_SQL"),
+    ("risk", "early_watchlist", "EARLY_WATCHLIST_SQL"),
+    ("risk", "escalation_queue", "ESCALATION_QUEUE_SQL"),
 ]
 
 
