@@ -46,6 +46,12 @@ CASES = [
     ("risk", "early_warning_signals", "EARLY_WARNING_SIGNALS_SQL"),
     ("risk", "early_watchlist", "EARLY_WATCHLIST_SQL"),
     ("risk", "escalation_queue", "ESCALATION_QUEUE_SQL"),
+    ("schedule", "emi_schedule_monthly", "EMI_SCHEDULE_MONTHLY_SQL"),
+    ("schedule", "emi_schedule_fixed_days", "EMI_SCHEDULE_FIXED_DAYS_SQL"),
+    ("schedule", "loan_month_spine", "LOAN_MONTH_SPINE_SQL"),
+    ("schedule", "date_dimension", "DATE_DIMENSION_SQL"),
+    ("keys", "business_keys", "BUSINESS_KEYS_SQL"),
+    ("keys", "instalment_sequence_ids", "INSTALMENT_SEQUENCE_IDS_SQL"),
 ]
 
 
