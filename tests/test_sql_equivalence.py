@@ -52,6 +52,8 @@ CASES = [
     ("schedule", "date_dimension", "DATE_DIMENSION_SQL"),
     ("keys", "business_keys", "BUSINESS_KEYS_SQL"),
     ("keys", "instalment_sequence_ids", "INSTALMENT_SEQUENCE_IDS_SQL"),
+    ("quality", "validate_book", "VALIDATE_BOOK_SQL"),
+    ("quality", "ingest_loan_book", "INGEST_LOAN_BOOK_SQL"),
 ]
 
 
