@@ -54,6 +54,11 @@ CASES = [
     ("keys", "instalment_sequence_ids", "INSTALMENT_SEQUENCE_IDS_SQL"),
     ("quality", "validate_book", "VALIDATE_BOOK_SQL"),
     ("quality", "ingest_loan_book", "INGEST_LOAN_BOOK_SQL"),
+    ("tables", "agent_table_replace", "AGENT_TABLE_REPLACE_SQL"),
+    ("tables", "csv_book_export", "CSV_BOOK_EXPORT_SQL"),
+    ("tables", "csv_book_scan", "CSV_BOOK_SCAN_SQL"),
+    ("tables", "loan_status_upsert", "LOAN_STATUS_UPSERT_SQL"),
+    ("tables", "month_end_close", "MONTH_END_CLOSE_SQL"),
 ]
 
 
