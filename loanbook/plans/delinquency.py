@@ -14,6 +14,7 @@ from loanbook.operators.delinquency import (
     transition_counts,
 )
 from loanbook.plans.sqltext import bucket_sql, dates_sql, settled_sql
+from loanbook.session import job_dir
 from loanbook.sources.book import Book
 
 # The book is reported at this month end; six month ends of history lead up to it.
@@ -61,13 +62,19 @@ FROM pairs GROUP BY from_bucket, to_bucket
 """
 
 
-def current_dpd_history(spark: SparkSession, book_dir: str, dates=HISTORY_MONTH_ENDS) -> DataFrame:
-    """Derived DPD, bucket, overdue amount and delinquent flag per loan and month end.
+def current_dpd_history(
+    spark: SparkSession, book_dir: str, dates=HISTORY_MONTH_ENDS, out_dir: str | None = None
+) -> DataFrame:
+    """Derived DPD, bucket, overdue amount and delinquent flag per loan and month end,
+    written as a history table partitioned by as_of_date and returned as read back.
 
     Columns: loan_id, as_of_date, dpd, dpd_bucket, overdue_amount, delinquent.
     """
     book = Book(spark, book_dir)
-    return dpd_history(book.raw("loans"), book.raw("instalments"), dates, with_overdue=True)
+    hist = dpd_history(book.raw("loans"), book.raw("instalments"), dates, with_overdue=True)
+    out_dir = out_dir or job_dir(spark, "current_dpd_history")
+    hist.write.mode("overwrite").partitionBy("as_of_date").parquet(out_dir)
+    return spark.read.schema(hist.schema).parquet(out_dir).select(*hist.columns)
 
 
 CURRENT_DPD_HISTORY_SQL = f"""
