@@ -1,9 +1,13 @@
 """Structured Streaming jobs over daily landing folders of status events and contacts.
 
-Each job reads a landing folder of Parquet files as a file stream, one file
-per micro-batch by default, and keeps its progress in a checkpoint folder, so
-it can be stopped and restarted at any point (or run with
-`trigger(availableNow=True)` as a daily batch) without loss or double counting.
+Each job reads a landing folder of Parquet files as a file stream and keeps
+its progress in a checkpoint folder, so it can be stopped and restarted at any
+point (or run with `trigger(availableNow=True)` as a daily batch) without loss
+or double counting. The status-feed ingest takes one file per micro-batch,
+because which copy of an event it keeps depends on the order of the files; the
+other jobs give the same result however files are grouped, so by default each
+micro-batch takes every file that has arrived (`max_files` caps it, e.g. to
+work through a large backlog in steps).
 
 Three sink patterns are used:
 
@@ -36,8 +40,11 @@ from loanbook.schemas import DOMAINS, SCHEMAS
 DPD_THRESHOLDS = (30, 60, 90)
 
 
-def _source(spark: SparkSession, landing_dir: str, table: str, max_files: int) -> DataFrame:
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files).parquet(landing_dir)
+def _source(spark: SparkSession, landing_dir: str, table: str, max_files: int | None) -> DataFrame:
+    reader = spark.readStream.schema(SCHEMAS[table])
+    if max_files is not None:
+        reader = reader.option("maxFilesPerTrigger", max_files)
+    return reader.parquet(landing_dir)
 
 
 def _run(writer, available_now: bool) -> None:
@@ -70,7 +77,7 @@ def ingest_status_feed(
 
 
 def ingest_contacts(
-    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, max_files: int = 1, available_now: bool = True
+    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, max_files: int | None = None, available_now: bool = True
 ) -> None:
     """Append each new contact of the contact log once to the clean contact table,
     categories in canonical spelling and free-text remarks unchanged."""
@@ -119,7 +126,7 @@ def daily_health(day_status: DataFrame) -> DataFrame:
 
 
 def stream_portfolio_health(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, max_files: int = 1, available_now: bool = True
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, max_files: int | None = None, available_now: bool = True
 ) -> None:
     """Maintain daily loan, delinquent and clean counts from the status stream."""
     partials, snapshots = f"{out_dir}/partials", f"{out_dir}/daily"
@@ -175,7 +182,7 @@ def daily_agent_kpis(facts: DataFrame) -> DataFrame:
 
 
 def stream_contact_kpis(
-    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, max_files: int = 1, available_now: bool = True
+    spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, max_files: int | None = None, available_now: bool = True
 ) -> None:
     """Maintain per-agent daily attempts, connects and promises from the contact stream."""
     partials, snapshots = f"{out_dir}/partials", f"{out_dir}/daily"
@@ -211,7 +218,7 @@ def stream_dpd_alerts(
     out_dir: str,
     checkpoint_dir: str,
     thresholds=DPD_THRESHOLDS,
-    max_files: int = 1,
+    max_files: int | None = None,
     available_now: bool = True,
 ) -> None:
     """Alert per loan and threshold on the first event (by event_time, then
