@@ -12,13 +12,16 @@ import datetime as dt
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.functions.buckets import dpd_bucket
 from loanbook.functions.draws import uniform, uniform_int, weighted_choice
 from loanbook.operators.allocation import BROADCAST_ROWS, dense_index
 
+# Largest number of copies of one row that a single task re-expands.
+COPY_CHUNK = 100_000
+
 
 @dataclass(frozen=True)
 class Choice:
@@ -102,11 +105,28 @@ def synth_foreign_key(df: DataFrame, parent: DataFrame, parent_key: str, seed: i
     return draws.join(right.withColumnRenamed(parent_key, out), "_idx").drop("_idx")
 
 
-def occurrence(df: DataFrame, key: str) -> DataFrame:
-    """Number identical copies of a row 1..c within each key, so copies draw apart
-    while the multiset of draws does not depend on partitioning."""
-    w = Window.partitionBy(key).orderBy(*[F.col(c) for c in df.columns if c != key])
-    return df.withColumn("_copy", F.row_number().over(w))
+def occurrence(df: DataFrame, chunk: int = COPY_CHUNK) -> DataFrame:
+    """Number identical copies of a row 1..c, so copies draw apart while the
+    multiset of draws does not depend on partitioning.
+
+    Copies are counted with a map-side combined aggregate, never gathered into
+    one task. A row repeated at most `chunk` times is re-expanded where its count
+    lands; a row repeated more often is cut into ranges of `chunk` copy numbers
+    that are hashed over a fixed number of partitions (a fixed count, so adaptive
+    execution cannot coalesce the tiny range rows back into one task) and
+    expanded there.
+    """
+    cols = df.columns
+    counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_c"))
+    few = counted.where(F.col("_c") <= chunk).select(*cols, F.explode(F.sequence(F.lit(1).cast("long"), "_c")).alias("_copy"))
+    many = counted.where(F.col("_c") > chunk).withColumn(
+        "_range", F.explode(F.sequence(F.lit(0).cast("long"), F.floor((F.col("_c") - 1) / chunk).cast("long")))
+    )
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    lo = F.col("_range") * chunk + 1
+    hi = F.least(F.col("_c"), (F.col("_range") + 1) * chunk)
+    spread = many.repartition(parts, *cols, "_range").select(*cols, F.explode(F.sequence(lo, hi)).alias("_copy"))
+    return few.unionByName(spread)
 
 
 def payment_behaviour(instalments: DataFrame, dpd: str, seed: int) -> DataFrame:

@@ -63,8 +63,9 @@ def synth_payment_behaviour(spark: SparkSession, book_dir: str, seed: int = DEFA
 def synth_agent_for_contacts(spark: SparkSession, book_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
     """A uniformly drawn existing agent for every contact row (repeats included)."""
     book = Book(spark, book_dir)
-    rows = sy.occurrence(book.raw("contacts").select("contact_id", "loan_id", "contact_ts"), "contact_id")
-    out = sy.synth_foreign_key(rows, book.agents, "agent_id", seed, ["contact_id", "_copy"], "synthetic_agent_id")
+    rows = sy.occurrence(book.raw("contacts").select("contact_id", "loan_id", "contact_ts"))
+    key = ["contact_id", "loan_id", "contact_ts", "_copy"]
+    out = sy.synth_foreign_key(rows, book.agents, "agent_id", seed, key, "synthetic_agent_id")
     return out.select("contact_id", "synthetic_agent_id")
 
 

@@ -63,3 +63,26 @@ def test_dpd_history_bounds(spark, small_book):
 def test_books_generate_all_tables(spark, small_book, job):
     rows = getattr(plan, job)(spark, small_book).collect()
     assert len(rows) == 9 and all(r.rows > 0 for r in rows)
+
+
+def test_occurrence_numbers_heavy_copies_in_ranges(spark):
+    from loanbook.operators.synth import occurrence
+
+    # One row repeated 23 times (split into ranges of 5), one pair, a single and a null-keyed pair.
+    rows = [(1, "a")] * 23 + [(2, "b")] * 2 + [(3, "c")] + [(None, None)] * 2
+    df = spark.createDataFrame(rows, "k long, v string")
+    for parts in (1, 7):
+        out = occurrence(df.repartition(parts), chunk=5)
+        got = sorted((r.k if r.k is not None else -1, r._copy) for r in out.collect())
+        want = sorted([(1, i) for i in range(1, 24)] + [(2, 1), (2, 2), (3, 1), (-1, 1), (-1, 2)])
+        assert got == want
+
+
+def test_agent_draws_repeatable_under_any_partitioning(spark, small_book):
+    a = plan.synth_agent_for_contacts(spark, small_book)
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        b = plan.synth_agent_for_contacts(spark, small_book)
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", "8")
