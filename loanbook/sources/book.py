@@ -34,14 +34,15 @@ def canonicalise(df: DataFrame, table: str) -> DataFrame:
 
 
 def dedupe_by_loan(df: DataFrame, key: str) -> DataFrame:
-    """One row per `key`, hash-partitioned by loan.
+    """One row per loan and `key`.
 
-    Repeats of a fact row are exact copies, so they share a loan. Partitioning
-    by loan first lets the de-duplication, later per-loan aggregates and joins
-    with the loan table reuse one exchange; a loan's facts are bounded by its
-    term, so no partition can be dominated by one key.
+    Repeats of a fact row are exact copies. De-duplicating on the pair plans a
+    partial aggregate before the exchange, so copies collapse map-side and a row
+    repeated millions of times, or one loan holding a large share of the facts,
+    never reaches a single task whole. Later per-loan aggregates combine
+    map-side again; joins on a hot loan are split by adaptive skew-join handling.
     """
-    return df.repartition("loan_id").dropDuplicates(["loan_id", key])
+    return df.dropDuplicates(["loan_id", key])
 
 
 def conform_snapshots(snapshots: DataFrame) -> DataFrame:
