@@ -181,35 +181,53 @@ def pooled_matrix(pairs: DataFrame) -> DataFrame:
 def project_mix(start_counts: DataFrame, matrix: DataFrame, steps: int = 6) -> DataFrame:
     """Expected loans and share per bucket after 0..steps applications of the matrix.
 
-    `start_counts` has (bucket, n). Each step joins the five-row vector with the
-    25-row matrix and sums by destination bucket; rows of the matrix sum to 1,
-    so the total is preserved and each month's shares are its counts over the
-    month total.
+    `start_counts` has (bucket, n); `matrix` has (from_bucket, to_bucket, p) with
+    rows summing to 1, so the total is preserved. Both are at most 25 rows: one
+    global aggregate gathers them into a single row as a dense 5x5 matrix and a
+    start vector, and the steps are vector-matrix products written with array
+    functions, so the whole projection runs in one JVM expression with no join.
     """
-    spark = start_counts.sparkSession
-    buckets = spark.createDataFrame([(b,) for b in BUCKETS], "bucket string")
-
-    def full(vec: DataFrame) -> DataFrame:
-        return buckets.join(vec, "bucket", "left").select(
-            "bucket", F.coalesce(F.col("expected_loans"), F.lit(0.0)).alias("expected_loans")
-        )
-
-    vec = full(start_counts.select("bucket", F.col("n").cast("double").alias("expected_loans")))
-    frames = [vec.withColumn("months_ahead", F.lit(0))]
-    for k in range(1, steps + 1):
-        nxt = (
-            vec.join(matrix, vec["bucket"] == matrix["from_bucket"])
-            .groupBy(F.col("to_bucket").alias("bucket"))
-            .agg(F.sum(F.col("expected_loans") * F.col("p")).alias("expected_loans"))
-        )
-        vec = full(nxt)
-        frames.append(vec.withColumn("months_ahead", F.lit(k)))
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    month_total = F.sum("expected_loans").over(Window.partitionBy("months_ahead"))
-    return out.withColumn(
-        "share", F.when(month_total > 0, F.col("expected_loans") / month_total).otherwise(F.lit(0.0))
+    n = len(BUCKETS)
+    tagged = start_counts.select(
+        F.lit(None).cast("int").alias("i"), bucket_rank("bucket").alias("j"), F.col("n").cast("double").alias("v")
+    ).unionByName(
+        matrix.select(bucket_rank("from_bucket").alias("i"), bucket_rank("to_bucket").alias("j"), F.col("p").cast("double").alias("v"))
+    )
+    gathered = tagged.agg(
+        F.collect_list(F.when(F.col("i").isNull() & F.col("j").isNotNull(), F.struct("j", "v"))).alias("start"),
+        F.collect_list(F.when(F.col("i").isNotNull() & F.col("j").isNotNull(), F.struct("i", "j", "v"))).alias("cells"),
+    )
+    idx = F.sequence(F.lit(0), F.lit(n - 1))
+
+    def entry(arr: Column, match) -> Column:
+        return F.coalesce(F.aggregate(F.filter(arr, match), F.lit(0.0), lambda acc, e: acc + e["v"]), F.lit(0.0))
+
+    dense = gathered.select(
+        F.transform(idx, lambda j: entry(F.col("start"), lambda e: e["j"] == j)).alias("v0"),
+        F.transform(idx, lambda i: F.transform(idx, lambda j: entry(F.col("cells"), lambda e: (e["i"] == i) & (e["j"] == j)))).alias("m"),
+    )
+
+    def step(v: Column) -> Column:
+        return F.transform(idx, lambda j: F.aggregate(idx, F.lit(0.0), lambda acc, i: acc + v[i] * F.col("m")[i][j]))
+
+    months = F.aggregate(
+        F.sequence(F.lit(1), F.lit(steps)),
+        F.array(F.col("v0")),
+        lambda acc, _: F.concat(acc, F.array(step(F.element_at(acc, -1)))),
+    )
+    labels = F.array(*[F.lit(b) for b in BUCKETS])
+    per_month = dense.select(F.posexplode(months).alias("months_ahead", "vec")).withColumn(
+        "total", F.aggregate("vec", F.lit(0.0), lambda acc, x: acc + x)
+    )
+    return per_month.select(
+        "months_ahead",
+        F.posexplode("vec").alias("rank", "expected_loans"),
+        "total",
+    ).select(
+        "months_ahead",
+        F.element_at(labels, F.col("rank") + 1).alias("bucket"),
+        "expected_loans",
+        F.when(F.col("total") > 0, F.col("expected_loans") / F.col("total")).otherwise(F.lit(0.0)).alias("share"),
     )
 
 
