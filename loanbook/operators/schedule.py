@@ -87,9 +87,20 @@ def calendar(span: DataFrame) -> DataFrame:
 
 
 def date_span(columns: Sequence[tuple[DataFrame, str]]) -> DataFrame:
-    """Earliest and latest non-null date over (frame, date expression) pairs; each
-    frame is reduced to one row by partial aggregation before the union."""
-    parts = [df.select(F.to_date(F.col(c)).alias("d")).agg(F.min("d").alias("lo"), F.max("d").alias("hi")) for df, c in columns]
+    """Earliest and latest non-null date over (frame, date column) pairs. Pairs of
+    the same frame share one scan: each frame is reduced to one row by partial
+    aggregation over all its columns before the union."""
+    by_frame: dict[int, tuple[DataFrame, list[str]]] = {}
+    for df, c in columns:
+        by_frame.setdefault(id(df), (df, []))[1].append(c)
+    parts = []
+    for df, cols in by_frame.values():
+        aggs = [a for c in cols for a in (F.min(F.to_date(F.col(c))), F.max(F.to_date(F.col(c))))]
+        row = df.agg(*aggs)
+        lows, highs = row.columns[0::2], row.columns[1::2]
+        lo = F.least(*lows) if len(lows) > 1 else F.col(lows[0])
+        hi = F.greatest(*highs) if len(highs) > 1 else F.col(highs[0])
+        parts.append(row.select(lo.alias("lo"), hi.alias("hi")))
     u = parts[0]
     for p in parts[1:]:
         u = u.unionByName(p)
