@@ -24,6 +24,15 @@ def _rule_rows(agg_row: DataFrame, names: list[str]) -> DataFrame:
     return agg_row.selectExpr(f"stack({len(names)}, {pairs}) AS (rule, violations)")
 
 
+def _orphans(child: DataFrame, key: str, parent_keys: DataFrame, rule: str) -> DataFrame:
+    """Rows of `child` whose `key` is null or missing from `parent_keys`. Rows are
+    counted per key first (combined map-side), so a key holding a large share of
+    the rows reaches the anti-join as one row."""
+    per_key = child.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
+    missing = per_key.join(parent_keys, key, "left_anti")
+    return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("violations")).select(F.lit(rule).alias("rule"), "violations")
+
+
 def validation_counts(raw: dict[str, DataFrame]) -> DataFrame:
     """Violations of every rule over the raw tables: one row per rule."""
     parts = []
@@ -47,20 +56,13 @@ def validation_counts(raw: dict[str, DataFrame]) -> DataFrame:
 
     loan_ids = raw["loans"].select("loan_id").where(F.col("loan_id").isNotNull()).distinct()
     for t in FACT_TABLES:
-        orphans = raw[t].select("loan_id").join(loan_ids, "loan_id", "left_anti")
-        parts.append(orphans.agg(F.count(F.lit(1)).alias("violations")).select(F.lit(f"orphan_loan:{t}").alias("rule"), "violations"))
+        parts.append(_orphans(raw[t], "loan_id", loan_ids, f"orphan_loan:{t}"))
 
     customer_ids = raw["customers"].select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
-    parts.append(
-        raw["loans"].select("customer_id").join(customer_ids, "customer_id", "left_anti")
-        .agg(F.count(F.lit(1)).alias("violations")).select(F.lit("orphan_customer").alias("rule"), "violations")
-    )
+    parts.append(_orphans(raw["loans"], "customer_id", customer_ids, "orphan_customer"))
     agent_ids = raw["agents"].select("agent_id").where(F.col("agent_id").isNotNull()).distinct()
     for t in ("contacts", "promises"):
-        parts.append(
-            raw[t].where(F.col("agent_id").isNotNull()).select("agent_id").join(agent_ids, "agent_id", "left_anti")
-            .agg(F.count(F.lit(1)).alias("violations")).select(F.lit(f"orphan_agent:{t}").alias("rule"), "violations")
-        )
+        parts.append(_orphans(raw[t].where(F.col("agent_id").isNotNull()), "agent_id", agent_ids, f"orphan_agent:{t}"))
 
     snaps = raw["snapshots"]
     parts.append(
