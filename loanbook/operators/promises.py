@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.operators.collections import promise_keys
@@ -24,32 +24,76 @@ def promise_candidates(contacts: DataFrame, promises: DataFrame) -> DataFrame:
     )
 
 
+def _day(col: str) -> Column:
+    return F.datediff(F.col(col), F.lit("1970-01-01")).cast("long")
+
+
+def _window_blocks(levels: int) -> Column:
+    """Canonical dyadic blocks of the day interval [c, q] (columns `_c`, `_q`) as
+    an array of (level, block): block j at level l covers days j*2^l .. (j+1)*2^l - 1.
+    The blocks are disjoint, cover the interval exactly, and number at most two per
+    level: a block is kept when it lies inside the interval and its parent does not."""
+    c, q = F.col("_c"), F.col("_q")
+
+    def inside(level: int) -> tuple[Column, Column]:
+        size = float(2**level)
+        return F.ceil(c / size).cast("long"), (F.floor((q + 1) / size) - 1).cast("long")
+
+    blocks = []
+    for level in range(levels):
+        lo, hi = inside(level)
+        plo, phi = inside(level + 1)
+        for j in (lo, hi):
+            keep = (j >= lo) & (j <= hi) & ~((j >= 2 * plo) & (j <= 2 * phi + 1))
+            blocks.append(F.when(keep, F.struct(F.lit(level).alias("level"), j.alias("block"))))
+    return F.array_distinct(F.filter(F.array(*blocks), lambda b: b.isNotNull()))
+
+
 def credit_payments(promises: DataFrame, instalments: DataFrame, as_of: dt.date) -> DataFrame:
     """Credit each payment to one eligible promise and judge every promise.
 
     A payment (an instalment paid by as_of with a positive amount) is eligible
     for a promise of its loan when created_date <= payment_date <= promised_date,
     and is credited in full to the eligible promise with the earliest promised
-    date, then creation date, then id. The range join is keyed on loan_id, so
-    its fan-out is one loan's payments times its promises.
+    date, then creation date, then id.
+
+    No payment-promise pairs are formed. Each promise window is cut into its
+    canonical power-of-two day blocks, and the best promise per (loan, level,
+    block) is kept by an aggregate that combines map-side. A payment day lies in
+    exactly one block per level, and the windows containing it are exactly those
+    with a canonical block containing it, so the best of its blocks' promises is
+    its promise. Payments meet one row per block key, so the work is payments
+    times levels however many promises a loan has.
     Columns: the promise columns plus credited_amount and matched_status.
     """
     day = F.lit(as_of)
     pay = instalments.where(
         F.col("payment_date").isNotNull() & (F.col("payment_date") <= day) & (F.col("amount_paid") > 0)
-    ).select("loan_id", "instalment_id", "payment_date", "amount_paid")
-    pr = promises.select("loan_id", "ptp_id", "created_date", "promised_date")
-    pairs = pay.alias("y").join(
-        pr.alias("p"),
-        (F.col("y.loan_id") == F.col("p.loan_id"))
-        & (F.col("p.created_date") <= F.col("y.payment_date"))
-        & (F.col("y.payment_date") <= F.col("p.promised_date")),
+    ).select("loan_id", "instalment_id", _day("payment_date").alias("_d"), "amount_paid")
+    pr = promises.where(
+        F.col("created_date").isNotNull() & F.col("promised_date").isNotNull() & (F.col("created_date") <= F.col("promised_date"))
+    ).select("loan_id", "ptp_id", "created_date", "promised_date", _day("created_date").alias("_c"), _day("promised_date").alias("_q"))
+    longest = pr.agg(F.max(F.col("_q") - F.col("_c") + 1)).first()[0] or 1
+    levels = int(longest).bit_length()
+    rank = F.struct("promised_date", "created_date", "ptp_id")
+    best = (
+        pr.select("loan_id", rank.alias("r"), F.explode(_window_blocks(levels)).alias("b"))
+        .groupBy("loan_id", F.col("b.level").alias("level"), F.col("b.block").alias("block"))
+        .agg(F.min("r").alias("r"))
     )
-    first = F.min_by(F.col("p.ptp_id"), F.struct(F.col("p.promised_date"), F.col("p.created_date"), F.col("p.ptp_id")))
+    points = pay.select(
+        "loan_id",
+        "instalment_id",
+        "amount_paid",
+        F.explode(
+            F.transform(F.sequence(F.lit(0), F.lit(levels - 1)), lambda lv: F.struct(lv.alias("level"), F.floor(F.col("_d") / F.pow(F.lit(2.0), lv)).cast("long").alias("block")))
+        ).alias("b"),
+    ).select("loan_id", "instalment_id", "amount_paid", "b.level", "b.block")
     credited = (
-        pairs.groupBy(F.col("y.loan_id").alias("loan_id"), F.col("y.instalment_id"))
-        .agg(first.alias("ptp_id"), F.first("y.amount_paid").alias("amount_paid"))
-        .groupBy("loan_id", "ptp_id")
+        points.join(best, ["loan_id", "level", "block"])
+        .groupBy("loan_id", "instalment_id")
+        .agg(F.min("r").alias("r"), F.first("amount_paid").alias("amount_paid"))
+        .groupBy("loan_id", F.col("r.ptp_id").alias("ptp_id"))
         .agg(F.sum("amount_paid").alias("credited"))
     )
     out = promises.join(credited, ["loan_id", "ptp_id"], "left").withColumn(
