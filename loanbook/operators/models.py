@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from loanbook.functions.buckets import bucket_rank, dpd_bucket
 from loanbook.functions.text import is_value
 from loanbook.operators.delinquency import dpd_history
+from loanbook.operators.intervals import block_table, day_number, interval_blocks, levels_for, lookup, point_blocks, prefix_blocks
+from loanbook.operators.schedule import date_span
 
 
 def _pipeline(numeric: Sequence[str], categorical: Sequence[str], label: str = "label") -> Pipeline:
@@ -155,41 +157,67 @@ PTP_NUMERIC = (
 )
 
 
+def _day_axis(*frames: DataFrame) -> tuple[dt.date, int]:
+    """An origin day before every date the promise features read (less the 30-day
+    contact window) and the levels that tile the span from it."""
+    cols = {"created_date", "promised_date", "as_of_date", "contact_date"}
+    span = date_span([(df, c) for df in frames for c in df.columns if c in cols]).first()
+    if span is None:
+        return dt.date(1970, 1, 1), 1
+    origin = span["first"] - dt.timedelta(days=31)
+    return origin, levels_for((span["last"] - origin).days + 2)
+
+
 def ptp_features(promises: DataFrame, loans: DataFrame, snapshots: DataFrame, contacts: DataFrame, instalments: DataFrame) -> DataFrame:
     """Features of each promise from facts dated on or before its creation date.
 
-    Each source joins the promises on loan_id with a date bound and is reduced
-    back to one row per promise before the next join.
+    Snapshots, earlier promises and contacts are read through day blocks
+    (`loanbook.operators.intervals`), so no promise is paired with every fact of
+    its loan; the instalment features join on loan with a date bound, whose
+    fan-out is the loan's schedule. Each source is reduced to one row per
+    promise before the next join.
     """
     extra = [c for c in ("label",) if c in promises.columns]
     p = promises.select("ptp_id", "loan_id", "created_date", "promised_date", F.col("promised_amount").cast("double"), *extra)
     key = ["ptp_id"]
 
+    origin, levels = _day_axis(p, snapshots, promises, contacts)
+    created = day_number("created_date", origin)
+    queries = p.select("ptp_id", "loan_id", created.alias("_x"))
+
+    # Latest snapshot dated on or before creation: a prefix maximum over days.
+    snap_blocks = block_table(
+        snapshots.select("loan_id", day_number("as_of_date", origin).alias("_x"), F.struct("as_of_date", "dpd").alias("v")),
+        "loan_id", point_blocks(F.col("_x"), levels), [F.max("v").alias("v")],
+    )
     snap = (
-        p.alias("p").join(snapshots.alias("s"), (F.col("p.loan_id") == F.col("s.loan_id")) & (F.col("s.as_of_date") <= F.col("p.created_date")))
-        .groupBy("p.ptp_id").agg(F.max_by("s.dpd", "s.as_of_date").alias("reported_dpd"))
+        lookup(queries, "loan_id", prefix_blocks(F.col("_x") + 1, levels), snap_blocks)
+        .groupBy("ptp_id").agg(F.max("v").alias("v")).select("ptp_id", F.col("v.dpd").alias("reported_dpd"))
+    )
+    # Earlier promises of the loan falling due before this one was made: prefix counts.
+    earlier_blocks = block_table(
+        promises.select(
+            "loan_id", day_number("promised_date", origin).alias("_x"),
+            (F.col("ptp_status") == "Kept").cast("long").alias("k"), (F.col("ptp_status") == "Broken").cast("long").alias("b"),
+        ),
+        "loan_id", point_blocks(F.col("_x"), levels), [F.sum("k").alias("k"), F.sum("b").alias("b")],
     )
     earlier = (
-        p.alias("p").join(
-            promises.alias("e"),
-            (F.col("p.loan_id") == F.col("e.loan_id")) & (F.col("e.promised_date") < F.col("p.created_date")),
-        )
-        .groupBy("p.ptp_id")
-        .agg(
-            F.count_if(F.col("e.ptp_status") == "Kept").alias("earlier_kept"),
-            F.count_if(F.col("e.ptp_status") == "Broken").alias("earlier_broken"),
-        )
+        lookup(queries, "loan_id", prefix_blocks(F.col("_x"), levels), earlier_blocks)
+        .groupBy("ptp_id").agg(F.sum("k").alias("earlier_kept"), F.sum("b").alias("earlier_broken"))
+    )
+    # Contact attempts in the 30 days up to creation: interval counts.
+    cont_blocks = block_table(
+        contacts.select(
+            "loan_id", day_number("contact_date", origin).alias("_x"), is_value("outcome", "Connected").cast("long").alias("ok"),
+        ),
+        "loan_id", point_blocks(F.col("_x"), levels), [F.count(F.lit(1)).alias("n"), F.sum("ok").alias("ok")],
     )
     cont = (
-        p.alias("p").join(
-            contacts.alias("c"),
-            (F.col("p.loan_id") == F.col("c.loan_id"))
-            & (F.col("c.contact_date") <= F.col("p.created_date"))
-            & (F.col("c.contact_date") > F.date_sub(F.col("p.created_date"), 30)),
-        )
-        .groupBy("p.ptp_id")
-        .agg(F.count(F.lit(1)).alias("attempts_30d"), F.count_if(is_value("c.outcome", "Connected")).alias("connected_30d"))
+        lookup(queries, "loan_id", interval_blocks(F.col("_x") - 29, F.col("_x"), levels), cont_blocks)
+        .groupBy("ptp_id").agg(F.sum("n").alias("attempts_30d"), F.sum("ok").alias("connected_30d"))
     )
+    # Instalments of the loan due by creation; a loan's instalments are bounded by its schedule.
     paid_by = F.col("i.payment_date") <= F.col("p.created_date")
     recent = (F.col("i.due_date") <= F.col("p.created_date")) & (F.col("i.due_date") > F.date_sub(F.col("p.created_date"), 90))
     inst = (

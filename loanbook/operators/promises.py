@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.operators.collections import promise_keys
+from loanbook.operators.intervals import block_table, day_number, interval_blocks, levels_for, lookup, point_blocks
+
+EPOCH = "1970-01-01"
 
 
 def promise_candidates(contacts: DataFrame, promises: DataFrame) -> DataFrame:
@@ -24,31 +27,6 @@ def promise_candidates(contacts: DataFrame, promises: DataFrame) -> DataFrame:
     )
 
 
-def _day(col: str) -> Column:
-    return F.datediff(F.col(col), F.lit("1970-01-01")).cast("long")
-
-
-def _window_blocks(levels: int) -> Column:
-    """Canonical dyadic blocks of the day interval [c, q] (columns `_c`, `_q`) as
-    an array of (level, block): block j at level l covers days j*2^l .. (j+1)*2^l - 1.
-    The blocks are disjoint, cover the interval exactly, and number at most two per
-    level: a block is kept when it lies inside the interval and its parent does not."""
-    c, q = F.col("_c"), F.col("_q")
-
-    def inside(level: int) -> tuple[Column, Column]:
-        size = float(2**level)
-        return F.ceil(c / size).cast("long"), (F.floor((q + 1) / size) - 1).cast("long")
-
-    blocks = []
-    for level in range(levels):
-        lo, hi = inside(level)
-        plo, phi = inside(level + 1)
-        for j in (lo, hi):
-            keep = (j >= lo) & (j <= hi) & ~((j >= 2 * plo) & (j <= 2 * phi + 1))
-            blocks.append(F.when(keep, F.struct(F.lit(level).alias("level"), j.alias("block"))))
-    return F.array_distinct(F.filter(F.array(*blocks), lambda b: b.isNotNull()))
-
-
 def credit_payments(promises: DataFrame, instalments: DataFrame, as_of: dt.date) -> DataFrame:
     """Credit each payment to one eligible promise and judge every promise.
 
@@ -69,29 +47,20 @@ def credit_payments(promises: DataFrame, instalments: DataFrame, as_of: dt.date)
     day = F.lit(as_of)
     pay = instalments.where(
         F.col("payment_date").isNotNull() & (F.col("payment_date") <= day) & (F.col("amount_paid") > 0)
-    ).select("loan_id", "instalment_id", _day("payment_date").alias("_d"), "amount_paid")
+    ).select("loan_id", "instalment_id", day_number("payment_date", EPOCH).alias("_d"), "amount_paid")
     pr = promises.where(
         F.col("created_date").isNotNull() & F.col("promised_date").isNotNull() & (F.col("created_date") <= F.col("promised_date"))
-    ).select("loan_id", "ptp_id", "created_date", "promised_date", _day("created_date").alias("_c"), _day("promised_date").alias("_q"))
+    ).select(
+        "loan_id", "ptp_id", "created_date", "promised_date",
+        day_number("created_date", EPOCH).alias("_c"), day_number("promised_date", EPOCH).alias("_q"),
+    )
     longest = pr.agg(F.max(F.col("_q") - F.col("_c") + 1)).first()[0] or 1
-    levels = int(longest).bit_length()
+    levels = levels_for(longest)
     rank = F.struct("promised_date", "created_date", "ptp_id")
-    best = (
-        pr.select("loan_id", rank.alias("r"), F.explode(_window_blocks(levels)).alias("b"))
-        .groupBy("loan_id", F.col("b.level").alias("level"), F.col("b.block").alias("block"))
-        .agg(F.min("r").alias("r"))
-    )
-    points = pay.select(
-        "loan_id",
-        "instalment_id",
-        "amount_paid",
-        F.explode(
-            F.transform(F.sequence(F.lit(0), F.lit(levels - 1)), lambda lv: F.struct(lv.alias("level"), F.floor(F.col("_d") / F.pow(F.lit(2.0), lv)).cast("long").alias("block")))
-        ).alias("b"),
-    ).select("loan_id", "instalment_id", "amount_paid", "b.level", "b.block")
+    best = block_table(pr.select("loan_id", "_c", "_q", rank.alias("r")), "loan_id", interval_blocks(F.col("_c"), F.col("_q"), levels), [F.min("r").alias("r")])
+    points = lookup(pay, "loan_id", point_blocks(F.col("_d"), levels), best)
     credited = (
-        points.join(best, ["loan_id", "level", "block"])
-        .groupBy("loan_id", "instalment_id")
+        points.groupBy("loan_id", "instalment_id")
         .agg(F.min("r").alias("r"), F.first("amount_paid").alias("amount_paid"))
         .groupBy("loan_id", F.col("r.ptp_id").alias("ptp_id"))
         .agg(F.sum("amount_paid").alias("credited"))

@@ -47,3 +47,48 @@ def test_ptp_model_auc(spark, request, book):
         WHERE created_date BETWEEN DATE '2024-01-01' AND DATE '2024-01-31' AND lower(trim(ptp_status)) IN ('kept', 'broken')""")
     truth = truth.merge(scored, on="ptp_id")
     assert _auc(truth.keep_probability, truth.kept) >= 0.60
+
+
+def _pairwise_promise_features(p, snapshots, promises, contacts):
+    """The snapshot, earlier-promise and contact features by brute-force pair joins."""
+    from pyspark.sql import functions as F
+
+    from loanbook.functions.text import is_value
+
+    snap = (
+        p.alias("p").join(snapshots.alias("s"), (F.col("p.loan_id") == F.col("s.loan_id")) & (F.col("s.as_of_date") <= F.col("p.created_date")))
+        .groupBy("p.ptp_id").agg(F.max_by("s.dpd", "s.as_of_date").alias("reported_dpd"))
+    )
+    earlier = (
+        p.alias("p").join(promises.alias("e"), (F.col("p.loan_id") == F.col("e.loan_id")) & (F.col("e.promised_date") < F.col("p.created_date")))
+        .groupBy("p.ptp_id")
+        .agg(F.count_if(F.col("e.ptp_status") == "Kept").alias("earlier_kept"), F.count_if(F.col("e.ptp_status") == "Broken").alias("earlier_broken"))
+    )
+    cont = (
+        p.alias("p").join(
+            contacts.alias("c"),
+            (F.col("p.loan_id") == F.col("c.loan_id")) & (F.col("c.contact_date") <= F.col("p.created_date"))
+            & (F.col("c.contact_date") > F.date_sub(F.col("p.created_date"), 30)),
+        )
+        .groupBy("p.ptp_id")
+        .agg(F.count(F.lit(1)).alias("attempts_30d"), F.count_if(is_value("c.outcome", "Connected")).alias("connected_30d"))
+    )
+    cols = ["reported_dpd", "earlier_kept", "earlier_broken", "attempts_30d", "connected_30d"]
+    out = p.select("ptp_id").join(snap, "ptp_id", "left").join(earlier, "ptp_id", "left").join(cont, "ptp_id", "left")
+    return out.select("ptp_id", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in cols])
+
+
+@pytest.mark.parametrize("book", ["small_book", "odd_book"])
+def test_ptp_features_equal_pairwise_joins(spark, request, book):
+    from pyspark.sql import functions as F
+
+    from loanbook.operators.models import ptp_features
+    from loanbook.sources.book import Book
+
+    b = Book(spark, request.getfixturevalue(book))
+    got = ptp_features(b.promises, b.loans, b.snapshots, b.contacts, b.instalments)
+    cols = ["reported_dpd", "earlier_kept", "earlier_broken", "attempts_30d", "connected_30d"]
+    got = got.select("ptp_id", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in cols])
+    want = _pairwise_promise_features(b.promises, b.snapshots, b.promises, b.contacts)
+    assert got.count() == want.count()
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
