@@ -15,6 +15,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loanbook.operators.intervals import block_table, day_number, levels_for, lookup, point_blocks, prefix_blocks
+from loanbook.operators.schedule import date_span
+
 
 def ratio(num: str | Column, den: str | Column) -> Column:
     """num / den as a double, null when the denominator is 0 or null."""
@@ -267,19 +270,21 @@ def attribute_resolutions(resolutions: DataFrame, contacts: DataFrame) -> DataFr
     """Agent of each resolution: the agent of the loan's latest contact (with a
     known agent) on or before the resolution date, ties to the larger contact id.
 
-    The range join is keyed on loan, so its fan-out is one loan's contacts
-    times its resolutions.
+    The latest contact is a prefix maximum over days read through day blocks
+    (`loanbook.operators.intervals`), so a resolution meets one aggregated row per
+    block, never every contact of its loan.
     """
-    c = contacts.where(F.col("agent_id").isNotNull()).select(
-        "loan_id", "agent_id", "contact_id", "contact_ts", "contact_date"
-    )
-    r = resolutions.alias("r").join(
-        c.alias("c"),
-        (F.col("r.loan_id") == F.col("c.loan_id")) & (F.col("c.contact_date") <= F.col("r.resolution_date")),
-        "left",
+    c = contacts.where(F.col("agent_id").isNotNull())
+    span = date_span([(c, "contact_date"), (resolutions, "resolution_date")]).first()
+    origin = span["first"] if span is not None else dt.date(1970, 1, 1)
+    levels = levels_for((span["last"] - origin).days + 2) if span is not None else 1
+    latest = block_table(
+        c.select("loan_id", day_number("contact_date", origin).alias("_x"), F.struct("contact_ts", "contact_id", "agent_id").alias("v")),
+        "loan_id", point_blocks(F.col("_x"), levels), [F.max("v").alias("v")],
     )
-    latest = F.max_by(F.col("c.agent_id"), F.struct(F.col("c.contact_ts"), F.col("c.contact_id")))
-    return r.groupBy(*[F.col(f"r.{x}") for x in resolutions.columns]).agg(latest.alias("agent_id"))
+    n = day_number("resolution_date", origin) + 1
+    found = lookup(resolutions, "loan_id", prefix_blocks(n, levels), latest, how="left")
+    return found.groupBy(*resolutions.columns).agg(F.max("v").alias("v")).select(*resolutions.columns, F.col("v.agent_id").alias("agent_id"))
 
 
 def agent_kpis(

@@ -74,8 +74,9 @@ def block_table(facts: DataFrame, key: str, blocks: Column, aggs: list[Column])
     )
 
 
-def lookup(queries: DataFrame, key: str, blocks: Column, table: DataFrame) -> DataFrame:
-    """Each query row once per block it reads, joined to that block's aggregate
-    (rows whose blocks hold nothing drop out)."""
-    rows = queries.withColumn("_b", F.explode(blocks)).withColumn("level", F.col("_b.level")).withColumn("block", F.col("_b.block")).drop("_b")
-    return rows.join(table, [key, "level", "block"])
+def lookup(queries: DataFrame, key: str, blocks: Column, table: DataFrame, how: str = "inner") -> DataFrame:
+    """Each query row once per block it reads, joined to that block's aggregate.
+    With how="left", rows reading no filled block are kept once with nulls."""
+    explode = F.explode_outer if how == "left" else F.explode
+    rows = queries.withColumn("_b", explode(blocks)).withColumn("level", F.col("_b.level")).withColumn("block", F.col("_b.block")).drop("_b")
+    return rows.join(table, [key, "level", "block"], how)

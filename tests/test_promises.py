@@ -2,6 +2,8 @@ import datetime as dt
 import random
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from loanbook.operators.promises import credit_payments
 
 AS_OF = dt.date(2024, 1, 31)
@@ -75,3 +77,32 @@ def test_credit_payments_window_edges(spark):
     inst = spark.createDataFrame(payments, "instalment_id long, loan_id long, payment_date date, amount_paid decimal(18,2)")
     got = {r.ptp_id: (r.credited_amount, r.matched_status) for r in credit_payments(pr, inst, AS_OF).collect()}
     assert got == {1: (Decimal("120.00"), "Kept"), 2: (Decimal("0.00"), "Broken"), 3: (Decimal("0.00"), "Broken"), 4: (Decimal("50.00"), "Kept")}
+
+
+def test_attribute_resolutions_matches_brute_force(spark):
+    from loanbook.operators.collections import attribute_resolutions
+
+    # Made-up contacts and resolutions: loan 1 holds most contacts, several share a
+    # timestamp, some have no agent, and some dates are missing.
+    rng = random.Random(11)
+    base = dt.datetime(2023, 1, 1, 9, 0)
+    contacts = []
+    for cid in range(1, 501):
+        loan = 1 if cid % 5 else rng.randint(2, 5)
+        ts = base + dt.timedelta(days=rng.randint(0, 300), hours=rng.choice([0, 0, 3]))
+        agent = None if cid % 17 == 0 else rng.randint(1, 9)
+        contacts.append((cid, loan, agent, None if cid % 61 == 0 else ts))
+    resolutions = []
+    for rid in range(1, 41):
+        day = dt.date(2023, 1, 1) + dt.timedelta(days=rng.randint(-10, 320))
+        resolutions.append((rid, rng.choice([1, 1, 2, 3, 4, 6]), None if rid % 13 == 0 else day))
+    c = spark.createDataFrame(contacts, "contact_id long, loan_id long, agent_id long, contact_ts timestamp").withColumn(
+        "contact_date", F.to_date("contact_ts")
+    )
+    r = spark.createDataFrame(resolutions, "resolution_id long, loan_id long, resolution_date date")
+    got = {row.resolution_id: row.agent_id for row in attribute_resolutions(r, c).collect()}
+    want = {}
+    for rid, loan, day in resolutions:
+        cands = [(ts, cid, agent) for cid, cl, agent, ts in contacts if cl == loan and agent is not None and ts is not None and day is not None and ts.date() <= day]
+        want[rid] = max(cands)[2] if cands else None
+    assert got == want
