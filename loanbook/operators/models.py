@@ -2,8 +2,9 @@
 
 Features are built point in time with Spark joins and aggregates: every
 feature of a row dated D uses only facts dated on or before D (payments by D,
-contacts up to D, promises already due by D). Fact-to-row joins are keyed on
-the loan with a date range, so their fan-out is one loan's facts times its rows.
+contacts up to D, promises already due by D). Month-end features explode each
+fact only to the fixed month ends whose window holds it; per-promise features
+read facts through day blocks, so no row is paired with every fact of its loan.
 The models are Spark ML logistic regressions on standardised features, trained
 and scored in a distributed way.
 """
