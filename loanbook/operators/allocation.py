@@ -16,6 +16,8 @@ from loanbook.operators.keys import sequential_ids
 
 # Largest dimension broadcast to every task when joining on a drawn index.
 BROADCAST_ROWS = 2_000_000
+# Largest sample taken by a single top-n merge rather than distributed numbering.
+TOP_N_ROWS = 100_000
 
 
 def dense_index(df: DataFrame, key: str, name: str = "_idx") -> DataFrame:
@@ -77,19 +79,21 @@ def caseloads(agents: DataFrame, loans: DataFrame, seed: int, lo: int = 5, hi: i
 def sample_exact(df: DataFrame, n: int, key: str, seed: int) -> DataFrame:
     """Exactly min(n, rows) rows without replacement, each with equal chance.
 
-    Rows are ordered by a keyed uniform draw and the first n kept. For a large
-    n, rows above a draw threshold sized for about 1.1 n are dropped before the
-    exact top-n, so the final ordering sees a bounded candidate set; if fewer
-    than n survive, the full set is used.
+    Rows are ordered by a keyed uniform draw (then `key`) and the first n kept.
+    Rows above a draw threshold sized for about 1.1 n + 100 rows are dropped
+    first; if at least n survive, they hold the first n rows of the whole order,
+    else the full set is used. A small n then takes a top-n of the candidates; a
+    large n numbers them with the distributed `sequential_ids`, so no task ever
+    merges more than the candidates of a small sample.
     """
-    u = uniform(seed, "sample", key)
-    ranked = df.withColumn("_u", u)
-    if n <= 100_000:
-        return ranked.orderBy("_u", key).limit(n).drop("_u")
     total = df.count()
     if n >= total:
         return df
+    ranked = df.withColumn("_u", uniform(seed, "sample", key))
     cut = min(1.0, 1.1 * n / total + 100.0 / total)
     cand = ranked.where(F.col("_u") < F.lit(cut))
     base = cand if cand.count() >= n else ranked
-    return base.orderBy("_u", key).limit(n).drop("_u")
+    if n <= TOP_N_ROWS:
+        return base.orderBy("_u", key).limit(n).drop("_u")
+    numbered = sequential_ids(base, [F.col("_u").asc(), F.col(key).asc()], "_rank")
+    return numbered.where(F.col("_rank") <= n).drop("_u", "_rank")

@@ -64,3 +64,13 @@ def test_audit_sample_exact_and_reproducible(spark, small_book):
     assert {r.loan_id for r in a} == {r.loan_id for r in b} != {r.loan_id for r in c}
     n = spark.read.parquet(f"{small_book}/loans.parquet").count()
     assert len(plan.loan_audit_sample(spark, small_book, n=10 * n).collect()) == n
+
+
+def test_sample_numbered_path_equals_top_n(spark, monkeypatch):
+    df = spark.range(1, 5001).withColumnRenamed("id", "k")
+    for n in (1, 37, 2500, 4999):
+        top = {r.k for r in alloc.sample_exact(df, n, "k", 9).collect()}
+        monkeypatch.setattr(alloc, "TOP_N_ROWS", 0)
+        numbered = {r.k for r in alloc.sample_exact(df.repartition(5), n, "k", 9).collect()}
+        monkeypatch.setattr(alloc, "TOP_N_ROWS", 100_000)
+        assert len(top) == n and top == numbered
