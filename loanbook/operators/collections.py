@@ -15,8 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.operators.intervals import block_table, day_number, levels_for, lookup, point_blocks, prefix_blocks
-from loanbook.operators.schedule import date_span
+from loanbook.operators.intervals import block_table, day_axis, day_number, lookup, point_blocks, prefix_blocks
 
 
 def ratio(num: str | Column, den: str | Column) -> Column:
@@ -266,18 +265,18 @@ def channel_effectiveness(contacts: DataFrame, promises: DataFrame) -> DataFrame
     )
 
 
-def attribute_resolutions(resolutions: DataFrame, contacts: DataFrame) -> DataFrame:
+def attribute_resolutions(resolutions: DataFrame, contacts: DataFrame, axis: tuple[dt.date, int] | None = None) -> DataFrame:
     """Agent of each resolution: the agent of the loan's latest contact (with a
     known agent) on or before the resolution date, ties to the larger contact id.
 
     The latest contact is a prefix maximum over days read through day blocks
     (`loanbook.operators.intervals`), so a resolution meets one aggregated row per
-    block, never every contact of its loan.
+    block, never every contact of its loan. `axis` (origin, levels) must cover
+    every contact and resolution date (`day_axis`); it is measured on the inputs
+    when not given.
     """
     c = contacts.where(F.col("agent_id").isNotNull())
-    span = date_span([(c, "contact_date"), (resolutions, "resolution_date")]).first()
-    origin = span["first"] if span is not None else dt.date(1970, 1, 1)
-    levels = levels_for((span["last"] - origin).days + 2) if span is not None else 1
+    origin, levels = axis or day_axis([(c, "contact_date"), (resolutions, "resolution_date")])
     latest = block_table(
         c.select("loan_id", day_number("contact_date", origin).alias("_x"), F.struct("contact_ts", "contact_id", "agent_id").alias("v")),
         "loan_id", point_blocks(F.col("_x"), levels), [F.max("v").alias("v")],

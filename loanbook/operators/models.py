@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from loanbook.functions.buckets import bucket_rank, dpd_bucket
 from loanbook.functions.text import is_value
 from loanbook.operators.delinquency import dpd_history
-from loanbook.operators.intervals import block_table, day_number, interval_blocks, levels_for, lookup, point_blocks, prefix_blocks
-from loanbook.operators.schedule import date_span
+from loanbook.operators.intervals import block_table, day_axis, day_number, interval_blocks, lookup, point_blocks, prefix_blocks
 
 
 def _pipeline(numeric: Sequence[str], categorical: Sequence[str], label: str = "label") -> Pipeline:
@@ -158,31 +157,27 @@ PTP_NUMERIC = (
 )
 
 
-def _day_axis(*frames: DataFrame) -> tuple[dt.date, int]:
-    """An origin day before every date the promise features read (less the 30-day
-    contact window) and the levels that tile the span from it."""
-    cols = {"created_date", "promised_date", "as_of_date", "contact_date"}
-    span = date_span([(df, c) for df in frames for c in df.columns if c in cols]).first()
-    if span is None:
-        return dt.date(1970, 1, 1), 1
-    origin = span["first"] - dt.timedelta(days=31)
-    return origin, levels_for((span["last"] - origin).days + 2)
-
-
-def ptp_features(promises: DataFrame, loans: DataFrame, snapshots: DataFrame, contacts: DataFrame, instalments: DataFrame) -> DataFrame:
+def ptp_features(
+    promises: DataFrame, loans: DataFrame, snapshots: DataFrame, contacts: DataFrame, instalments: DataFrame,
+    axis: tuple[dt.date, int] | None = None,
+) -> DataFrame:
     """Features of each promise from facts dated on or before its creation date.
 
     Snapshots, earlier promises and contacts are read through day blocks
     (`loanbook.operators.intervals`), so no promise is paired with every fact of
     its loan; the instalment features join on loan with a date bound, whose
     fan-out is the loan's schedule. Each source is reduced to one row per
-    promise before the next join.
+    promise before the next join. `axis` (origin, levels) must reach 31 days
+    before every date read and tile the span (`day_axis`); it is measured on the
+    inputs when not given.
     """
     extra = [c for c in ("label",) if c in promises.columns]
     p = promises.select("ptp_id", "loan_id", "created_date", "promised_date", F.col("promised_amount").cast("double"), *extra)
     key = ["ptp_id"]
 
-    origin, levels = _day_axis(p, snapshots, promises, contacts)
+    origin, levels = axis or day_axis(
+        [(p, "created_date"), (promises, "promised_date"), (snapshots, "as_of_date"), (contacts, "contact_date")], margin_days=31
+    )
     created = day_number("created_date", origin)
     queries = p.select("ptp_id", "loan_id", created.alias("_x"))
 
@@ -250,17 +245,22 @@ def ptp_features(promises: DataFrame, loans: DataFrame, snapshots: DataFrame, co
 
 def ptp_keep_propensity(
     promises: DataFrame, loans: DataFrame, snapshots: DataFrame, contacts: DataFrame, instalments: DataFrame,
-    train_before: dt.date, score_from: dt.date, score_to: dt.date,
+    train_before: dt.date, score_from: dt.date, score_to: dt.date, axis: tuple[dt.date, int] | None = None,
 ) -> DataFrame:
     """Probability that each promise created in [score_from, score_to] is kept,
-    learned from labelled promises created before `train_before`."""
+    learned from labelled promises created before `train_before`. `axis` is
+    passed to `ptp_features`; it is measured once here when not given."""
     labelled = promises.where(F.col("ptp_status").isin("Kept", "Broken")).withColumn(
         "label", (F.col("ptp_status") == "Kept").cast("double")
     )
     train = labelled.where(F.col("created_date") < F.lit(train_before))
     score = promises.where(F.col("created_date").between(F.lit(score_from), F.lit(score_to)))
+    axis = axis or day_axis(
+        [(promises, "created_date"), (promises, "promised_date"), (snapshots, "as_of_date"), (contacts, "contact_date")], margin_days=31
+    )
+
     def feats(df: DataFrame) -> DataFrame:
-        return ptp_features(df, loans, snapshots, contacts, instalments)
+        return ptp_features(df, loans, snapshots, contacts, instalments, axis)
 
     model = _pipeline(PTP_NUMERIC, ["product_type"]).fit(feats(train))
     return model.transform(feats(score)).select("ptp_id", vector_to_array("probability")[1].alias("keep_probability"))

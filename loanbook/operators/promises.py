@@ -27,7 +27,13 @@ def promise_candidates(contacts: DataFrame, promises: DataFrame) -> DataFrame:
     )
 
 
-def credit_payments(promises: DataFrame, instalments: DataFrame, as_of: dt.date) -> DataFrame:
+def window_levels(promises: DataFrame) -> int:
+    """Levels that tile the longest promise window (created_date .. promised_date)."""
+    longest = promises.agg(F.max(F.datediff("promised_date", "created_date") + 1)).first()[0]
+    return levels_for(longest or 1)
+
+
+def credit_payments(promises: DataFrame, instalments: DataFrame, as_of: dt.date, levels: int | None = None) -> DataFrame:
     """Credit each payment to one eligible promise and judge every promise.
 
     A payment (an instalment paid by as_of with a positive amount) is eligible
@@ -42,6 +48,8 @@ def credit_payments(promises: DataFrame, instalments: DataFrame, as_of: dt.date)
     with a canonical block containing it, so the best of its blocks' promises is
     its promise. Payments meet one row per block key, so the work is payments
     times levels however many promises a loan has.
+    `levels` must cover the longest window (`window_levels`); it is measured on
+    `promises` when not given.
     Columns: the promise columns plus credited_amount and matched_status.
     """
     day = F.lit(as_of)
@@ -54,8 +62,7 @@ def credit_payments(promises: DataFrame, instalments: DataFrame, as_of: dt.date)
         "loan_id", "ptp_id", "created_date", "promised_date",
         day_number("created_date", EPOCH).alias("_c"), day_number("promised_date", EPOCH).alias("_q"),
     )
-    longest = pr.agg(F.max(F.col("_q") - F.col("_c") + 1)).first()[0] or 1
-    levels = levels_for(longest)
+    levels = levels or window_levels(promises)
     rank = F.struct("promised_date", "created_date", "ptp_id")
     best = block_table(pr.select("loan_id", "_c", "_q", rank.alias("r")), "loan_id", interval_blocks(F.col("_c"), F.col("_q"), levels), [F.min("r").alias("r")])
     points = lookup(pay, "loan_id", point_blocks(F.col("_d"), levels), best)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.operators import collections as col
+from loanbook.operators.intervals import day_axis
 from loanbook.plans.sqltext import PRODUCTS, canon_sql, is_sql
 from loanbook.session import job_dir
 from loanbook.sources.book import Book
@@ -293,7 +294,8 @@ def agent_kpi_summary(spark: SparkSession, book_dir: str, as_of: dt.date = REPOR
     rate, recoveries, recovery rate and mean resolution days. Written as a table
     partitioned by month and returned as read back."""
     book = Book(spark, book_dir)
-    attributed = col.attribute_resolutions(book.resolutions, book.contacts)
+    axis = day_axis([(book.raw("contacts"), "contact_ts"), (book.raw("resolutions"), "resolution_date")])
+    attributed = col.attribute_resolutions(book.resolutions, book.contacts, axis)
     kpis = col.agent_kpis(book.contacts, book.promises, attributed, book.loans, as_of)
     out_dir = out_dir or job_dir(spark, "agent_kpi_summary")
     kpis.write.mode("overwrite").partitionBy("month").parquet(out_dir)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from loanbook.operators import models
 from loanbook.operators.delinquency import month_ends
+from loanbook.operators.intervals import day_axis
 from loanbook.sources.book import Book
 
 TRAIN_UNTIL = dt.date(2023, 12, 31)
@@ -29,6 +30,9 @@ def ptp_keep_propensity(spark: SparkSession, book_dir: str, score_from: dt.date
     """Learn which promises are kept from labelled promises created before
     `score_from`, and score the promises created from `score_from` to `score_to`."""
     book = Book(spark, book_dir)
+    promises = book.raw("promises")
+    raw = [(promises, "created_date"), (promises, "promised_date"), (book.raw("snapshots"), "snapshot_ts"), (book.raw("contacts"), "contact_ts")]
+    axis = day_axis(raw, margin_days=31)
     return models.ptp_keep_propensity(
-        book.promises, book.loans, book.snapshots, book.contacts, book.instalments, score_from, score_from, score_to
+        book.promises, book.loans, book.snapshots, book.contacts, book.instalments, score_from, score_from, score_to, axis
     )

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.operators.promises import credit_payments, promise_candidates
+from loanbook.operators.promises import credit_payments, promise_candidates, window_levels
 from loanbook.plans.sqltext import canon_sql, is_sql
 from loanbook.sources.book import Book
 
@@ -36,7 +36,7 @@ def promise_payment_match(spark: SparkSession, book_dir: str, as_of: dt.date = R
     """Each promise judged against actual instalment payments: Kept if covered in
     its window, Open while pending, else Broken; beside the reported status."""
     book = Book(spark, book_dir)
-    judged = credit_payments(book.promises, book.instalments, as_of)
+    judged = credit_payments(book.promises, book.instalments, as_of, levels=window_levels(book.raw("promises")))
     return judged.select(
         "ptp_id",
         "loan_id",
