@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from loanbook.llm.line_quality import quality_verdicts
 from loanbook.llm.near_duplicates import near_duplicates
 from loanbook.llm.packing import pack_documents
+from loanbook.llm.segmentation import decoded, sample_segmentations
+from loanbook.llm.suffix_arrays import byte_report
 from loanbook.llm.suffix_trees import deduplication_report
 from loanbook.llm.tables import read_table
 from loanbook.llm.toxicity import fit_toxicity, score_toxicity
+from loanbook.llm.web_archive import archived_pages
 
 TOXIC_SCORE = 0.5
 
@@ -43,3 +46,20 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """All documents packed into training sequences, one row per piece."""
     pieces = pack_documents(read_table(spark, folder, "documents"))
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document loses when strings of 100 bytes that start earlier in the corpus go."""
+    return byte_report(read_table(spark, folder, "documents"))
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """A sampled segmentation of every document, and whether it decodes to the exact text."""
+    both = decoded(sample_segmentations(read_table(spark, folder, "documents")))
+    lossless = F.col("decoded") == F.coalesce("text", F.lit(b""))
+    return both.select("doc_id", "pieces", F.size("pieces").alias("n_pieces"), lossless.alias("lossless"))
+
+
+def web_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """All pages written to WARC files and read back, one row per record."""
+    return archived_pages(read_table(spark, folder, "pages"))
