@@ -17,7 +17,9 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +39,9 @@ K1, B = 1.2, 0.75
 
 # How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Coarser pieces at whose borders SPLIT always splits too.
-_PIECES = re.compile(r" ?\S+|\s+(?!\S)|\s+")
+# Coarser pieces at whose borders SPLIT always splits too. Words are told apart
+# from a stop or comma after them, so that fewer different pieces occur.
+_PIECES = re.compile(r" ?[^\W\d_]+(?=[\s.,])|[.,](?=\s)| ?\S+|\s+(?!\S)|\s+")
 # Python counts these as white space, the tokenizer doesn't.
 _ODD_SPACES = re.compile("[\x1c-\x1f]")
 
@@ -50,11 +53,10 @@ class PieceTokens(dict):
         super().__init__()
         with open(ranks_file, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in lines)}
-        self.size = len(ranks) + 1
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
     def __missing__(self, piece: str) -> bytes:
-        ids = np.array(self.encoding.encode_ordinary(piece), np.uint16).tobytes()
+        ids = array("H", self.encoding.encode_ordinary(piece)).tobytes()
         if len(piece) < 40:
             self[piece] = ids
         return ids
@@ -63,17 +65,23 @@ class PieceTokens(dict):
         if len(self) > MEMO_WORDS:
             self.clear()
         if _ODD_SPACES.search(text):
-            return np.array(self.encoding.encode_ordinary(text), np.uint16).tobytes()
+            return array("H", self.encoding.encode_ordinary(text)).tobytes()
         return b"".join(map(self.__getitem__, _PIECES.findall(text)))
 
 
+@lru_cache(maxsize=1)
+def piece_tokens(ranks_file: str) -> PieceTokens:
+    """One memo per worker process, which outlives its tasks."""
+    return PieceTokens(ranks_file)
+
+
 def ranks_path(tokenizer_dir: str | None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
 
 
 def _tokenize(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, end = PieceTokens(path), np.array([SEPARATOR], np.uint16).tobytes()
+        tokens, end = piece_tokens(path), np.array([SEPARATOR], np.uint16).tobytes()
         order = np.random.default_rng(5).permutation(1 << 16)
         for batch, values in texts(batches):
             ids = [tokens.encode(text.decode(errors="replace")) + end for text in values]
