@@ -29,13 +29,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm.tables import written
-from loanbook.llm.words import MEMO_WORDS, texts
+from loanbook.llm.words import texts
 
 WINDOW = 1024
 SEPARATOR = 0
 SHARD_TOKENS = 2_000_000
 QUERY_TERMS = 12
 K1, B = 1.2, 0.75
+MEMO_PIECES = 900_000
 
 # How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -62,7 +63,7 @@ class PieceTokens(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        if len(self) > MEMO_WORDS:
+        if len(self) > MEMO_PIECES:
             self.clear()
         if _ODD_SPACES.search(text):
             return array("H", self.encoding.encode_ordinary(text)).tobytes()
@@ -94,11 +95,13 @@ def _tokenize(path: str):
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number of documents each token is in, over one task's documents."""
     count = np.zeros(1 << 16, np.int64)
+    seen = np.zeros(1 << 16, bool)
     for batch in batches:
         for ids in batch.column("ids").to_pylist():
-            seen = np.zeros(1 << 16, bool)
             seen[np.frombuffer(ids, np.uint16)] = True
-            count += seen
+            own = np.flatnonzero(seen)
+            count[own] += 1
+            seen[own] = False
     held = np.flatnonzero(count)
     yield pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), pa.array(count[held])], ["token", "documents"])
 
