@@ -80,10 +80,12 @@ def chat_windows(turns: DataFrame, *, budget: int = BUDGET, history: int = HISTO
         )
     )
     start = F.struct(F.lit(0).cast("long").alias("at"), F.array().cast("array<struct<start: long, length: long>>").alias("spans"))
-    step = lambda acc, x: F.struct(
-        (acc["at"] + F.char_length(x["piece"])).alias("at"),
-        F.when(x["target"], F.concat(acc["spans"], F.array(F.struct((acc["at"] + x["head"]).alias("start"), x["body"].cast("long").alias("length"))))).otherwise(acc["spans"]).alias("spans"),
-    )
+
+    def step(acc: Column, x: Column) -> Column:
+        target = F.array(F.struct((acc["at"] + x["head"]).alias("start"), x["body"].cast("long").alias("length")))
+        spans = F.when(x["target"], F.concat(acc["spans"], target)).otherwise(acc["spans"])
+        return F.struct((acc["at"] + F.char_length(x["piece"])).alias("at"), spans.alias("spans"))
+
     # A turn longer than a stride leaves the next window without new turns.
     return (
         copies.groupBy("conv_id", "window")
@@ -104,10 +106,16 @@ def read_turns(windows: DataFrame, *keep: str) -> DataFrame:
     the repeated ones: conv_id, window, `keep` and turns (role, text) in order."""
     parts = F.filter(F.split("formatted", r"<\|im_end\|>\n"), lambda part: part != "")
     fresh = F.slice(parts, F.col("n_context") + 1, F.greatest(F.size(parts) - F.col("n_context"), F.lit(0)))
-    role = lambda part: F.substring_index(F.substring(part, len(START) + 1, 2**31 - 1), "\n", 1)
-    plain_role = lambda value: unescaped(F.regexp_replace(F.regexp_replace(value, r"(?<!\\)((?:\\\\)*)\\n", "$1\n"), r"\\\\", r"\\"))
-    text = lambda part: F.substring(part, F.char_length(role(part)) + len(START) + 2, F.lit(2**31 - 1))
-    return windows.select("conv_id", "window", *keep, F.transform(fresh, lambda part: F.struct(plain_role(role(part)).alias("role"), unescaped(text(part)).alias("text"))).alias("turns"))
+
+    def role(part: Column) -> Column:
+        return F.substring_index(F.substring(part, len(START) + 1, 2**31 - 1), "\n", 1)
+
+    def turn(part: Column) -> Column:
+        lines = F.regexp_replace(role(part), r"(?<!\\)((?:\\\\)*)\\n", "$1\n")
+        text = F.substring(part, F.char_length(role(part)) + len(START) + 2, F.lit(2**31 - 1))
+        return F.struct(unescaped(F.regexp_replace(lines, r"\\\\", r"\\")).alias("role"), unescaped(text).alias("text"))
+
+    return windows.select("conv_id", "window", *keep, F.transform(fresh, turn).alias("turns"))
 
 
 def conversation_digests(turns: DataFrame, *, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:

@@ -23,7 +23,7 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm.components import components
@@ -158,7 +158,10 @@ def _confirm(width: int, threshold: Fraction):
 def _candidate_links(sets: DataFrame) -> DataFrame:
     """(a, b) links between documents that shared a small node and look alike, or
     that no tree could part within DEPTH branchings."""
-    step = lambda level: F.element_at("sketch", F.col("tree") * DEPTH + level + 1)
+
+    def step(level: int) -> Column:
+        return F.element_at("sketch", F.col("tree") * DEPTH + level + 1)
+
     place = sets.select("doc_id", "sketch", F.explode(F.sequence(F.lit(0), F.lit(TREES - 1))).alias("tree"))
     place = place.select("doc_id", "tree", step(0).cast("long").alias("node"))
     found = None

@@ -10,7 +10,7 @@ sorts their suffixes.
 
 An anchor that occurs very often (a licence line in a third of all documents)
 would bring too many fragments to one task. Its runs are told apart by their full
-length instead, and Spark aggregates each to its first place.
+length instead, and Spark finds the first place of each.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.llm.streams import groups
@@ -30,7 +30,7 @@ from loanbook.llm.words import grams, texts
 GROUP_FRAGMENTS = 4_000
 _SEGMENT = 1 << 18  # runs handled at once
 
-# Units of a text (as hashes), its runs' fragments as bytes, and the length of runs.
+# Gives the units of a text (words or bytes) as hashes.
 Units = Callable[[bytes], np.ndarray]
 
 
@@ -84,12 +84,12 @@ def _cut_fragments(units: Callable[[], Units], cut: Callable[[bytes], Callable[[
                 own = [x for x in places if (x["seen"] > GROUP_FRAGMENTS) == frequent]
                 if frequent and own:
                     hashes = grams(units_of(text), run).view(np.int64)
-                    rows += [(int(hashes[i]), doc, i) for x in own for i in range(x["first"], x["first"] + x["runs"])]
+                    rows += [(x["anchor"], doc, x["first"], hashes[x["first"] : x["first"] + x["runs"]]) for x in own]
                 elif own:
                     piece = cut(text)
                     rows += [(x["anchor"], doc, x["first"], piece(x["first"], x["first"] + x["runs"] + run - 1)) for x in own]
-            names = ["anchor", "doc_id", "first"] if frequent else ["anchor", "doc_id", "first", "fragment"]
-            kinds = [pa.int64()] * 3 + [pa.binary()] * (not frequent)
+            names = ["anchor", "doc_id", "first", "hashes" if frequent else "fragment"]
+            kinds = [pa.int64()] * 3 + [pa.list_(pa.int64()) if frequent else pa.binary()]
             columns = zip(*rows, strict=True) if rows else [[] for _ in names]
             whole = pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)], names)
             for at in range(0, whole.num_rows, 20_000):
@@ -141,6 +141,24 @@ def _match_fragments(classify: Classify, run: int, same_document: bool, target:
     return work
 
 
+HASHED = "anchor long, doc_id long, first long, hashes array<long>"
+
+
+def _frequent_spans(hashed: DataFrame, run: int, same_document: bool) -> DataFrame:
+    """Spans around frequent anchors, from the hashes of their runs.
+
+    Most such fragments are copies of each other as a whole. Those are settled by one
+    aggregate, and only what remains is compared run by run."""
+    place = F.struct("doc_id", "first") if same_document else F.struct("doc_id")
+    rows = hashed.withColumn("whole", F.xxhash64("hashes"))
+    earliest = rows.groupBy("whole").agg(F.min(place).alias("earliest"))
+    judged = rows.join(earliest, "whole").withColumn("later", F.col("earliest") < place)
+    whole = judged.where("later").select("doc_id", F.col("first").alias("start"), (F.col("first") + F.size("hashes") + (run - 1)).alias("stop"))
+    single = judged.where("not later").select("doc_id", "first", F.posexplode("hashes").alias("at", "run")).select("doc_id", (F.col("first") + F.col("at")).alias("first"), "run")
+    single = single.withColumn("earliest", F.min(place).over(Window.partitionBy("run"))).where(F.col("earliest") < place)
+    return whole.unionByName(single.select("doc_id", F.col("first").alias("start"), (F.col("first") + run).alias("stop")))
+
+
 def repeated_spans(
     docs: DataFrame,
     *,
@@ -168,10 +186,7 @@ def repeated_spans(
         .sortWithinPartitions("anchor", "doc_id", "first")
         .mapInArrow(_match_fragments(classify, run, same_document, target), "doc_id long, start long, stop long")
     )
-    single = candidates.where(F.exists("places", lambda x: x["seen"] > GROUP_FRAGMENTS)).mapInArrow(_cut_fragments(units, cut, run, frequent=True), "run long, doc_id long, first long")
-    place = F.struct("doc_id", "first") if same_document else F.struct("doc_id")
-    earliest = single.groupBy("run").agg(F.min(place).alias("earliest"))
-    frequent = single.join(earliest, "run").where(F.col("earliest") < place).select("doc_id", F.col("first").alias("start"), (F.col("first") + run).alias("stop"))
+    frequent = _frequent_spans(candidates.where(F.exists("places", lambda x: x["seen"] > GROUP_FRAGMENTS)).mapInArrow(_cut_fragments(units, cut, run, frequent=True), HASHED), run, same_document)
     all_spans = spans.unionByName(frequent).groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
     return candidates.drop("places").join(all_spans, "doc_id")
 

@@ -27,7 +27,7 @@ from loanbook.llm.repeats import covered, repeated_spans, runs_of
 from loanbook.llm.words import MIX, texts
 
 MIN_BYTES = 100
-ANCHOR_BYTES = 24
+ANCHOR_BYTES = 40  # long enough not to repeat by chance
 QUEUE_BYTES = 48_000_000
 
 _CODES = np.random.default_rng(11).integers(0, 2**64, 256, np.uint64)
