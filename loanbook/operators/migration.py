@@ -240,10 +240,12 @@ def _hitting_times(pdf: pd.DataFrame, target: str, horizon: int) -> pd.DataFrame
     t = idx[target]
     p[t, :] = 0.0
     p[t, t] = 1.0
-    # Probability of ever reaching the target: iterate to the fixed point.
-    reach = np.linalg.matrix_power(p, 4096)[:, t]
     within = np.linalg.matrix_power(p, horizon)[:, t]
-    sure = [i for i in range(n) if i != t and reach[i] > 1 - 1e-9]
+    # The target is certain, however slow, from a bucket that leads only to buckets
+    # from which it can be reached.
+    leads = (p > 0) | np.eye(n, dtype=bool)
+    leads = np.linalg.matrix_power(leads.astype(float), n) > 0
+    sure = [i for i in range(n) if i != t and leads[leads[i], t].all()]
     times = {}
     if sure:
         q = p[np.ix_(sure, sure)]

@@ -63,17 +63,19 @@ def contact_window_at(contacts: DataFrame, dates: Sequence[dt.date], days: int =
 
 
 def promise_history_at(promises: DataFrame, dates: Sequence[dt.date], days: int = 90) -> DataFrame:
-    """Kept and broken promises of each loan falling due in (D - days, D]."""
+    """Kept and broken promises of each loan falling due in (D - days, D], as known
+    on D: one paid only later still counts as broken."""
     arr = F.array(*[F.lit(d) for d in dates])
     pd_ = F.col("promised_date")
     rows = promises.select(
         "loan_id",
         "ptp_status",
+        "paid_date",
         F.explode(F.filter(arr, lambda d: (pd_ > F.date_sub(d, days)) & (pd_ <= d))).alias("as_of_date"),
     )
+    kept = (F.col("ptp_status") == "Kept") & F.coalesce(F.col("paid_date") <= F.col("as_of_date"), F.lit(False))
     return rows.groupBy("loan_id", "as_of_date").agg(
-        F.count_if(F.col("ptp_status") == "Kept").alias("kept_90d"),
-        F.count_if(F.col("ptp_status") == "Broken").alias("broken_90d"),
+        F.count_if(kept).alias("kept_90d"), F.count_if(F.col("ptp_status").isNotNull() & ~kept).alias("broken_90d")
     )
 
 
@@ -158,7 +160,7 @@ PTP_NUMERIC = (
 
 
 def ptp_features(
-    promises: DataFrame, loans: DataFrame, snapshots: DataFrame, contacts: DataFrame, instalments: DataFrame,
+    promises: DataFrame, history: DataFrame, loans: DataFrame, snapshots: DataFrame, contacts: DataFrame, instalments: DataFrame,
     axis: tuple[dt.date, int] | None = None,
 ) -> DataFrame:
     """Features of each promise from facts dated on or before its creation date.
@@ -176,7 +178,7 @@ def ptp_features(
     key = ["ptp_id"]
 
     origin, levels = axis or day_axis(
-        [(p, "created_date"), (promises, "promised_date"), (snapshots, "as_of_date"), (contacts, "contact_date")], margin_days=31
+        [(p, "created_date"), (history, "promised_date"), (history, "paid_date"), (snapshots, "as_of_date"), (contacts, "contact_date")], margin_days=31
     )
     created = day_number("created_date", origin)
     queries = p.select("ptp_id", "loan_id", created.alias("_x"))
@@ -191,16 +193,17 @@ def ptp_features(
         .groupBy("ptp_id").agg(F.max("v").alias("v")).select("ptp_id", F.col("v.dpd").alias("reported_dpd"))
     )
     # Earlier promises of the loan falling due before this one was made: prefix counts.
-    earlier_blocks = block_table(
-        promises.select(
-            "loan_id", day_number("promised_date", origin).alias("_x"),
-            (F.col("ptp_status") == "Kept").cast("long").alias("k"), (F.col("ptp_status") == "Broken").cast("long").alias("b"),
-        ),
-        "loan_id", point_blocks(F.col("_x"), levels), [F.sum("k").alias("k"), F.sum("b").alias("b")],
+    # One counts as kept from the day it was paid, and as broken until then.
+    due, paid = day_number("promised_date", origin), day_number("paid_date", origin)
+    judged = history.where("ptp_status is not null")
+    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
+    known = judged.select("loan_id", due.alias("_x"), one.alias("due"), none.alias("k")).unionByName(
+        judged.where("ptp_status = 'Kept' and paid_date is not null").select("loan_id", F.greatest(due, paid - 1).alias("_x"), none.alias("due"), one.alias("k"))
     )
+    earlier_blocks = block_table(known, "loan_id", point_blocks(F.col("_x"), levels), [F.sum("due").alias("due"), F.sum("k").alias("k")])
     earlier = (
         lookup(queries, "loan_id", prefix_blocks(F.col("_x"), levels), earlier_blocks)
-        .groupBy("ptp_id").agg(F.sum("k").alias("earlier_kept"), F.sum("b").alias("earlier_broken"))
+        .groupBy("ptp_id").agg(F.sum("k").alias("earlier_kept"), (F.sum("due") - F.sum("k")).alias("earlier_broken"))
     )
     # Contact attempts in the 30 days up to creation: interval counts.
     cont_blocks = block_table(
@@ -256,11 +259,11 @@ def ptp_keep_propensity(
     train = labelled.where(F.col("created_date") < F.lit(train_before))
     score = promises.where(F.col("created_date").between(F.lit(score_from), F.lit(score_to)))
     axis = axis or day_axis(
-        [(promises, "created_date"), (promises, "promised_date"), (snapshots, "as_of_date"), (contacts, "contact_date")], margin_days=31
+        [(promises, "created_date"), (promises, "promised_date"), (promises, "paid_date"), (snapshots, "as_of_date"), (contacts, "contact_date")], margin_days=31
     )
 
     def feats(df: DataFrame) -> DataFrame:
-        return ptp_features(df, loans, snapshots, contacts, instalments, axis)
+        return ptp_features(df, promises, loans, snapshots, contacts, instalments, axis)
 
     model = _pipeline(PTP_NUMERIC, ["product_type"]).fit(feats(train))
     return model.transform(feats(score)).select("ptp_id", vector_to_array("probability")[1].alias("keep_probability"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from loanbook.operators import models
 from loanbook.operators.delinquency import month_ends
@@ -20,7 +21,8 @@ def roll_propensity_model(spark: SparkSession, book_dir: str, train_until: dt.da
     loan's bucket worsens next month, and score every loan with a DPD on
     `train_until` for the following month."""
     book = Book(spark, book_dir)
-    ends = month_ends(dt.date(2023, 1, 31), train_until)
+    first = book.raw("snapshots").agg(F.min(F.to_date("snapshot_ts"))).first()[0] or train_until
+    ends = month_ends(min(first, train_until), train_until)
     return models.roll_propensity(
         book.snapshots, book.loans, book.instalments, book.contacts, book.promises, train_until, train_until, ends
     )
@@ -31,7 +33,7 @@ def ptp_keep_propensity(spark: SparkSession, book_dir: str, score_from: dt.date
     `score_from`, and score the promises created from `score_from` to `score_to`."""
     book = Book(spark, book_dir)
     promises = book.raw("promises")
-    raw = [(promises, "created_date"), (promises, "promised_date"), (book.raw("snapshots"), "snapshot_ts"), (book.raw("contacts"), "contact_ts")]
+    raw = [(promises, "created_date"), (promises, "promised_date"), (promises, "paid_date"), (book.raw("snapshots"), "snapshot_ts"), (book.raw("contacts"), "contact_ts")]
     axis = day_axis(raw, margin_days=31)
     return models.ptp_keep_propensity(
         book.promises, book.loans, book.snapshots, book.contacts, book.instalments, score_from, score_from, score_to, axis

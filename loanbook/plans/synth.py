@@ -1,4 +1,4 @@
-"""Synthetic data jobs: loans, payment behaviour, agents, contacts, DPD history and whole books.
+"""Synthetic data jobs: loans, payment behaviour, agents, contacts and DPD history.
 
 Sizes follow the book passed in (its loan count), so the generated volume
 grows with the data; every draw is keyed, so a seed reproduces the rows.
@@ -7,17 +7,12 @@ grows with the data; every draw is keyed, so a seed reproduces the rows.
 from __future__ import annotations
 
 import datetime as dt
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.functions.draws import uniform, uniform_int
+from loanbook.functions.draws import uniform_int
 from loanbook.operators import synth as sy
-from loanbook.operators.allocation import sample_exact
-from loanbook.operators.keys import padded_code, uuid_key
-from loanbook.operators.risk import account_risk, loan_signals
-from loanbook.operators.schedule import schedule_monthly
 from loanbook.sources.book import Book
 
 DEFAULT_SEED = 42
@@ -86,147 +81,3 @@ def synth_contact_children(spark: SparkSession, book_dir: str, seed: int = DEFAU
 def synth_dpd_history(spark: SparkSession, book_dir: str, seed: int = DEFAULT_SEED, start: dt.date = dt.date(2023, 1, 1)) -> DataFrame:
     """A six-month synthetic DPD history per loan around its reported DPD."""
     return sy.dpd_history(Book(spark, book_dir).raw("loans"), seed, start)
-
-
-def _summary(tables: dict[str, DataFrame]) -> DataFrame:
-    parts = [df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows") for name, df in tables.items()]
-    return reduce(DataFrame.unionByName, parts)
-
-
-def operational_book(spark: SparkSession, n_loans: int, seed: int = DEFAULT_SEED, as_of: dt.date = REPORT_DATE) -> dict[str, DataFrame]:
-    """The nine related tables of an operational book with `n_loans` loans:
-    branches, agents, loans, repayment schedule, DPD history, interactions,
-    promises, account risk scores and the agent summary. Lazy frames."""
-    n_branches, n_agents = 20, max(1, round(50 * n_loans / 10_000))
-    branches = sy.synth_table(
-        spark, n_branches,
-        {"region": sy.Choice(("South", "North", "East", "West")), "state": sy.Choice(("TN", "KA", "MH", "DL", "AP", "TG", "KL"))},
-        seed, key="branch_no",
-    ).select(padded_code("BR", "branch_no", 3).alias("branch_id"), F.format_string("Branch_%d", "branch_no").alias("branch_name"), "region", "state")
-    agents = sy.synth_table(
-        spark, n_agents,
-        {"role": sy.Choice(("Telecaller", "Field Officer"), (0.6, 0.4)), "joining_date": sy.DateRange(as_of - dt.timedelta(days=3 * 365), 0, 3 * 365 - 182),
-         "branch_no": sy.IntRange(1, n_branches)},
-        seed, key="agent_no",
-    ).select(padded_code("AG", "agent_no", 3).alias("agent_id"), padded_code("BR", "branch_no", 3).alias("branch_id"), "role", "joining_date", F.lit(True).alias("active_flag"))
-    loans = sy.synth_table(
-        spark, n_loans,
-        {"product_type": sy.Choice(("Gold Loan", "MSME Loan", "Personal Loan", "LAP"), (0.4, 0.3, 0.2, 0.1)),
-         "tenure_months": sy.Choice((12, 24, 36, 48)), "disbursement_date": sy.DateRange(dt.date(2022, 1, 1), 0, 699),
-         "current_dpd": sy.Choice((0, 15, 30, 45, 60, 90), (0.55, 0.15, 0.12, 0.08, 0.06, 0.04)), "branch_no": sy.IntRange(1, n_branches)},
-        seed, key="loan_id",
-    )
-    ranges = {"Gold Loan": (50_000, 499_999), "MSME Loan": (200_000, 2_499_999), "Personal Loan": (50_000, 999_999), "LAP": (500_000, 4_999_999)}
-    amount = F.lit(None).cast("long")
-    for product, (lo, hi) in ranges.items():
-        amount = F.when(F.col("product_type") == product, uniform_int(seed, "loan_amount", lo, hi, "loan_id")).otherwise(amount)
-    loans = loans.withColumn("loan_amount", amount.cast("decimal(18,2)")).select(
-        "loan_id", padded_code("LN", "loan_id", 7).alias("account_id"), padded_code("CUST", "loan_id", 7).alias("customer_id"),
-        F.col("product_type").cast("string"), "loan_amount",
-        F.floor(F.col("loan_amount") * (0.3 + 0.6 * uniform(seed, "outstanding", "loan_id"))).cast("decimal(18,2)").alias("outstanding_principal"),
-        F.col("tenure_months").cast("int"), "disbursement_date", padded_code("BR", "branch_no", 3).alias("branch_id"),
-        F.col("current_dpd").cast("int"),
-    )
-    schedule = schedule_monthly(loans.withColumn("tenure_months", F.lit(12)))
-    schedule = schedule.withColumn("instalment_id", F.col("loan_id") * 100 + F.col("instalment_no")).join(loans.select("loan_id", "current_dpd"), "loan_id")
-    repayments = sy.payment_behaviour(schedule, "current_dpd", seed).select(
-        uuid_key("schedule", "instalment_id").alias("schedule_id"), "instalment_id", "loan_id", "instalment_no", "due_date",
-        F.col("emi").alias("amount_due"), "principal_due", "interest_due", F.col("status").alias("payment_status"), "payment_date",
-        F.when(F.col("status") == "Partial", F.lit(None).cast("decimal(18,2)")).when(F.col("status") == "Paid", F.col("emi")).otherwise(F.lit(0).cast("decimal(18,2)")).alias("amount_paid"),
-        F.col("reported_delay").alias("days_delayed"),
-    )
-    history = sy.dpd_history(loans, seed, dt.date(2023, 1, 1)).withColumn("bucket_entry_date", F.col("as_of_date"))
-    contacted = sample_exact(loans.select("loan_id"), int(round(0.6 * n_loans)), "loan_id", seed)
-    inter = sy.synth_children(contacted, "loan_id", 1, 5, seed, "interaction_no")
-    key = F.concat_ws("|", "loan_id", "interaction_no")
-    inter = inter.select(
-        "loan_id", "interaction_no", uuid_key("interaction", "loan_id", "interaction_no").alias("interaction_id"),
-        padded_code("AG", uniform_int(seed, "agent", 1, n_agents, key), 3).alias("agent_id"),
-        F.date_sub(F.lit(as_of), uniform_int(seed, "days_back", 1, 90, key)).alias("contact_date"),
-        sy.spec_column(sy.Choice(("Call", "Visit", "WhatsApp")), seed, "contact_type", key).alias("contact_type"),
-        sy.spec_column(sy.Choice(("Connected", "No Answer"), (0.6, 0.4)), seed, "outcome", key).alias("outcome"),
-        sy.spec_column(sy.Choice(("PTP", "Paid", "Dispute", "No Response")), seed, "result", key).alias("result"),
-    )
-    pkey = F.concat_ws("|", "interaction_id")
-    promises = inter.where(F.col("result") == "PTP").select(
-        uuid_key("ptp", "interaction_id").alias("ptp_id"), "loan_id", "agent_id", F.col("contact_date").alias("created_date"),
-        F.date_add("contact_date", uniform_int(seed, "lead", 1, 15, pkey)).alias("promised_date"),
-        uniform_int(seed, "ptp_amount", 1000, 49_999, pkey).cast("decimal(18,2)").alias("promised_amount"),
-        sy.spec_column(sy.Choice(("Kept", "Broken"), (0.55, 0.45)), seed, "ptp_status", pkey).alias("ptp_status"),
-    )
-    signals = loan_signals(
-        loans.select("loan_id", "branch_id", "current_dpd"),
-        repayments.select("loan_id", "instalment_id", "due_date", "amount_due", "amount_paid", "payment_date"),
-        promises, inter, as_of,
-    )
-    risk = account_risk(signals, as_of)
-    summary = inter.groupBy("agent_id").agg(F.count(F.lit(1)).alias("total_accounts_handled")).withColumn("month", F.trunc(F.lit(as_of), "month"))
-    return {
-        "branch_master": branches, "collection_agents": agents, "loan_accounts": loans, "repayment_schedule": repayments,
-        "dpd_history": history, "collection_interactions": inter, "promise_to_pay": promises, "account_risk_score": risk,
-        "collection_kpi_summary": summary,
-    }
-
-
-def synth_book_operational(spark: SparkSession, book_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Generate an operational book as large as the given book; rows per table."""
-    return _summary(operational_book(spark, Book(spark, book_dir).raw("loans").count(), seed))
-
-
-def star_book(spark: SparkSession, n_loans: int, seed: int = DEFAULT_SEED, as_of: dt.date = REPORT_DATE) -> dict[str, DataFrame]:
-    """Three dimensions and six facts of a star-schema book with `n_loans` loans."""
-    scale = n_loans / 5000
-    n_cust, n_branch, n_agent = max(1, round(30_000 * scale)), 50, max(1, round(200 * scale))
-    customers = sy.synth_table(
-        spark, n_cust,
-        {"customer_age": sy.IntRange(22, 64), "gender": sy.Choice(("M", "F")), "employment_type": sy.Choice(("Salaried", "Self-Employed")),
-         "monthly_income": sy.IntRange(15_000, 119_999), "credit_score": sy.IntRange(550, 849),
-         "region": sy.Choice(("North", "South", "East", "West")), "customer_segment": sy.Choice(("Prime", "Near-Prime", "Sub-Prime"))},
-        seed, key="customer_id",
-    )
-    branches = sy.synth_table(spark, n_branch, {"region": sy.Choice(("North", "South", "East", "West")), "branch_type": sy.Choice(("Urban", "Semi-Urban", "Rural"))}, seed, key="branch_id")
-    agents = sy.synth_table(
-        spark, n_agent,
-        {"branch_id": sy.IntRange(1, n_branch), "role": sy.Choice(("Telecaller", "Field")), "experience_years": sy.IntRange(1, 9),
-         "agent_status": sy.Choice(("Active", "Inactive"), (2, 1))},
-        seed, key="agent_id",
-    )
-    loans = sy.synth_table(spark, n_loans, {**STAR_LOAN_SPECS, "customer_id": sy.IntRange(1, n_cust)}, seed, key="loan_account_id")
-    loans = loans.withColumn("loan_amount", F.col("loan_amount").cast("decimal(18,2)")).withColumn(
-        "outstanding_principal", (F.col("loan_amount") * (0.1 + 0.9 * uniform(seed, "outstanding", "loan_account_id"))).cast("decimal(18,2)")
-    )
-    reps = sy.synth_children(loans.select("loan_account_id", "disbursement_date", "loan_amount"), "loan_account_id", 6, 24, seed, "repayment_no")
-    rkey = F.concat_ws("|", "loan_account_id", "repayment_no")
-    delay = sy.spec_column(sy.Choice((0, 2, 5, 10, 30, 60), (2, 1, 1, 1, 1, 1)), seed, "delay", rkey)
-    repayments = reps.select(
-        "loan_account_id", "repayment_no", F.date_add("disbursement_date", (F.col("repayment_no") - 1) * 30).alias("due_date"), delay.cast("int").alias("days_delay")
-    ).withColumn("payment_date", F.when(F.col("days_delay") < 60, F.date_add("due_date", F.col("days_delay"))))
-    snaps = loans.select("loan_account_id", "current_dpd", F.explode(F.sequence(F.lit(0), F.lit(5))).alias("m")).select(
-        "loan_account_id", F.date_sub(F.lit(as_of), F.col("m") * 30).alias("snapshot_date"),
-        F.greatest(F.lit(0), F.col("current_dpd") - F.col("m") * uniform_int(seed, "step", 5, 15, "loan_account_id", "m")).alias("dpd"),
-    )
-    contacts = sy.synth_children(loans.select("loan_account_id"), "loan_account_id", 1, 6, seed, "contact_no")
-    ckey = F.concat_ws("|", "loan_account_id", "contact_no")
-    contacts = contacts.select(
-        "loan_account_id", "contact_no", uniform_int(seed, "agent", 1, n_agent, ckey).alias("agent_id"),
-        F.date_sub(F.lit(as_of), uniform_int(seed, "days_back", 1, 90, ckey)).alias("contact_date"),
-        sy.spec_column(sy.Choice(("Connected", "No Answer", "Switched Off")), seed, "outcome", ckey).alias("contact_outcome"),
-    )
-    contacts = contacts.withColumn("contact_key", ckey)
-    ptp = sample_exact(contacts, max(1, round(3000 * scale)), "contact_key", seed).select(
-        "loan_account_id", "agent_id", F.col("contact_date").alias("ptp_date"),
-        sy.spec_column(sy.Choice(("Kept", "Broken"), (1, 2)), seed, "ptp_status", ckey).alias("ptp_status"),
-    )
-    resolutions = sample_exact(loans.select("loan_account_id", "outstanding_principal"), max(1, round(1500 * scale)), "loan_account_id", seed).select(
-        "loan_account_id", sy.spec_column(sy.Choice(("Regularised", "Settlement", "Write-off")), seed, "resolution_type", F.col("loan_account_id")).alias("resolution_type"),
-        F.date_sub(F.lit(as_of), uniform_int(seed, "res_days", 30, 180, "loan_account_id")).alias("resolution_date"),
-    )
-    return {
-        "dim_customer": customers, "dim_branch": branches, "dim_agent": agents, "fact_loan_account": loans, "fact_repayment": repayments,
-        "fact_dpd_snapshot": snaps, "fact_collection_contact": contacts, "fact_ptp": ptp, "fact_resolution": resolutions,
-    }
-
-
-def synth_book_star(spark: SparkSession, book_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
-    """Generate a star-schema book as large as the given book; rows per table."""
-    return _summary(star_book(spark, Book(spark, book_dir).raw("loans").count(), seed))

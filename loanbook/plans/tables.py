@@ -105,33 +105,48 @@ def latest_events(status_feed: DataFrame) -> DataFrame:
     pass is needed."""
     first_copy = F.datediff(F.lit("1970-01-01"), F.col("batch_date"))
     latest = F.max_by(
-        F.struct("event_time", "dpd", "outstanding", "loan_status"), F.struct("event_time", "event_id", first_copy)
+        F.struct("event_time", "event_id", "dpd", "outstanding", "loan_status"), F.struct("event_time", "event_id", first_copy)
     )
     return status_feed.groupBy("loan_id").agg(latest.alias("e")).select(
         "loan_id",
-        F.col("e.event_time").alias("last_event_time"),
+        F.col("e.event_time").alias("event_time"),
+        F.col("e.event_id").alias("event_id"),
         F.col("e.dpd").alias("event_dpd"),
         F.col("e.outstanding").alias("event_outstanding"),
         F.col("e.loan_status").alias("event_status"),
     )
 
 
-def apply_status_feed(loans: DataFrame, status_feed: DataFrame) -> DataFrame:
-    """Loan master updated from each loan's latest event; idempotent, as applying
-    the same feed again yields the same values. Other columns are untouched."""
-    ev = latest_events(status_feed)
-    has = F.col("last_event_time").isNotNull()
-    new_dpd = F.when(has, F.coalesce("event_dpd", "current_dpd")).otherwise(F.col("current_dpd"))
-    joined = loans.drop("last_event_time").join(ev, "loan_id", "left")
-    status_dom = DOMAINS["loans"]["loan_status"]
+def with_event_columns(loans: DataFrame) -> DataFrame:
+    """A loan extract as a master to merge feeds into: the last event applied to each
+    loan, none so far, and the DPD values the extract came with."""
+    return loans.withColumns(
+        {
+            "last_event_time": F.lit(None).cast("timestamp_ntz"),
+            "last_event_id": F.lit(None).cast("long"),
+            "extract_dpd": F.col("current_dpd"),
+            "extract_max_dpd": F.col("max_dpd_ever"),
+        }
+    )
+
+
+def apply_status_feed(master: DataFrame, status_feed: DataFrame) -> DataFrame:
+    """`master` updated from each loan's latest event in `status_feed`, if it is later
+    than the one already applied. So daily files may come one by one, late, or twice:
+    the master ends as if the whole feed had been applied at once."""
+    joined = master.join(latest_events(status_feed), "loan_id", "left")
+    stored = F.struct("last_event_time", "last_event_id")
+    newer = F.col("event_time").isNotNull() & (F.col("last_event_time").isNull() | (F.struct("event_time", "event_id") > stored))
+    new_dpd = F.when(newer, F.coalesce("event_dpd", "extract_dpd")).otherwise(F.col("current_dpd"))
     updated = {
         "current_dpd": new_dpd,
-        "max_dpd_ever": F.greatest(F.col("max_dpd_ever"), new_dpd),
-        "outstanding_principal": F.when(has, F.col("event_outstanding")).otherwise(F.col("outstanding_principal")),
-        "loan_status": canonical(F.when(has, F.col("event_status")).otherwise(F.col("loan_status")), status_dom),
+        "max_dpd_ever": F.greatest(F.col("extract_max_dpd"), new_dpd),
+        "outstanding_principal": F.when(newer, F.col("event_outstanding")).otherwise(F.col("outstanding_principal")),
+        "loan_status": canonical(F.when(newer, F.col("event_status")).otherwise(F.col("loan_status")), DOMAINS["loans"]["loan_status"]),
+        "last_event_time": F.when(newer, F.col("event_time")).otherwise(F.col("last_event_time")),
+        "last_event_id": F.when(newer, F.col("event_id")).otherwise(F.col("last_event_id")),
     }
-    out = joined.withColumns(updated)
-    return out.select(*[c for c in loans.columns if c != "last_event_time"], "last_event_time")
+    return joined.withColumns(updated).select(*master.columns)
 
 
 def loan_status_upsert(spark: SparkSession, book_dir: str, master_dir: str | None = None) -> DataFrame:
@@ -141,7 +156,7 @@ def loan_status_upsert(spark: SparkSession, book_dir: str, master_dir: str | Non
     book = Book(spark, book_dir)
     if master_dir is None:
         master_dir = f"{job_dir(spark, 'loan_status_upsert')}/loans"
-        book.raw("loans").withColumn("last_event_time", F.lit(None).cast("timestamp_ntz")).write.parquet(master_dir)
+        with_event_columns(book.raw("loans")).write.parquet(master_dir)
     feed = book.raw("status_feed")
     for _ in range(2):
         master = replace_table(spark, master_dir, lambda t: apply_status_feed(t, feed))

@@ -58,6 +58,16 @@ def swap_in(spark: SparkSession, staging: str, target: str) -> str | None:
     return aside
 
 
+def restore_interrupted(spark: SparkSession, target: str) -> None:
+    """If a job died between the two renames of `swap_in`, move the old table back."""
+    fs, path, jvm = _fs(spark, target)
+    if fs.exists(path) or not fs.exists(path.getParent()):
+        return
+    aside = [s for s in fs.listStatus(path.getParent()) if s.getPath().getName().startswith(f"{path.getName()}.replaced-")]
+    if aside:
+        fs.rename(max(aside, key=lambda s: s.getModificationTime()).getPath(), path)
+
+
 def write_staged(df: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None, partition_by=()) -> str | None:
     """Write `df` in full to a staging folder, then swap it in as `target`."""
     staging = f"{target}.staging-{uuid.uuid4().hex[:12]}"
@@ -73,6 +83,7 @@ def replace_table(
 ) -> DataFrame:
     """Replace the table at `path` with `build(table)`, staged so the old table stays
     whole until the new one is complete; returns the table as read back."""
+    restore_interrupted(spark, path)
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)

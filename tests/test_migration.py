@@ -68,3 +68,16 @@ def test_migration_laws(spark, small_book):
     assert all(abs(r.p - 1) < 1e-9 for r in sums)
     mx = plan.max_dpd_to_date(spark, small_book)
     assert mx.where("dpd IS NOT NULL AND max_dpd_to_date < dpd").count() == 0
+
+
+def test_slow_but_certain_chain_has_an_expected_time():
+    import pandas as pd
+
+    from loanbook.operators.migration import _hitting_times
+
+    # 0.2% a month leave bucket 0; after that each month moves one bucket on: 500 + 3 months.
+    steps = [("0", "0", 0.998), ("0", "1-30", 0.002), ("1-30", "31-60", 1.0), ("31-60", "61-90", 1.0), ("61-90", "90+", 1.0)]
+    got = _hitting_times(pd.DataFrame(steps, columns=["from_bucket", "to_bucket", "p"]), "90+", 12).set_index("bucket")
+    assert round(got.expected_months["0"], 6) == 503
+    steps[4] = ("61-90", "61-90", 1.0)
+    assert _hitting_times(pd.DataFrame(steps, columns=["from_bucket", "to_bucket", "p"]), "90+", 12).expected_months.isna().all()

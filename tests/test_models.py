@@ -59,10 +59,11 @@ def _pairwise_promise_features(p, snapshots, promises, contacts):
         p.alias("p").join(snapshots.alias("s"), (F.col("p.loan_id") == F.col("s.loan_id")) & (F.col("s.as_of_date") <= F.col("p.created_date")))
         .groupBy("p.ptp_id").agg(F.max_by("s.dpd", "s.as_of_date").alias("reported_dpd"))
     )
+    kept = (F.col("e.ptp_status") == "Kept") & F.coalesce(F.col("e.paid_date") <= F.col("p.created_date"), F.lit(False))
     earlier = (
         p.alias("p").join(promises.alias("e"), (F.col("p.loan_id") == F.col("e.loan_id")) & (F.col("e.promised_date") < F.col("p.created_date")))
         .groupBy("p.ptp_id")
-        .agg(F.count_if(F.col("e.ptp_status") == "Kept").alias("earlier_kept"), F.count_if(F.col("e.ptp_status") == "Broken").alias("earlier_broken"))
+        .agg(F.count_if(kept).alias("earlier_kept"), F.count_if(F.col("e.ptp_status").isNotNull() & ~kept).alias("earlier_broken"))
     )
     cont = (
         p.alias("p").join(
@@ -86,9 +87,21 @@ def test_ptp_features_equal_pairwise_joins(spark, request, book):
     from loanbook.sources.book import Book
 
     b = Book(spark, request.getfixturevalue(book))
-    got = ptp_features(b.promises, b.loans, b.snapshots, b.contacts, b.instalments)
+    recent = b.promises.where("created_date >= '2024-01-01'")
+    got = ptp_features(recent, b.promises, b.loans, b.snapshots, b.contacts, b.instalments)
     cols = ["reported_dpd", "earlier_kept", "earlier_broken", "attempts_30d", "connected_30d"]
     got = got.select("ptp_id", *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in cols])
-    want = _pairwise_promise_features(b.promises, b.snapshots, b.promises, b.contacts)
+    want = _pairwise_promise_features(recent, b.snapshots, b.promises, b.contacts)
     assert got.count() == want.count()
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_history_counts_promises_as_known_on_the_day(spark):
+    import datetime as dt
+
+    from loanbook.operators.models import promise_history_at
+
+    day = dt.date(2023, 12, 31)
+    rows = [(1, "Kept", dt.date(2023, 12, 20), dt.date(2023, 12, 21)), (1, "Kept", dt.date(2023, 12, 25), dt.date(2024, 1, 5)), (1, "Broken", dt.date(2023, 12, 1), None)]
+    got = promise_history_at(spark.createDataFrame(rows, "loan_id long, ptp_status string, promised_date date, paid_date date"), [day]).first()
+    assert (got.kept_90d, got.broken_90d) == (1, 2)

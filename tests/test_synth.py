@@ -1,6 +1,5 @@
 import math
 
-import pytest
 from pyspark.sql import functions as F
 
 from loanbook.plans import synth as plan
@@ -59,12 +58,6 @@ def test_dpd_history_bounds(spark, small_book):
     assert df.groupBy("loan_id").count().where("count != 6").count() == 0
 
 
-@pytest.mark.parametrize("job", ["synth_book_operational", "synth_book_star"])
-def test_books_generate_all_tables(spark, small_book, job):
-    rows = getattr(plan, job)(spark, small_book).collect()
-    assert len(rows) == 9 and all(r.rows > 0 for r in rows)
-
-
 def test_occurrence_numbers_heavy_copies_in_ranges(spark):
     from loanbook.operators.synth import occurrence
 

@@ -29,3 +29,35 @@ def test_partition_rerun_replaces_only_its_value(spark, tmp_path):
         write_partition(spark.range(n).withColumn("m", F.lit(m)), path, "m")
     got = {r.m: r["count"] for r in spark.read.parquet(path).groupBy("m").count().collect()}
     assert got == {1: 2, 2: 4}
+
+
+def test_interrupted_swap_is_undone(spark, tmp_path):
+    path = tmp_path / "t"
+    spark.range(10).write.parquet(str(path))
+    path.rename(tmp_path / "t.replaced-0123")  # as if the job had died between the renames
+    assert replace_table(spark, str(path), lambda df: df.where("id < 4")).count() == 4
+
+
+def test_daily_files_in_any_order_end_like_the_whole_feed(spark):
+    import datetime as dt
+    from functools import reduce
+    from itertools import permutations
+
+    from loanbook.plans.tables import apply_status_feed, with_event_columns
+
+    loans = spark.createDataFrame([(1, 5, 7, 100, "Active"), (2, 0, 0, 50, "Active"), (3, 1, 1, 9, "Active")], "loan_id long, current_dpd int, max_dpd_ever int, outstanding_principal long, loan_status string")
+
+    def at(day):
+        return dt.datetime(2024, 1, day, 9)
+
+    files = [
+        [(1, 1, at(2), dt.date(2024, 1, 3), 60, 90, "Active"), (2, 2, at(2), dt.date(2024, 1, 3), 3, 50, "Active")],
+        [(3, 1, at(4), dt.date(2024, 1, 5), 12, 80, "Active")],
+        [(4, 1, at(3), dt.date(2024, 1, 6), 40, 85, "Active"), (5, 2, at(5), dt.date(2024, 1, 6), None, 45, "Closed")],
+    ]
+    schema = "event_id long, loan_id long, event_time timestamp_ntz, batch_date date, dpd int, outstanding long, loan_status string"
+    frames = [spark.createDataFrame(rows, schema) for rows in files]
+    want = sorted(apply_status_feed(with_event_columns(loans), reduce(lambda a, b: a.union(b), frames)).collect(), key=lambda r: r.loan_id)
+    assert [(r.loan_id, r.current_dpd, r.max_dpd_ever, r.loan_status) for r in want] == [(1, 12, 12, "Active"), (2, 0, 0, "Closed"), (3, 1, 1, "Active")]
+    for order in permutations(frames):
+        assert sorted(reduce(apply_status_feed, [*order, order[0]], with_event_columns(loans)).collect(), key=lambda r: r.loan_id) == want
