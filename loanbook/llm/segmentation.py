@@ -18,7 +18,9 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +33,8 @@ from loanbook.llm.words import MIX, mixed, texts
 
 MARK = "▁"
 SHARPNESS = 1.5
-MEMO_WORDS = 60_000
-_WORDS = re.compile(" +[^ ]*|[^ ]+")
+MEMO_NODES = 700_000
+_WORDS = re.compile(r" +\w*|\w+|[^\w ]+")  # no piece crosses from a word into punctuation
 _LONGEST_WORD = 40  # longer runs are cut, so that path weights stay above the smallest float
 
 
@@ -60,49 +62,50 @@ class Lattice:
         self.clear()
 
     def clear(self) -> None:
-        self.ends: dict[str, int] = {}
-        self.share, self.piece, self.source = [], [], []
-        self.nodes = 0
-        self.arrays = None
+        self.share, self.piece, self.source = array("d"), array("i"), array("i")
+        self.nodes = {"": (0, 1.0)}  # number and total weight of all paths, by the text up to the node
 
     def __call__(self, word: str) -> int:
-        """The node at the end of `word`; 0 stands for every word's start."""
-        end = self.ends.get(word)
-        if end is None:
-            end = self.ends[word] = self._filter(word)
-            self.arrays = None
-        return end
-
-    def _filter(self, word: str) -> int:
-        """Add the word's lattice: the total weight of all paths to each position."""
-        total = [1.0]
-        node = [0]
-        for stop in range(1, len(word) + 1):
-            edges = []
-            for start in range(max(0, stop - self.longest), stop):
-                piece = self.ids.get(word[start:stop])
-                if piece is not None and total[start]:
-                    edges.append((total[start] * self.weight[piece], piece, node[start]))
-            if not edges:  # spell the character in bytes, encoded as one edge
-                edges = [(total[stop - 1] * 1e-6, -ord(word[stop - 1]) - 1, node[stop - 1])]
-            weight = sum(edge[0] for edge in edges)
-            self.nodes += 1
-            passed = 0.0
-            for own, piece, source in edges:
-                passed += own
-                self.share.append(self.nodes + min(passed / weight, 1 - 1e-9))
+        """The node at the end of `word`; 0 stands for every word's start. Words that
+        begin alike share nodes, so only what is new is filtered."""
+        found = self.nodes.get(word)
+        if found:
+            return found[0]
+        known = len(word) - 1
+        while word[:known] not in self.nodes:
+            known -= 1
+        behind = max(0, known + 1 - self.longest)
+        passed = [self.nodes[word[:at]] for at in range(behind, known + 1)]
+        for stop in range(known + 1, len(word) + 1):
+            self._filter(word, stop, behind, passed)
+        return passed[-1][0]
+
+    def _filter(self, word: str, stop: int, behind: int, passed: list[tuple[int, float]]) -> None:
+        """Add the node at `stop`: one edge from each earlier node that a piece away."""
+        weight, edges, number = 0.0, [], len(self.nodes)
+        for start in range(max(behind, stop - self.longest), stop):
+            piece = self.ids.get(word[start:stop])
+            if piece is not None:
+                node, total = passed[start - behind]
+                weight += total * self.weight[piece]
+                edges.append(weight)
                 self.piece.append(piece)
-                self.source.append(source)
-            self.share[-1] = self.nodes + 1 - 1e-9
-            total.append(weight)
-            node.append(self.nodes)
-        return node[-1]
+                self.source.append(node)
+        if not edges:  # a character outside the vocabulary, spelled in bytes later
+            node, total = passed[stop - 1 - behind]
+            weight = total * 1e-6
+            edges.append(weight)
+            self.piece.append(-ord(word[stop - 1]) - 1)
+            self.source.append(node)
+        self.share.extend([number + min(edge / weight, 1 - 1e-9) for edge in edges])
+        self.nodes[word[:stop]] = (number, weight)
+        passed.append((number, weight))
 
     def sample(self, ends: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(word number, piece) of a drawn segmentation of each word, in text order."""
-        if self.arrays is None:
-            self.arrays = np.array(self.share), np.array(self.piece, np.int64), np.array(self.source, np.int64)
-        share, piece, source = self.arrays
+        if not len(ends):
+            return ends, ends
+        share, piece, source = np.frombuffer(self.share), np.frombuffer(self.piece, np.int32), np.frombuffer(self.source, np.int32)
         word, node, found, step = np.arange(len(ends)), ends, [], 0
         while len(node):
             draw = (mixed(seeds[word] + np.uint64(step * int(MIX) % 2**64)) >> np.uint64(11)) * 2.0**-53
@@ -117,6 +120,12 @@ class Lattice:
         return owner[order], drawn[order]
 
 
+@lru_cache(maxsize=1)
+def lattice_of(model_file: str, sharpness: float) -> Lattice:
+    """One per worker process, which outlives its tasks."""
+    return Lattice(model_file, sharpness)
+
+
 def split_words(text: str) -> list[str]:
     """Words with the spaces before them; very long ones in parts."""
     words = _WORDS.findall(text)
@@ -127,9 +136,9 @@ def split_words(text: str) -> list[str]:
 
 def _encode(model_file: str, sharpness: float, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(model_file, sharpness)
+        lattice = lattice_of(model_file, sharpness)
         for batch, values in texts(batches, rows=64):
-            if len(lattice.ends) > MEMO_WORDS:
+            if len(lattice.nodes) > MEMO_NODES:
                 lattice.clear()
             split = [split_words(text.decode(errors="replace")) for text in values]
             size = np.fromiter(map(len, split), np.int64, len(split))
