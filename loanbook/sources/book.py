@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.functions.text import canonical
@@ -69,6 +69,16 @@ def conform_snapshots(snapshots: DataFrame) -> DataFrame:
     )
 
 
+#: Natural key of each fact table; rows with equal keys are copies.
+FACT_KEYS = {
+    "instalments": "instalment_id",
+    "contacts": "contact_id",
+    "promises": "ptp_id",
+    "resolutions": "resolution_id",
+    "status_feed": "event_id",
+}
+
+
 class Book:
     """The ten tables of one loan book, raw and conformed.
 
@@ -83,6 +93,20 @@ class Book:
     def raw(self, name: str) -> DataFrame:
         return read_table(self.spark, self.book_dir, name)
 
+    def facts(self, table: str, columns: dict[str, str | Column], where: Column | None = None) -> DataFrame:
+        """loan_id, the key and `columns` of the rows of a fact table that meet `where`,
+        one row per key, with categories in canonical spelling.
+
+        Filter and columns come before repeats collapse, so both reach the scan and
+        only what a job needs is shuffled. Compare timestamp columns themselves, not
+        their dates, for the filter to skip row groups; reduce categories to flags
+        for repeats to collapse by hashing.
+        """
+        rows = canonicalise(self.raw(table), table)
+        rows = rows if where is None else rows.where(where)
+        chosen = [(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in columns.items()]
+        return dedupe_by_loan(rows.select("loan_id", FACT_KEYS[table], *chosen), FACT_KEYS[table])
+
     @cached_property
     def branches(self) -> DataFrame:
         return canonicalise(self.raw("branches").dropDuplicates(["branch_id"]), "branches")

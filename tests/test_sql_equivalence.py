@@ -40,6 +40,11 @@ CASES = [
     ("collections", "agent_interaction_count", "AGENT_INTERACTION_COUNT_SQL"),
     ("collections", "agent_kpi_summary", "AGENT_KPI_SUMMARY_SQL"),
     ("collections", "star_enrich", "STAR_ENRICH_SQL"),
+    ("cohorts", "vintage_delinquency", "VINTAGE_DELINQUENCY_SQL"),
+    ("receipts", "ptp_paid_rate", "PTP_PAID_RATE_SQL"),
+    ("receipts", "recovery_rate_trend", "RECOVERY_RATE_TREND_SQL"),
+    ("receipts", "contact_payment_attribution", "CONTACT_PAYMENT_ATTRIBUTION_SQL"),
+    ("receipts", "collections_slices", "COLLECTIONS_SLICES_SQL"),
     ("promises", "promises_from_contacts", "PROMISES_FROM_CONTACTS_SQL"),
     ("promises", "promise_payment_match", "PROMISE_PAYMENT_MATCH_SQL"),
     ("risk", "account_risk_table", "ACCOUNT_RISK_TABLE_SQL"),
