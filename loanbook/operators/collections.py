@@ -12,11 +12,9 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanbook.operators.intervals import block_table, day_axis, day_number, lookup, point_blocks, prefix_blocks
-
 
 def ratio(num: str | Column, den: str | Column) -> Column:
     """num / den as a double, null when the denominator is 0 or null."""
@@ -98,26 +96,24 @@ def promise_keys(promises: DataFrame) -> DataFrame:
     )
 
 
-def with_kept_flag(contacts: DataFrame, promises: DataFrame) -> DataFrame:
-    """Contacts with `kept`: a PTP contact whose matching promise was Kept."""
-    keys = kept_promise_keys(promises)
-    return contacts.join(keys, ["loan_id", "agent_id", "contact_date"], "left").withColumn(
-        "kept", _ptp() & F.coalesce(F.col("kept_match"), F.lit(False))
-    )
+def kept_contacts(contacts: DataFrame, promises: DataFrame) -> DataFrame:
+    """Contacts that ended in a promise to pay which was Kept. Only contacts with a
+    promise meet the promises."""
+    return contacts.where(_ptp()).join(kept_promise_keys(promises).drop("kept_match"), ["loan_id", "agent_id", "contact_date"], "left_semi")
 
 
 def funnel_flags(contacts: DataFrame, promises: DataFrame) -> DataFrame:
     """Per loan: attempted, connected, promised on a connected contact, and kept
-    such a promise (matched on loan, agent and the contact's day)."""
-    flagged = with_kept_flag(contacts, promises)
+    such a promise (matched on loan, agent and the contact's day). Repeated rows
+    change nothing."""
     connected = _connected()
-    promised = connected & _ptp()
-    return flagged.groupBy("loan_id").agg(
+    flags = contacts.groupBy("loan_id").agg(
         F.lit(True).alias("attempted"),
         F.bool_or(connected).alias("connected"),
-        F.bool_or(promised).alias("promised"),
-        F.bool_or(promised & F.col("kept")).alias("kept"),
+        F.bool_or(connected & _ptp()).alias("promised"),
     )
+    kept = kept_contacts(contacts.where(connected), promises).select("loan_id", F.lit(True).alias("kept")).distinct()
+    return flags.join(kept, "loan_id", "left").withColumn("kept", F.coalesce("kept", F.lit(False)))
 
 
 def funnel(flags: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -246,13 +242,12 @@ def branch_performance(agents: DataFrame, contacts: DataFrame, promises: DataFra
 
 def channel_effectiveness(contacts: DataFrame, promises: DataFrame) -> DataFrame:
     """Per channel at attempt grain: connect rate, promise rate and kept rate."""
-    flagged = with_kept_flag(contacts, promises)
-    out = flagged.groupBy("channel").agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.count_if(_connected()).alias("connected"),
-        F.count_if(_ptp()).alias("ptp"),
-        F.count_if(F.col("kept")).alias("kept"),
+    counts = contacts.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if(_connected()).alias("connected"), F.count_if(_ptp()).alias("ptp")
     )
+    kept = kept_contacts(contacts, promises).groupBy("channel").agg(F.count(F.lit(1)).alias("kept"))
+    both = counts.unionByName(kept, allowMissingColumns=True).groupBy("channel")
+    out = both.agg(*[F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("attempts", "connected", "ptp", "kept")])
     return out.select(
         "channel",
         "attempts",
@@ -265,25 +260,29 @@ def channel_effectiveness(contacts: DataFrame, promises: DataFrame) -> DataFrame
     )
 
 
-def attribute_resolutions(resolutions: DataFrame, contacts: DataFrame, axis: tuple[dt.date, int] | None = None) -> DataFrame:
-    """Agent of each resolution: the agent of the loan's latest contact (with a
-    known agent) on or before the resolution date, ties to the larger contact id.
+def latest_contacts(days: DataFrame, contacts: DataFrame) -> DataFrame:
+    """`days` (distinct loan_id, day) with `contact`, the loan's latest row of `contacts`
+    up to that day (ties to the larger contact_id), null if it has none.
 
-    The latest contact is a prefix maximum over days read through day blocks
-    (`loanbook.operators.intervals`), so a resolution meets one aggregated row per
-    block, never every contact of its loan. `axis` (origin, levels) must cover
-    every contact and resolution date (`day_axis`); it is measured on the inputs
-    when not given.
+    Contacts are first reduced to the latest of each loan and day, which combines
+    map-side and ignores repeats. So what one task sorts for a loan is bounded by the
+    calendar, however many contacts the loan has.
     """
-    c = contacts.where(F.col("agent_id").isNotNull())
-    origin, levels = axis or day_axis([(c, "contact_date"), (resolutions, "resolution_date")])
-    latest = block_table(
-        c.select("loan_id", day_number("contact_date", origin).alias("_x"), F.struct("contact_ts", "contact_id", "agent_id").alias("v")),
-        "loan_id", point_blocks(F.col("_x"), levels), [F.max("v").alias("v")],
-    )
-    n = day_number("resolution_date", origin) + 1
-    found = lookup(resolutions, "loan_id", prefix_blocks(n, levels), latest, how="left")
-    return found.groupBy(*resolutions.columns).agg(F.max("v").alias("v")).select(*resolutions.columns, F.col("v.agent_id").alias("agent_id"))
+    fields = ["contact_ts", "contact_id", *[c for c in contacts.columns if c not in ("loan_id", "contact_ts", "contact_id")]]
+    daily = contacts.groupBy("loan_id", F.to_date("contact_ts").alias("day")).agg(F.max(F.struct(*fields)).alias("contact"))
+    asked = days.select("loan_id", "day", F.lit(True).alias("asked"))
+    up_to_day = Window.partitionBy("loan_id").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    both = daily.unionByName(asked, allowMissingColumns=True)
+    return both.withColumn("contact", F.max("contact").over(up_to_day)).where("asked").select("loan_id", "day", "contact")
+
+
+def attribute_resolutions(resolutions: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Agent of each resolution: the agent of the loan's latest contact (with a
+    known agent) on or before the resolution date, ties to the larger contact id."""
+    known = contacts.where(F.col("agent_id").isNotNull()).select("loan_id", "contact_ts", "contact_id", "agent_id")
+    days = resolutions.select("loan_id", F.col("resolution_date").alias("day")).distinct()
+    agents = latest_contacts(days, known).select("loan_id", F.col("day").alias("resolution_date"), F.col("contact.agent_id").alias("agent_id"))
+    return resolutions.join(agents, ["loan_id", "resolution_date"], "left").select(*resolutions.columns, "agent_id")
 
 
 def agent_kpis(
@@ -331,12 +330,16 @@ def agent_kpis(
         )
     )
     res = attributed.where(F.col("agent_id").isNotNull() & (F.col("resolution_date") <= day))
-    res = res.join(loans.select("loan_id", "outstanding_principal"), "loan_id", "left")
+    # A loan resolved twice for one agent in a month owes its principal once.
+    per_loan = res.groupBy("agent_id", month("resolution_date"), "loan_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("recovered_amount").alias("recovered"), F.sum("tat_days").alias("tat_days")
+    )
     r = (
-        res.groupBy("agent_id", month("resolution_date"))
+        per_loan.join(loans.select("loan_id", "outstanding_principal"), "loan_id", "left")
+        .groupBy("agent_id", "month")
         .agg(
-            F.count(F.lit(1)).alias("resolutions"),
-            F.sum("recovered_amount").cast("decimal(28,2)").alias("recovered"),
+            F.sum("n").alias("resolutions"),
+            F.sum("recovered").cast("decimal(28,2)").alias("recovered"),
             F.sum("outstanding_principal").cast("decimal(28,2)").alias("owed"),
             F.sum("tat_days").cast("long").alias("tat_sum"),
         )

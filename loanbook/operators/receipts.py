@@ -8,27 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from loanbook.operators.collections import ratio
+from loanbook.operators.collections import latest_contacts, ratio
 
 MONEY = "decimal(28,2)"
 
 
-def latest_contacts(days: DataFrame, contacts: DataFrame) -> DataFrame:
-    """`days` (distinct loan_id, day) with `contact`, the loan's latest row of `contacts`
-    up to that day (ties to the larger contact_id), null if it has none.
-
-    Contacts are first reduced to the latest of each loan and day, which combines
-    map-side and ignores repeats. So what one task sorts for a loan is bounded by the
-    calendar, however many contacts the loan has.
-    """
-    fields = ["contact_ts", "contact_id", *[c for c in contacts.columns if c not in ("loan_id", "contact_ts", "contact_id")]]
-    daily = contacts.groupBy("loan_id", F.to_date("contact_ts").alias("day")).agg(F.max(F.struct(*fields)).alias("contact"))
-    asked = days.select("loan_id", "day", F.lit(True).alias("asked"))
-    up_to_day = Window.partitionBy("loan_id").orderBy("day").rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    both = daily.unionByName(asked, allowMissingColumns=True)
-    return both.withColumn("contact", F.max("contact").over(up_to_day)).where("asked").select("loan_id", "day", "contact")
-
-
 def payments_by_contact(payments: DataFrame, contacts: DataFrame, within_days: int) -> DataFrame:
     """Payments per agent and channel of the contact that each is credited to: the
     loan's latest in `contacts`, if at most `within_days` days before the payment.

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.operators import collections as col
-from loanbook.operators.intervals import day_axis
 from loanbook.plans.sqltext import PRODUCTS, canon_sql, is_sql
 from loanbook.session import job_dir
-from loanbook.sources.book import Book
+from loanbook.sources.book import Book, canonicalise
 
 REPORT_DATE = dt.date(2024, 1, 31)
 ACTIVITY_START = dt.date(2023, 11, 1)
@@ -31,6 +30,11 @@ def _product_of(book: Book) -> DataFrame:
     return book.loans.select("loan_id", "product_type")
 
 
+def midnight(day: dt.date) -> Column:
+    """The start of a day, to compare timestamps with."""
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
+
+
 def _month(c: str):
     return F.trunc(F.col(c), "month").alias("month")
 
@@ -38,13 +42,10 @@ def _month(c: str):
 def contact_rate(spark: SparkSession, book_dir: str) -> DataFrame:
     """Per product and month: attempts, connected, contact rate, right-party contacts and rate."""
     book = Book(spark, book_dir)
-    c = book.contacts.select("loan_id", _month("contact_date"), "outcome", "right_party")
-    per_loan = c.groupBy("loan_id", "month").agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.count_if(F.coalesce(F.col("outcome") == "Connected", F.lit(False))).alias("connected"),
-        F.count_if(
-            F.coalesce(F.col("outcome") == "Connected", F.lit(False)) & F.coalesce(F.col("right_party"), F.lit(False))
-        ).alias("rpc"),
+    connected = F.coalesce(F.col("outcome") == "Connected", F.lit(False))
+    flags = {"month": F.trunc("contact_ts", "month"), "connected": connected, "rpc": connected & F.coalesce("right_party", F.lit(False))}
+    per_loan = book.facts("contacts", flags).groupBy("loan_id", "month").agg(
+        F.count(F.lit(1)).alias("attempts"), F.count_if("connected").alias("connected"), F.count_if("rpc").alias("rpc")
     )
     g = per_loan.join(_product_of(book), "loan_id", "left").groupBy("product_type", "month").agg(
         F.sum("attempts").alias("attempts"), F.sum("connected").alias("connected"), F.sum("rpc").alias("rpc")
@@ -120,7 +121,9 @@ def collections_funnel(spark: SparkSession, book_dir: str) -> DataFrame:
     """Per product: loans attempted, connected, promising on a connected contact and
     keeping such a promise, with step conversion rates."""
     book = Book(spark, book_dir)
-    flags = col.funnel_flags(book.contacts, book.promises).join(_product_of(book), "loan_id", "left")
+    # The flags ignore repeats, so contacts need no de-duplication.
+    contacts = canonicalise(book.raw("contacts"), "contacts").withColumn("contact_date", F.to_date("contact_ts"))
+    flags = col.funnel_flags(contacts, book.promises).join(_product_of(book), "loan_id", "left")
     return col.funnel(flags, ["product_type"])
 
 
@@ -153,7 +156,8 @@ def recovery_rate(spark: SparkSession, book_dir: str, as_of: dt.date = REPORT_DA
     """Per resolution type: resolutions, resolved loans, recovered amount and its
     ratio to the outstanding principal of the resolved loans."""
     book = Book(spark, book_dir)
-    res = book.resolutions.where(F.col("resolution_date") <= F.lit(as_of))
+    columns = {c: c for c in ("resolution_type", "recovered_amount")}
+    res = book.facts("resolutions", columns, F.col("resolution_date") <= F.lit(as_of))
     out = col.recovery(res, book.loans, ["resolution_type"])
     return out.select("resolution_type", "resolutions", "resolved_loans", "recovered", "outstanding", "recovery_rate")
 
@@ -175,8 +179,9 @@ GROUP BY 1
 
 def avg_resolution_days(spark: SparkSession, book_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Per month and resolution type: resolutions, mean and longest turnaround in days."""
-    res = Book(spark, book_dir).resolutions.where(F.col("resolution_date") <= F.lit(as_of))
-    return col.resolution_days(res.withColumn("month", F.trunc("resolution_date", "month")), ["month", "resolution_type"])
+    columns = {"month": F.trunc("resolution_date", "month"), "resolution_type": "resolution_type", "tat_days": "tat_days"}
+    res = Book(spark, book_dir).facts("resolutions", columns, F.col("resolution_date") <= F.lit(as_of))
+    return col.resolution_days(res, ["month", "resolution_type"])
 
 
 AVG_RESOLUTION_DAYS_SQL = f"""
@@ -194,8 +199,9 @@ def agent_productivity(
     """Per agent, idle ones included: attempts, distinct accounts, active days,
     attempts per active day and promises taken between start and end."""
     book = Book(spark, book_dir)
-    c = book.contacts.where(F.col("contact_date").between(F.lit(start), F.lit(end)))
-    p = book.promises.where(F.col("created_date").between(F.lit(start), F.lit(end)))
+    during = (F.col("contact_ts") >= midnight(start)) & (F.col("contact_ts") < midnight(end + dt.timedelta(days=1)))
+    c = book.facts("contacts", {"agent_id": "agent_id", "contact_date": F.to_date("contact_ts")}, during)
+    p = book.facts("promises", {"agent_id": "agent_id"}, F.col("created_date").between(F.lit(start), F.lit(end)))
     return col.agent_productivity(book.agents, c, p)
 
 
@@ -294,8 +300,8 @@ def agent_kpi_summary(spark: SparkSession, book_dir: str, as_of: dt.date = REPOR
     rate, recoveries, recovery rate and mean resolution days. Written as a table
     partitioned by month and returned as read back."""
     book = Book(spark, book_dir)
-    axis = day_axis([(book.raw("contacts"), "contact_ts"), (book.raw("resolutions"), "resolution_date")])
-    attributed = col.attribute_resolutions(book.resolutions, book.contacts, axis)
+    resolved = book.facts("resolutions", {c: c for c in ("resolution_date", "recovered_amount", "tat_days")}, F.col("resolution_date") <= F.lit(as_of))
+    attributed = col.attribute_resolutions(resolved, book.raw("contacts"))
     kpis = col.agent_kpis(book.contacts, book.promises, attributed, book.loans, as_of)
     out_dir = out_dir or job_dir(spark, "agent_kpi_summary")
     kpis.write.mode("overwrite").partitionBy("month").parquet(out_dir)

@@ -85,7 +85,7 @@ def repayment_behaviour(spark: SparkSession, book_dir: str, as_of: dt.date = REP
     """Per product: shares of instalments due by as_of paid on time, late, partly or
     not at all, mean delay and paid-to-due ratio."""
     book = Book(spark, book_dir)
-    return pf.repayment_behaviour(instalments_by_loan(book.raw("instalments")), book.loans, as_of, by=["product_type"])
+    return pf.repayment_behaviour(instalments_by_loan(book.raw("instalments").where(F.col("due_date") <= F.lit(as_of))), book.loans, as_of, by=["product_type"])
 
 
 REPAYMENT_BEHAVIOUR_SQL = f"""

@@ -36,7 +36,9 @@ def promise_payment_match(spark: SparkSession, book_dir: str, as_of: dt.date = R
     """Each promise judged against actual instalment payments: Kept if covered in
     its window, Open while pending, else Broken; beside the reported status."""
     book = Book(spark, book_dir)
-    judged = credit_payments(book.promises, book.instalments, as_of, levels=window_levels(book.raw("promises")))
+    paid = (F.col("payment_date") <= F.lit(as_of)) & (F.col("amount_paid") > 0)
+    payments = book.facts("instalments", {"payment_date": "payment_date", "amount_paid": "amount_paid"}, paid)
+    judged = credit_payments(book.promises, payments, as_of, levels=window_levels(book.raw("promises")))
     return judged.select(
         "ptp_id",
         "loan_id",

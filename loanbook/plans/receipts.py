@@ -7,9 +7,10 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.operators.collections import ratio
+from loanbook.operators.collections import latest_contacts, ratio
 from loanbook.operators.promises import credit_payments, window_levels
-from loanbook.operators.receipts import MONEY, latest_contacts, paid_rates, payments_by_contact, recovery_trend
+from loanbook.operators.receipts import MONEY, paid_rates, payments_by_contact, recovery_trend
+from loanbook.plans.collections import midnight
 from loanbook.plans.promises import PROMISE_PAYMENT_MATCH_SQL
 from loanbook.plans.sqltext import PRODUCTS, canon_sql, is_sql
 from loanbook.sources.book import Book, canonicalise
@@ -22,10 +23,6 @@ _AS_OF = f"DATE '{REPORT_DATE}'"
 _PRODUCT = canon_sql("l.product_type", PRODUCTS)
 
 
-def _midnight(day: dt.date):
-    return F.lit(day.isoformat()).cast("timestamp_ntz")
-
-
 def ptp_paid_rate(spark: SparkSession, book_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Promise success by money received, per product and month, beside the reported rate."""
     book = Book(spark, book_dir)
@@ -87,7 +84,7 @@ def contact_payment_attribution(
     overdue = F.col("payment_date").between(F.lit(start), F.lit(end)) & (F.col("payment_date") > F.col("due_date")) & (F.col("amount_paid") > 0)
     payments = book.facts("instalments", {"day": "payment_date", "amount": "amount_paid"}, overdue)
     ts = F.col("contact_ts")
-    near = (ts >= _midnight(start - dt.timedelta(days=within_days))) & (ts < _midnight(end + dt.timedelta(days=1)))
+    near = (ts >= midnight(start - dt.timedelta(days=within_days))) & (ts < midnight(end + dt.timedelta(days=1)))
     reached = canonicalise(book.raw("contacts"), "contacts").where(near & (F.col("outcome") == "Connected"))
     return payments_by_contact(payments, reached.select("loan_id", "contact_ts", "contact_id", "agent_id", "channel"), within_days)
 
@@ -118,7 +115,7 @@ def collections_slices(spark: SparkSession, book_dir: str, as_of: dt.date = REPO
     slice, before the subtotals multiply rows."""
     book = Book(spark, book_dir)
     counts = ("attempts", "connected", "kept", "broken")
-    until = F.col("contact_ts") < _midnight(as_of + dt.timedelta(days=1))
+    until = F.col("contact_ts") < midnight(as_of + dt.timedelta(days=1))
     contacts = book.facts("contacts", {"agent_id": "agent_id", "hit": F.coalesce(F.col("outcome") == "Connected", F.lit(False))}, until)
     promises = book.facts("promises", {"agent_id": "agent_id", "ptp_status": "ptp_status"}, F.col("promised_date") <= F.lit(as_of))
     resolved = book.facts("resolutions", {"day": "resolution_date", "recovered_amount": "recovered_amount"}, F.col("resolution_date") <= F.lit(as_of))
