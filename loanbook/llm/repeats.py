@@ -4,13 +4,16 @@ Comparing every run of a corpus with every other moves many times its size. So
 runs are first told apart by anchors. An anchor is the short gram with the
 smallest hash in a run; it depends on the run's content alone, so equal runs have
 equal anchors, and neighbouring runs mostly share one. Only runs whose anchor
-occurs at least twice can repeat. They are cut out as fragments, each holding all
-runs around one anchor, and fragments with equal anchors meet in one task, which
-sorts their suffixes.
+occurs at least twice can repeat. A fragment holds all runs around one anchor.
+
+Most fragments are copies of each other as a whole. A hash of each settles those:
+all but the first copy repeat from end to end. Only first copies whose anchor also
+stands in other fragments are cut out of their texts. Those with equal anchors meet
+in one task, which sorts their suffixes.
 
 An anchor that occurs very often (a licence line in a third of all documents)
 would bring too many fragments to one task. Its runs are told apart by their full
-length instead, and Spark finds the first place of each.
+length instead, and Spark finds the first document of each.
 """
 
 from __future__ import annotations
@@ -19,7 +22,8 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import xxhash
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm.streams import groups
@@ -61,39 +65,79 @@ def anchors(units: np.ndarray, run: int, gram: int) -> tuple[np.ndarray, np.ndar
     return np.concatenate(keys), np.concatenate(firsts), np.concatenate(counts)
 
 
-def _find_anchors(units: Callable[[], Units], run: int, gram: int):
+def _anchor_hashes(units: Callable[[], Units], run: int, gram: int):
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        units_of = units()
+        for _, values in texts(batches, rows=256):
+            keys = np.concatenate([anchors(units_of(text), run, gram)[0] for text in values])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["anchor"])
+
+    return work
+
+
+def _fragments_of(units: np.ndarray, run: int, gram: int) -> tuple[np.ndarray, ...]:
+    """The anchors of a text, a hash of the whole fragment around each, and whether
+    the same fragment also stands earlier in the text."""
+    keys, firsts, counts = anchors(units, run, gram)
+    content, width = memoryview(units.tobytes()), units.itemsize
+    ends = (firsts + counts + run - 1) * width
+    whole = np.fromiter((xxhash.xxh64_intdigest(content[a:b]) for a, b in zip((firsts * width).tolist(), ends.tolist(), strict=True)), np.uint64, len(keys))
+    again = np.ones(len(keys), bool)
+    again[np.unique(whole, return_index=True)[1]] = False
+    return keys, whole, firsts, counts, again
+
+
+PLACES = "anchor long, whole long, first long, runs long, again boolean, doc_id long"
+
+
+def _find_fragments(units: Callable[[], Units], run: int, gram: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units_of = units()
         for batch, values in texts(batches, rows=256):
-            found = [anchors(units_of(text), run, gram) for text in values]
+            found = [_fragments_of(units_of(text), run, gram) for text in values]
             doc = np.repeat(batch.column("doc_id").to_numpy(zero_copy_only=False), [len(keys) for keys, *_ in found])
-            key, first, count = (np.concatenate(x) for x in zip(*found, strict=True))
-            yield pa.RecordBatch.from_arrays([pa.array(key.view(np.int64)), pa.array(doc.astype(np.int64)), pa.array(first), pa.array(count)], ["anchor", "doc_id", "first", "runs"])
+            key, whole, first, count, again = (np.concatenate(x) for x in zip(*found, strict=True))
+            columns = [key.view(np.int64), whole.view(np.int64), first, count, again, doc.astype(np.int64)]
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["anchor", "whole", "first", "runs", "again", "doc_id"])
 
     return work
 
 
-def _cut_fragments(units: Callable[[], Units], cut: Callable[[bytes], Callable[[int, int], bytes]], run: int, frequent: bool):
-    """Fragments around rare anchors, or the single runs around frequent ones."""
+def _cut_fragments(cut: Callable[[bytes], Callable[[int, int], bytes]], run: int):
+    """The fragments around rare anchors."""
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        units_of = units()
         for batch, values in texts(batches, rows=64):
             rows: list[tuple] = []
             for doc, text, places in zip(batch.column("doc_id").to_pylist(), values, batch.column("places").to_pylist(), strict=True):
-                own = [x for x in places if (x["seen"] > GROUP_FRAGMENTS) == frequent]
-                if frequent and own:
-                    hashes = grams(units_of(text), run).view(np.int64)
-                    rows += [(x["anchor"], doc, x["first"], hashes[x["first"] : x["first"] + x["runs"]]) for x in own]
-                elif own:
+                own = [x for x in places if x["seen"] <= GROUP_FRAGMENTS]
+                if own:
                     piece = cut(text)
                     rows += [(x["anchor"], doc, x["first"], piece(x["first"], x["first"] + x["runs"] + run - 1)) for x in own]
-            names = ["anchor", "doc_id", "first", "hashes" if frequent else "fragment"]
-            kinds = [pa.int64()] * 3 + [pa.list_(pa.int64()) if frequent else pa.binary()]
-            columns = zip(*rows, strict=True) if rows else [[] for _ in names]
-            whole = pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(columns, kinds, strict=True)], names)
-            for at in range(0, whole.num_rows, 20_000):
-                yield whole.slice(at, 20_000)
+            if rows:
+                columns = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), [pa.int64()] * 3 + [pa.binary()], strict=True)]
+                whole = pa.RecordBatch.from_arrays(columns, ["anchor", "doc_id", "first", "fragment"])
+                for at in range(0, whole.num_rows, 20_000):
+                    yield whole.slice(at, 20_000)
+
+    return work
+
+
+def _single_runs(units: Callable[[], Units], run: int):
+    """The runs around frequent anchors, by a hash of their full length, and whether
+    each also starts earlier in its text."""
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        units_of = units()
+        for batch, values in texts(batches, rows=64):
+            for doc, text, places in zip(batch.column("doc_id").to_pylist(), values, batch.column("places").to_pylist(), strict=True):
+                own = [np.arange(x["first"], x["first"] + x["runs"]) for x in places if x["seen"] > GROUP_FRAGMENTS]
+                if own:
+                    first = np.sort(np.concatenate(own))
+                    hashes = grams(units_of(text), run)[first].view(np.int64)
+                    again = np.ones(len(first), bool)
+                    again[np.unique(hashes, return_index=True)[1]] = False
+                    yield pa.RecordBatch.from_arrays([pa.array(hashes), pa.array(np.full(len(first), doc)), pa.array(first), pa.array(again)], ["run", "doc_id", "first", "again"])
 
     return work
 
@@ -141,22 +185,16 @@ def _match_fragments(classify: Classify, run: int, same_document: bool, target:
     return work
 
 
-HASHED = "anchor long, doc_id long, first long, hashes array<long>"
-
+def _judged(rows: DataFrame, keys: list[str], same_document: bool) -> DataFrame:
+    """`rows` with `later`, whether an equal one (by `keys`) starts earlier, and
+    `copies`, how many are equal. Hot keys are combined before they are shuffled."""
+    first = rows.groupBy(*keys).agg(F.min("doc_id").alias("earliest"), F.count(F.lit(1)).alias("copies"))
+    later = F.col("earliest") < F.col("doc_id")
+    return rows.join(first, keys).withColumn("later", later | F.col("again") if same_document else later)
 
-def _frequent_spans(hashed: DataFrame, run: int, same_document: bool) -> DataFrame:
-    """Spans around frequent anchors, from the hashes of their runs.
 
-    Most such fragments are copies of each other as a whole. Those are settled by one
-    aggregate, and only what remains is compared run by run."""
-    place = F.struct("doc_id", "first") if same_document else F.struct("doc_id")
-    rows = hashed.withColumn("whole", F.xxhash64("hashes"))
-    earliest = rows.groupBy("whole").agg(F.min(place).alias("earliest"))
-    judged = rows.join(earliest, "whole").withColumn("later", F.col("earliest") < place)
-    whole = judged.where("later").select("doc_id", F.col("first").alias("start"), (F.col("first") + F.size("hashes") + (run - 1)).alias("stop"))
-    single = judged.where("not later").select("doc_id", "first", F.posexplode("hashes").alias("at", "run")).select("doc_id", (F.col("first") + F.col("at")).alias("first"), "run")
-    single = single.withColumn("earliest", F.min(place).over(Window.partitionBy("run"))).where(F.col("earliest") < place)
-    return whole.unionByName(single.select("doc_id", F.col("first").alias("start"), (F.col("first") + run).alias("stop")))
+def _span(runs: Column, run: int) -> list[Column]:
+    return [F.col("doc_id"), F.col("first").alias("start"), (F.col("first") + runs + (run - 1)).alias("stop")]
 
 
 def repeated_spans(
@@ -175,20 +213,24 @@ def repeated_spans(
     text (binary) and spans (start, stop), the units those runs cover. Spans may
     overlap. Rows without doc_id or text have none."""
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).where("doc_id is not null and text is not null")
-    places = source.mapInArrow(_find_anchors(units, run, gram), "anchor long, doc_id long, first long, runs long")
-    repeated = places.groupBy("anchor").agg(F.count(F.lit(1)).alias("seen")).where("seen > 1")
-    by_doc = places.join(repeated, "anchor").groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "first", "runs", "seen")).alias("places"))
-    candidates = written(source.join(by_doc, "doc_id"), "repeat-candidates")
-
-    fragments = candidates.mapInArrow(_cut_fragments(units, cut, run, frequent=False), "anchor long, doc_id long, first long, fragment binary")
-    spans = (
-        fragments.repartition("anchor")
+    repeated = source.mapInArrow(_anchor_hashes(units, run, gram), "anchor long").groupBy("anchor").agg(F.count(F.lit(1)).alias("seen")).where("seen > 1")
+    places = source.mapInArrow(_find_fragments(units, run, gram), PLACES).join(repeated, "anchor")
+    # A fragment that all rows of its anchor share has nothing else to be compared with.
+    judged = _judged(places, ["anchor", "whole"], same_document).where("later or copies < seen")
+    settled = written(judged.select("doc_id", "first", "runs", "seen", "later", F.when(~F.col("later"), F.col("anchor")).alias("anchor")), "repeat-places")
+
+    undecided = settled.where("not later").groupBy("doc_id").agg(F.collect_set(F.struct("anchor", "first", "runs", "seen")).alias("places"))
+    candidates = source.join(undecided, "doc_id")
+    compared = (
+        candidates.mapInArrow(_cut_fragments(cut, run), "anchor long, doc_id long, first long, fragment binary")
+        .repartition("anchor")
         .sortWithinPartitions("anchor", "doc_id", "first")
         .mapInArrow(_match_fragments(classify, run, same_document, target), "doc_id long, start long, stop long")
     )
-    frequent = _frequent_spans(candidates.where(F.exists("places", lambda x: x["seen"] > GROUP_FRAGMENTS)).mapInArrow(_cut_fragments(units, cut, run, frequent=True), HASHED), run, same_document)
-    all_spans = spans.unionByName(frequent).groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans"))
-    return candidates.drop("places").join(all_spans, "doc_id")
+    single = candidates.where(F.exists("places", lambda x: x["seen"] > GROUP_FRAGMENTS)).mapInArrow(_single_runs(units, run), "run long, doc_id long, first long, again boolean")
+    frequent = _judged(single, ["run"], same_document).where("later").select(*_span(F.lit(1), run))
+    spans = settled.where("later").select(*_span(F.col("runs"), run)).unionByName(compared).unionByName(frequent)
+    return source.join(spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "doc_id")
 
 
 def covered(size: int, spans: list[dict]) -> np.ndarray:
