@@ -19,16 +19,16 @@ length instead, and Spark finds the first document of each.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm.streams import groups
 from loanbook.llm.tables import written
-from loanbook.llm.words import grams, texts
+from loanbook.llm.words import MIX, grams, mixed, texts
 
 #: Occurrences up to which an anchor's fragments meet in one task.
 GROUP_FRAGMENTS = 4_000
@@ -38,12 +38,13 @@ _SEGMENT = 1 << 18  # runs handled at once
 Units = Callable[[bytes], np.ndarray]
 
 
-def anchors(units: np.ndarray, run: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, first run, number of runs) of each anchor, in text order.
+def anchors(hashes: np.ndarray, run: int, gram: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(hash, first run, number of runs) of each anchor, in text order, from the
+    hashes of all grams.
 
     A run's anchor is the leftmost of its grams with the smallest hash."""
-    hashes = grams(units, gram)
-    runs, reach = len(units) - run + 1, run - gram + 1
+    reach = run - gram + 1
+    runs = len(hashes) - reach + 1
     keys, firsts, counts = [], [], []
     for start in range(0, max(runs, 0), _SEGMENT):
         stop = min(runs, start + _SEGMENT)
@@ -69,22 +70,22 @@ def _anchor_hashes(units: Callable[[], Units], run: int, gram: int):
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         units_of = units()
         for _, values in texts(batches, rows=256):
-            keys = np.concatenate([anchors(units_of(text), run, gram)[0] for text in values])
+            keys = np.concatenate([anchors(grams(units_of(text), gram), run, gram)[0] for text in values])
             yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64))], ["anchor"])
 
     return work
 
 
 def _fragments_of(units: np.ndarray, run: int, gram: int) -> tuple[np.ndarray, ...]:
-    """The anchors of a text, a hash of the whole fragment around each, and whether
-    the same fragment also stands earlier in the text."""
-    keys, firsts, counts = anchors(units, run, gram)
-    content, width = memoryview(units.tobytes()), units.itemsize
-    ends = (firsts + counts + run - 1) * width
-    whole = np.fromiter((xxhash.xxh64_intdigest(content[a:b]) for a, b in zip((firsts * width).tolist(), ends.tolist(), strict=True)), np.uint64, len(keys))
-    again = np.ones(len(keys), bool)
-    again[np.unique(whole, return_index=True)[1]] = False
-    return keys, whole, firsts, counts, again
+    """The anchors of a text, and a hash of the whole fragment around each: grams laid
+    end to end cover it, the last ones flush with its end."""
+    hashes = grams(units, gram)
+    keys, firsts, counts = anchors(hashes, run, gram)
+    last = firsts + counts + (run - gram - 1)
+    whole = counts.astype(np.uint64)
+    for at in range(0, 2 * run - gram, gram):
+        whole = whole * MIX + hashes[np.minimum(firsts + at, last)]
+    return keys, whole, firsts, counts
 
 
 PLACES = "anchor long, whole long, first long, runs long, again boolean, doc_id long"
@@ -95,8 +96,11 @@ def _find_fragments(units: Callable[[], Units], run: int, gram: int):
         units_of = units()
         for batch, values in texts(batches, rows=256):
             found = [_fragments_of(units_of(text), run, gram) for text in values]
-            doc = np.repeat(batch.column("doc_id").to_numpy(zero_copy_only=False), [len(keys) for keys, *_ in found])
-            key, whole, first, count, again = (np.concatenate(x) for x in zip(*found, strict=True))
+            row = np.repeat(np.arange(len(found)), [len(keys) for keys, *_ in found])
+            doc = batch.column("doc_id").to_numpy(zero_copy_only=False)[row]
+            key, whole, first, count = (np.concatenate(x) for x in zip(*found, strict=True))
+            again = np.ones(len(row), bool)  # the same fragment also stands earlier in the text
+            again[np.unique(mixed(whole) + row.astype(np.uint64) * MIX, return_index=True)[1]] = False
             columns = [key.view(np.int64), whole.view(np.int64), first, count, again, doc.astype(np.int64)]
             yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["anchor", "whole", "first", "runs", "again", "doc_id"])
 
@@ -233,9 +237,15 @@ def repeated_spans(
     return source.join(spans.groupBy("doc_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans")), "doc_id")
 
 
-def covered(size: int, spans: list[dict]) -> np.ndarray:
+def spans_of(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Starts and stops of the spans of each row."""
+    spans = batch.column("spans")
+    start, stop = (column.to_numpy() for column in spans.values.flatten())
+    edges = spans.offsets.to_pylist()
+    return ((start[a:b], stop[a:b]) for a, b in pairwise(edges))
+
+
+def covered(size: int, spans: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
     """Which of `size` units some span covers."""
-    edge = np.zeros(size + 1, np.int64)
-    np.add.at(edge, [x["start"] for x in spans], 1)
-    np.add.at(edge, [x["stop"] for x in spans], -1)
-    return np.cumsum(edge[:-1]) > 0
+    start, stop = (np.bincount(places, minlength=size + 1) for places in spans)
+    return np.cumsum(start - stop)[:size] > 0

@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.llm.repeats import covered, repeated_spans, runs_of
+from loanbook.llm.repeats import covered, repeated_spans, runs_of, spans_of
 from loanbook.llm.words import MIX, texts
 
 MIN_BYTES = 100
@@ -241,7 +241,7 @@ REPORT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, values in texts(batches, rows=256):
         rows = []
-        for text, spans in zip(values, batch.column("spans").to_pylist(), strict=True):
+        for text, spans in zip(values, spans_of(batch), strict=True):
             gone = covered(len(text), spans)
             rows.append((len(text), int(gone.sum()), len(runs_of(gone)[0]), np.frombuffer(text, np.uint8)[~gone].tobytes()))
         columns = [pa.array(column) for column in zip(*rows, strict=True)]

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.llm.repeats import covered, repeated_spans
+from loanbook.llm.repeats import covered, repeated_spans, spans_of
 from loanbook.llm.words import WordHashes, texts
 
 MIN_WORDS = 50
@@ -71,7 +71,7 @@ def _cut(text: bytes):
     return lambda start, stop: b" ".join(words[start:stop])
 
 
-def without_spans(text: bytes, spans: list[dict]) -> tuple[bytes, int]:
+def without_spans(text: bytes, spans: tuple[np.ndarray, np.ndarray]) -> tuple[bytes, int]:
     """`text` without the words that `spans` cover and the white space after them,
     and the number of those words."""
     import re
@@ -87,7 +87,7 @@ def without_spans(text: bytes, spans: list[dict]) -> tuple[bytes, int]:
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch, values in texts(batches, rows=256):
-        done = [without_spans(text, spans) for text, spans in zip(values, batch.column("spans").to_pylist(), strict=True)]
+        done = [without_spans(text, spans) for text, spans in zip(values, spans_of(batch), strict=True)]
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array([t.decode(errors="replace") for t, _ in done]), pa.array([n for _, n in done], pa.int64())], ["doc_id", "text", "n_removed"])
 
 
