@@ -192,7 +192,9 @@ def _match_fragments(classify: Classify, run: int, same_document: bool, target:
 def _judged(rows: DataFrame, keys: list[str], same_document: bool) -> DataFrame:
     """`rows` with `later`, whether an equal one (by `keys`) starts earlier, and
     `copies`, how many are equal. Hot keys are combined before they are shuffled."""
-    first = rows.groupBy(*keys).agg(F.min("doc_id").alias("earliest"), F.count(F.lit(1)).alias("copies"))
+    # Counting over the columns that the join needs too lets both sides share one shuffle.
+    shared = [name for name in rows.columns if name not in (*keys, "doc_id") and (same_document or name != "again")]
+    first = rows.groupBy(*keys).agg(F.min("doc_id").alias("earliest"), F.expr(f"count({', '.join(shared)})").alias("copies"))
     later = F.col("earliest") < F.col("doc_id")
     return rows.join(first, keys).withColumn("later", later | F.col("again") if same_document else later)
 
