@@ -7,8 +7,8 @@ half of its words this way is depleted and rejected, as are documents that are
 short or mostly repetition.
 
 Copies of a document would make each of its lines look like boilerplate. So a
-line's documents count as distinct only if they differ in their other lines:
-each document is represented, for one line, by the minwise hash of the rest.
+line's documents are told apart by a hash of their whole normalised text: exact
+copies count once, and every different text counts.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanbook.llm.tables import written
-from loanbook.llm.words import WordHashes, grams, mixed, texts
+from loanbook.llm.words import WordHashes, grams, texts
 
 SYMBOLS = b"#*$%&|<>"
 SPACES = b" \t\n\x0b\x0c\r"
@@ -33,13 +33,11 @@ MIN_LINE_DOCUMENTS = 20
 MAX_LINE_SHARE = 0.01
 MIN_KEPT_SHARE = 0.5
 
-_REST = 16  # smallest line hashes that stand for the rest of a document
-
 PROFILE = (
     "doc_id long, host string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,"
-    " lines array<struct<line: long, rest: long, words: long>>"
+    " text_key long, lines array<struct<line: long, words: long>>"
 )
-_LINES = pa.list_(pa.struct([("line", pa.int64()), ("rest", pa.int64()), ("words", pa.int64())]))
+_LINES = pa.list_(pa.struct([("line", pa.int64()), ("words", pa.int64())]))
 
 
 def repeated_words(hashes: np.ndarray, width: int = 3) -> int:
@@ -58,28 +56,24 @@ def repeated_words(hashes: np.ndarray, width: int = 3) -> int:
     return int(covered.sum())
 
 
-def line_profile(lines: list[bytes]) -> list[dict]:
-    """Distinct normalised lines with their words and the minwise hash of the other lines."""
+def line_profile(lines: list[bytes]) -> tuple[int, list[dict]]:
+    """Hash of the whole normalised text, and its distinct normalised lines with their words."""
     words: dict[int, int] = {}
+    whole = xxhash.xxh64()
     for line in lines:
         parts = line.lower().split()
-        key = xxhash.xxh64_intdigest(b" ".join(parts))
+        plain = b" ".join(parts)
+        whole.update(plain + b"\n")
+        key = xxhash.xxh64_intdigest(plain)
         words[key] = words.get(key, 0) + len(parts)
-    keys = np.fromiter(words, np.uint64, len(words))
-    smallest = np.sort(keys)[: _REST + 1]
-    others = mixed(smallest[None, :] ^ mixed(keys)[:, None])
-    others[smallest[None, :] == keys[:, None]] = np.uint64(2**64 - 1)
-    rest = others.min(axis=1) if len(keys) else keys
-    return [
-        {"line": line, "rest": other, "words": count}
-        for line, other, count in zip(keys.view(np.int64).tolist(), rest.view(np.int64).tolist(), words.values(), strict=True)
-    ]
+    keys = np.fromiter([whole.intdigest(), *words], np.uint64, len(words) + 1).view(np.int64).tolist()
+    return keys[0], [{"line": line, "words": count} for line, count in zip(keys[1:], words.values(), strict=True)]
 
 
 def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     memo = WordHashes()
     for batch, values in texts(batches):
-        rows: list[list] = [[] for _ in range(6)]
+        rows: list[list] = [[] for _ in range(7)]
         for text in values:
             words = text.split()
             lines = [line for line in text.split(b"\n") if line.strip()]
@@ -89,13 +83,13 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 len(text) - len(text.translate(None, SYMBOLS)),
                 len(lines) - len(set(lines)),
                 repeated_words(memo.of(words)),
-                line_profile(lines),
+                *line_profile(lines),
             )
             for column, value in zip(rows, row, strict=True):
                 column.append(value)
-        counts = [pa.array(column, pa.int64()) for column in rows[:5]]
-        names = ["doc_id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "lines"]
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("host"), *counts, pa.array(rows[5], _LINES)], names)
+        counts = [pa.array(column, pa.int64()) for column in rows[:6]]
+        names = ["doc_id", "host", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "text_key", "lines"]
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("host"), *counts, pa.array(rows[6], _LINES)], names)
 
 
 def quality_verdicts(
@@ -116,10 +110,10 @@ def quality_verdicts(
     """
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col(host), F.lit("")).alias("host"), F.col("text").cast("binary").alias("text"))
     profiles = written(source.mapInArrow(_profiles, PROFILE).withColumn("row", F.monotonically_increasing_id()), "line-profiles")
-    lines = profiles.select("row", "host", F.inline("lines"))
+    lines = profiles.select("row", "host", "text_key", F.inline("lines"))
     hosts = profiles.groupBy("host").agg(F.count(F.lit(1)).alias("host_rows"))
     shared = (
-        lines.select("host", "line", "rest")
+        lines.select("host", "line", "text_key")
         .distinct()
         .groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("documents"))
@@ -132,7 +126,7 @@ def quality_verdicts(
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED_SHARE * F.col("n_words"))
     depleted = F.col("n_words") - F.col("boilerplate_words") < min_kept_share * F.col("n_words")
     return (
-        profiles.drop("lines")
+        profiles.drop("text_key", "lines")
         .join(lost, "row", "left")
         .drop("row")
         .fillna(0, ["boilerplate_words"])

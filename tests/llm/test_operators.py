@@ -163,6 +163,15 @@ def test_lines_shared_by_many_documents_deplete(spark):
     assert not found.base_failed[100:140].any() and found.base_failed[140:].all()
 
 
+def test_documents_that_share_most_lines_count_each(spark):
+    rng = random.Random(6)
+    template = [sentence(rng, 12) for _ in range(10)]
+    texts = ["\n".join([*template, sentence(rng, 12)]) for _ in range(30)] + [sentence(rng, 90) for _ in range(100)]
+    df = spark.createDataFrame([(i, t, "h") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    found = quality_verdicts(df).toPandas().set_index("doc_id").sort_index()
+    assert (found.boilerplate_words[:30] == 120).all() and not found.kept[:30].any() and found.kept[30:].all()
+
+
 def test_archives_return_every_page(spark, monkeypatch):
     monkeypatch.setattr("loanbook.llm.web_archive.CHUNK_BYTES", 64)
     pages = [(1, "http://a\r\nb", "é" * 500), (2, None, None), (3, "u", ""), (4, "u", "same"), (9, "u", "same"), (7, "u", "same"), (8, "u", "WARC/1.1\r\n\r\n")]
