@@ -2,7 +2,7 @@
 
 Boilerplate shows in lines that many documents of one host carry. Every line is
 normalised and hashed, the distinct documents that hold it are counted per host,
-and lines above the host's limit are taken out. A document that loses more than
+and lines above a fixed number are taken out, however large the host is. A document that loses more than
 half of its words this way is depleted and rejected, as are documents that are
 short or mostly repetition.
 
@@ -30,7 +30,6 @@ SPACES = b" \t\n\x0b\x0c\r"
 MIN_WORDS = 50
 MAX_REPEATED_SHARE = 0.5
 MIN_LINE_DOCUMENTS = 20
-MAX_LINE_SHARE = 0.01
 MIN_KEPT_SHARE = 0.5
 
 PROFILE = (
@@ -97,29 +96,24 @@ def quality_verdicts(
     *,
     host: str = "source",
     min_line_documents: int = MIN_LINE_DOCUMENTS,
-    max_line_share: float = MAX_LINE_SHARE,
     min_kept_share: float = MIN_KEPT_SHARE,
 ) -> DataFrame:
     """One row per row of `docs` (doc_id, text and a host column) with its counts,
     `base_failed`, the words in boilerplate lines and `kept`.
 
     A line is boilerplate on a host if more than `min_line_documents` distinct
-    documents there hold it, and more than `max_line_share` of the host's rows.
-    Null texts count as empty and fail for lack of words; null hosts form one
-    host; a repeated row gets its own, equal result row.
+    documents there hold it. Null texts count as empty and fail for lack of words;
+    null hosts form one host; a repeated row gets its own, equal result row.
     """
     source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col(host), F.lit("")).alias("host"), F.col("text").cast("binary").alias("text"))
     profiles = written(source.mapInArrow(_profiles, PROFILE).withColumn("row", F.monotonically_increasing_id()), "line-profiles")
     lines = profiles.select("row", "host", "text_key", F.inline("lines"))
-    hosts = profiles.groupBy("host").agg(F.count(F.lit(1)).alias("host_rows"))
     shared = (
         lines.select("host", "line", "text_key")
         .distinct()
         .groupBy("host", "line")
         .agg(F.count(F.lit(1)).alias("documents"))
         .where(F.col("documents") > min_line_documents)
-        .join(hosts, "host")
-        .where(F.col("documents") > max_line_share * F.col("host_rows"))
         .select("host", "line")
     )
     lost = lines.join(shared, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("boilerplate_words"))

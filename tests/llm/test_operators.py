@@ -172,6 +172,15 @@ def test_documents_that_share_most_lines_count_each(spark):
     assert (found.boilerplate_words[:30] == 120).all() and not found.kept[:30].any() and found.kept[30:].all()
 
 
+@pytest.mark.parametrize("others", [100, 3000])
+def test_boilerplate_stays_boilerplate_on_a_larger_host(spark, others):
+    rng = random.Random(7)
+    banner = sentence(rng, 60)
+    texts = [f"{banner}\n{sentence(rng, 20)}" for _ in range(25)] + [sentence(rng, 90) for _ in range(others)]
+    df = spark.createDataFrame([(i, t, "h") for i, t in enumerate(texts)], "doc_id long, text string, source string")
+    assert {r.doc_id for r in quality_verdicts(df).where("not kept").collect()} == set(range(25))
+
+
 def test_archives_return_every_page(spark, monkeypatch):
     monkeypatch.setattr("loanbook.llm.web_archive.CHUNK_BYTES", 64)
     pages = [(1, "http://a\r\nb", "é" * 500), (2, None, None), (3, "u", ""), (4, "u", "same"), (9, "u", "same"), (7, "u", "same"), (8, "u", "WARC/1.1\r\n\r\n")]
