@@ -1,10 +1,11 @@
 """Chat transcripts as training windows: marked turns, a token budget and a loss mask.
 
-A conversation longer than the budget is cut into windows. The running total of
-turn tokens decides which window a turn is new in, so windows start and end at
+A conversation longer than the budget is cut into windows, which start and end at
 turns. Each window opens with the conversation's system turn, repeats the turns
-that fit in a limited history, and then adds its new turns. Only new assistant
-turns count towards the loss: a repeated one was a target in an earlier window.
+that fit in a limited history, and then adds new turns until the next one would
+exceed the budget. Repeated turns count towards it and give way to a long new
+turn. Only new assistant turns count towards the loss: a repeated one was a target
+in an earlier window.
 
 Texts may contain the control strings themselves. `<|` inside a text gets a
 backslash between its two characters, and text that already looks like that gets
@@ -39,11 +40,42 @@ def turn_tokens(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]")) + F.lit(3)
 
 
+def _window_plan(turns: Column, budget: int, history: int) -> Column:
+    """Windows over a conversation's `turns` (position, offset, tokens, opens), in
+    order: `first` (position of the first new turn), `since` (position from which
+    turns are repeated) and `system` (the system turn is repeated too)."""
+    places = "array<struct<offset: bigint, position: int>>"
+    start = F.struct(
+        F.lit(budget).cast("long").alias("used"),
+        F.lit(0).cast("long").alias("system"),
+        F.array().cast(places).alias("recent"),
+        F.array().cast("array<struct<first: int, since: int, system: boolean>>").alias("windows"),
+    )
+
+    def step(acc: Column, x: Column) -> Column:
+        here = F.struct(x["offset"].alias("offset"), x["position"].alias("position"))
+        system = (acc["system"] > 0) & (acc["system"] + x["tokens"] <= budget)
+        taken = x["tokens"] + F.when(system, acc["system"]).otherwise(0)
+        room = F.least(F.lit(history), budget - taken)
+        since = F.coalesce(F.array_min(F.filter(acc["recent"], lambda y: x["offset"] - y["offset"] <= room)), here)
+        window = F.struct(x["position"].alias("first"), since["position"].alias("since"), system.alias("system"))
+        fits = acc["used"] + x["tokens"] <= budget
+        recent = F.filter(F.concat(acc["recent"], F.array(here)), lambda y: x["offset"] + x["tokens"] - y["offset"] <= history)
+        return F.struct(
+            F.when(fits, acc["used"] + x["tokens"]).otherwise(taken + x["offset"] - since["offset"]).alias("used"),
+            F.when(x["opens"], x["tokens"]).otherwise(acc["system"]).alias("system"),
+            F.when(x["opens"], acc["recent"]).otherwise(recent).alias("recent"),
+            F.when(fits, acc["windows"]).otherwise(F.concat(acc["windows"], F.array(window))).alias("windows"),
+        )
+
+    return F.aggregate(turns, start, step, lambda acc: acc["windows"])
+
+
 def chat_windows(turns: DataFrame, *, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
     """Format `turns` (conv_id, turn, role, text) into rows of one window each:
     conv_id, window, formatted, n_context (turns at its start that an earlier
     window holds) and loss_spans (start, length of each target in `formatted`,
-    in code points).
+    in code points). Only a window that is one single turn can exceed `budget`.
 
     Null roles and texts are empty strings and null turns come first. Rows that
     repeat a turn number follow each other, ordered by role and text.
@@ -62,14 +94,14 @@ def chat_windows(turns: DataFrame, *, budget: int = BUDGET, history: int = HISTO
         F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("offset"),
     ).withColumn("opens", (F.col("position") == 1) & (F.col("role") == "system"))
 
-    # Window k is new for the turns that start in its stride of the running total.
-    # It repeats turns that start in the history just before that, if they fit there.
-    stride = budget - history
-    own = F.floor(F.col("offset") / stride)
-    repeated_until = F.when(F.col("tokens") <= history, F.floor((F.col("offset") + history) / stride)).otherwise(own)
-    placed = placed.withColumn("own_window", own).withColumn("last_window", F.max(own).over(Window.partitionBy("conv_id")))
-    until = F.when(F.col("opens"), F.col("last_window")).otherwise(F.least("last_window", repeated_until))
-    copies = placed.withColumn("window", F.explode(F.sequence("own_window", until))).withColumn("new", F.col("window") == F.col("own_window"))
+    # Texts stay out of the plan, so that a long conversation is small while windows are laid out.
+    facts = F.array_sort(F.collect_list(F.struct("position", "offset", "tokens", "opens")))
+    plans = placed.groupBy(F.col("conv_id").alias("conv")).agg(facts.alias("facts")).select("conv", F.size("facts").alias("n"), _window_plan(F.col("facts"), budget, history).alias("plan"))
+    plans = plans.select("conv", "n", "plan", F.posexplode("plan").alias("window", "own"))
+    until = F.coalesce(F.get("plan", F.col("window") + 1)["first"] - 1, F.col("n"))
+    members = F.concat(F.when(F.col("own.system"), F.array(F.lit(1))).otherwise(F.array().cast("array<int>")), F.sequence("own.since", until))
+    members = plans.select("conv", F.col("window").cast("long").alias("window"), F.col("own.first").alias("first"), F.explode(members).alias("at"))
+    copies = placed.join(members, F.col("conv_id").eqNullSafe(F.col("conv")) & (F.col("position") == F.col("at"))).withColumn("new", F.col("position") >= F.col("first"))
 
     role = F.regexp_replace(F.regexp_replace(escaped(F.col("role")), r"\\", r"\\\\"), "\n", r"\\n")
     head = F.concat(F.lit(START), role, F.lit("\n"))
@@ -86,11 +118,9 @@ def chat_windows(turns: DataFrame, *, budget: int = BUDGET, history: int = HISTO
         spans = F.when(x["target"], F.concat(acc["spans"], target)).otherwise(acc["spans"])
         return F.struct((acc["at"] + F.char_length(x["piece"])).alias("at"), spans.alias("spans"))
 
-    # A turn longer than a stride leaves the next window without new turns.
     return (
         copies.groupBy("conv_id", "window")
         .agg(pieces.alias("pieces"))
-        .where(F.exists("pieces", lambda x: x["new"]))
         .select(
             "conv_id",
             "window",
