@@ -1,5 +1,7 @@
 """Sampled SentencePiece segmentations that decode to the exact text.
 
+A text is first split into words, only where no vocabulary piece holds the two
+characters beside the split, so every piece can be drawn wherever it occurs.
 A word can be cut into vocabulary pieces in many ways. The ways form a lattice.
 Forward filtering sums the probability of every path that ends at each character;
 backward sampling then walks from the word's end to its start and picks each piece
@@ -34,8 +36,8 @@ from loanbook.llm.words import MIX, mixed, texts
 MARK = "▁"
 SHARPNESS = 1.5
 MEMO_NODES = 700_000
-_WORDS = re.compile(r" +\w*|\w+|[^\w ]+")  # no piece crosses from a word into punctuation
-_LONGEST_WORD = 40  # longer runs are cut, so that path weights stay above the smallest float
+_PARTS = re.compile(r" +\w*|\w+|[^\w ]+")  # joined again where a piece can cross
+_LONGEST_SHARED = 40  # longer words are filtered on their own, with weights rescaled to stay above the smallest float
 
 
 class Lattice:
@@ -54,6 +56,7 @@ class Lattice:
         self.ids = {pieces[i].replace(MARK, " "): i for i in plain}
         self.weight = {i: (rank + 1.0) ** -sharpness for rank, i in enumerate(sorted(plain, key=lambda i: -model.get_score(i)))}
         self.longest = max(map(len, self.ids))
+        self.inside = {text[at : at + 2] for text in self.ids for at in range(len(text) - 1)}
         self.text = [b""] * len(pieces)
         for text, i in self.ids.items():
             self.text[i] = text.encode()
@@ -63,11 +66,29 @@ class Lattice:
 
     def clear(self) -> None:
         self.share, self.piece, self.source = array("d"), array("i"), array("i")
+        self.count = 1
         self.nodes = {"": (0, 1.0)}  # number and total weight of all paths, by the text up to the node
 
+    def split(self, text: str) -> list[str]:
+        """Words of a text. No piece crosses from one into the next."""
+        words: list[str] = []
+        held: list[str] = []
+        last = ""
+        for part in _PARTS.findall(text):
+            if held and last + part[0] not in self.inside:
+                words.append("".join(held))
+                held = []
+            held.append(part)
+            last = part[-1]
+        if held:
+            words.append("".join(held))
+        return words
+
     def __call__(self, word: str) -> int:
         """The node at the end of `word`; 0 stands for every word's start. Words that
         begin alike share nodes, so only what is new is filtered."""
+        if len(word) > _LONGEST_SHARED:
+            return self._long(word)
         found = self.nodes.get(word)
         if found:
             return found[0]
@@ -78,11 +99,23 @@ class Lattice:
         passed = [self.nodes[word[:at]] for at in range(behind, known + 1)]
         for stop in range(known + 1, len(word) + 1):
             self._filter(word, stop, behind, passed)
+            self.nodes[word[:stop]] = passed[-1]
+        return passed[-1][0]
+
+    def _long(self, word: str) -> int:
+        """The node at the end of a long word, which shares no nodes. Draws depend only
+        on the ratios of the weights in reach of a piece, so these are scaled up together."""
+        passed = [(0, 1.0)]
+        for stop in range(1, len(word) + 1):
+            self._filter(word, stop, 0, passed)
+            weight = passed[-1][1]
+            if weight < 1e-60:
+                passed[-self.longest :] = [(node, total / weight) for node, total in passed[-self.longest :]]
         return passed[-1][0]
 
     def _filter(self, word: str, stop: int, behind: int, passed: list[tuple[int, float]]) -> None:
         """Add the node at `stop`: one edge from each earlier node that a piece away."""
-        weight, edges, number = 0.0, [], len(self.nodes)
+        weight, edges, number = 0.0, [], self.count
         for start in range(max(behind, stop - self.longest), stop):
             piece = self.ids.get(word[start:stop])
             if piece is not None:
@@ -98,7 +131,7 @@ class Lattice:
             self.piece.append(-ord(word[stop - 1]) - 1)
             self.source.append(node)
         self.share.extend([number + min(edge / weight, 1 - 1e-9) for edge in edges])
-        self.nodes[word[:stop]] = (number, weight)
+        self.count += 1
         passed.append((number, weight))
 
     def sample(self, ends: np.ndarray, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -126,21 +159,13 @@ def lattice_of(model_file: str, sharpness: float) -> Lattice:
     return Lattice(model_file, sharpness)
 
 
-def split_words(text: str) -> list[str]:
-    """Words with the spaces before them; very long ones in parts."""
-    words = _WORDS.findall(text)
-    if max(map(len, words), default=0) <= _LONGEST_WORD:
-        return words
-    return [word[at : at + _LONGEST_WORD] for word in words for at in range(0, len(word), _LONGEST_WORD)]
-
-
 def _encode(model_file: str, sharpness: float, seed: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         lattice = lattice_of(model_file, sharpness)
         for batch, values in texts(batches, rows=64):
-            if len(lattice.nodes) > MEMO_NODES:
+            if lattice.count > MEMO_NODES:
                 lattice.clear()
-            split = [split_words(text.decode(errors="replace")) for text in values]
+            split = [lattice.split(text.decode(errors="replace")) for text in values]
             size = np.fromiter(map(len, split), np.int64, len(split))
             ends = np.fromiter((lattice(word) for words in split for word in words), np.int64, int(size.sum()))
             keys = np.array([key if key is not None else -1 for key in batch.column("doc_id").to_pylist()], np.int64).view(np.uint64)

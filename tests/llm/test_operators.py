@@ -13,7 +13,7 @@ from loanbook.llm import chat, jobs, packing, repeats, suffix_arrays, suffix_tre
 from loanbook.llm.components import components
 from loanbook.llm.line_quality import quality_verdicts
 from loanbook.llm.near_duplicates import near_duplicates
-from loanbook.llm.segmentation import decoded, sample_segmentations
+from loanbook.llm.segmentation import Lattice, decoded, sample_segmentations
 from loanbook.llm.spot_signatures import fingerprinted
 from loanbook.llm.toxicity import fit_toxicity, score_toxicity
 from loanbook.llm.web_archive import archived_pages
@@ -135,6 +135,19 @@ def test_segmentations_are_lossless_repeatable_and_varied(docs):
     assert len({tuple(p) for p in copies}) == 4
 
 
+def test_pieces_are_drawn_across_punctuation_and_in_long_runs(spark):
+    run = "nationally" * 500
+    texts = [(i, 'see (this) or "that" - now = then') for i in range(200)] + [(i, run) for i in range(200, 220)]
+    rows = decoded(sample_segmentations(spark.createDataFrame(texts, "doc_id long, text string"))).toPandas()
+    assert all(a == b for a, b in zip(rows.decoded, rows.text, strict=True))
+    spelling = Lattice(f"{os.environ['TOKENIZER_DIR']}/piece_bpe_32k.model", 1.0).text
+    short, long = (rows[rows.doc_id < 200].pieces, rows[rows.doc_id >= 200].pieces)
+    assert {b" (", b' "', b" -", b" ="} <= {spelling[p] for own in short for p in own}
+    starts = [set(np.cumsum([len(spelling[p]) for p in own]).tolist()) for own in long]
+    for place in range(40, 5000, 40):
+        assert not all(place in own for own in starts)
+
+
 def test_chat_windows_read_back_what_was_said(spark):
     # Invented turns, some of which say control strings.
     rng = random.Random(5)
