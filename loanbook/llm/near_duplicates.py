@@ -4,8 +4,9 @@ A document is its set of word shingles. In each of several independent trees,
 documents descend from the root by their minwise shingle under the node's hash
 function, so that similar sets tend to take the same path. Nodes small enough
 are compared exhaustively on minwise sketches; larger ones branch again. A pair
-that one tree parts is found by another: eight trees miss a pair of similarity
-0.8 in fewer than one case in 100,000 where one branching is enough.
+that one tree parts is found by another. There are enough trees to miss a pair of
+similarity 0.8 in fewer than one case in 100,000 even where a shared template keeps
+nodes large and the pair must stay together through every branching.
 
 What the trees find are only candidates. They are joined into groups, each text
 of a group is read once, and links are confirmed on the full shingle sets, where
@@ -18,6 +19,7 @@ cost as much as one.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -31,10 +33,11 @@ from loanbook.llm.streams import groups
 from loanbook.llm.tables import written
 from loanbook.llm.words import MIX, WordHashes, grams, mixed, texts
 
-TREES = 8
 DEPTH = 4
+MISSED = 1e-5  # share of pairs of similarity 0.8 that all trees may part
+TREES = math.ceil(math.log(MISSED) / math.log(1 - 0.8**DEPTH))
 NODE_DOCUMENTS = 64
-SKETCH = 64  # minwise hashes per document, of which the first TREES * DEPTH choose paths
+SKETCH = TREES * DEPTH  # minwise hashes per document, which also choose its paths
 # Share of equal sketch values that makes a candidate: over four standard
 # deviations below what a pair of similarity 0.8 has.
 SKETCH_SHARE = 0.57

@@ -68,6 +68,17 @@ def test_near_duplicates_match_all_pairs(docs, texts, width, threshold):
     assert near_duplicates(empty(docs)).count() == 0
 
 
+def test_near_duplicates_are_found_in_a_large_template_family(spark):
+    """Pairs of similarity 0.8 in which 133 of 222 words come from a template that all share."""
+    template = [f"t0x{k}" for k in range(133)]
+    rows = []
+    for pair in range(1500):
+        both = template + [f"b0x{pair}x{k}" for k in range(45)]
+        rows += [(pair * 2 + side, " ".join(both + [f"o0x{pair}x{side}x{k}" for k in range(22)])) for side in (0, 1)]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=1, threshold=0.8).collect()
+    assert {r.doc_id: r.component_id for r in found} == {i: i - i % 2 for i in range(3000)}
+
+
 def test_components_of_chains_and_stars(spark):
     links = [(i, i + 1) for i in range(40)] + [(100, k) for k in range(101, 160)] + [(7, 7)]
     found = {r.node: r.component for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
