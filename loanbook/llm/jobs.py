@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanbook.llm.lexical_search import ranked_documents
 from loanbook.llm.line_quality import quality_verdicts
 from loanbook.llm.near_duplicates import near_duplicates
 from loanbook.llm.packing import pack_documents
 from loanbook.llm.segmentation import decoded, sample_segmentations
+from loanbook.llm.source_mix import mix_report
 from loanbook.llm.suffix_arrays import byte_report
 from loanbook.llm.suffix_trees import deduplication_report
 from loanbook.llm.tables import read_table
@@ -63,3 +65,13 @@ def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
 def web_archive(spark: SparkSession, folder: str) -> DataFrame:
     """All pages written to WARC files and read back, one row per record."""
     return archived_pages(read_table(spark, folder, "pages"))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten documents that match each benchmark item best, to find leaked test questions."""
+    return ranked_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """What a mix of all sources by weight takes of every document."""
+    return mix_report(read_table(spark, folder, "documents"))
