@@ -1,8 +1,9 @@
-"""Table jobs: staged replacement, CSV export and scan, loan-master upsert, month-end close."""
+"""Table jobs: replacement in place, CSV export and scan, loan-master upsert, month-end close."""
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from loanbook.plans.sqltext import bucket_sql, canon_sql
 from loanbook.schemas import BOOK_TABLES, DOMAINS, SCHEMAS
 from loanbook.session import job_dir
 from loanbook.sources.book import Book, table_path
-from loanbook.sources.tables import CSV_OPTIONS, replace_table, write_partition, write_staged
+from loanbook.sources.tables import CSV_OPTIONS, replace_table, write_partition
+from loanbook.sources.versions import current_path, publish_folder
 
 
 def clean_agents(agents: DataFrame) -> DataFrame:
@@ -25,7 +27,7 @@ def clean_agents(agents: DataFrame) -> DataFrame:
 
 def agent_table_replace(spark: SparkSession, book_dir: str, table_dir: str | None = None) -> DataFrame:
     """Replace a stored agents table in place with its cleaned copy (repeats
-    removed, roles canonical), staged so a failure leaves the old table whole.
+    removed, roles canonical), in one step, so a failure leaves the old table whole.
 
     Without `table_dir`, the book's agents are first stored as a table of this
     run's own, which is then replaced.
@@ -44,19 +46,18 @@ FROM agents ORDER BY agent_id
 
 
 def export_csv(spark: SparkSession, book_dir: str, csv_dir: str, tables=BOOK_TABLES) -> DataFrame:
-    """Write every table to `<csv_dir>/<table>/` as CSV with a header, quoted
-    where needed, empty fields for nulls and microsecond timestamps; each folder
-    is written to staging and swapped in. Returns rows per table as read back."""
+    """Write every table as CSV with a header, quoted where needed, empty fields for
+    nulls and microsecond timestamps. All tables appear together, as one new version of
+    `csv_dir`, once the last is complete. Returns rows per table as read back."""
     book = Book(spark, book_dir)
-    counts = []
-    for t in tables:
-        target = f"{csv_dir}/{t}"
-        write_staged(book.raw(t), target, "csv", CSV_OPTIONS)
-        counts.append(read_csv(spark, target, t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("table_name"), "rows"))
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+
+    def write(folder: str) -> None:
+        for t in tables:
+            book.raw(t).write.options(**CSV_OPTIONS).csv(f"{folder}/{t}")
+
+    folder = publish_folder(spark, csv_dir, write)
+    counts = [read_csv(spark, f"{folder}/{t}", t).agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("rows")) for t in tables]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def read_csv(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -76,9 +77,10 @@ def scan_csv(spark: SparkSession, book_dir: str, csv_dir: str, tables=BOOK_TABLE
     """Read exported CSV folders back with declared schemas and check each equals
     its source table as a multiset (both differences empty)."""
     book = Book(spark, book_dir)
+    folder = current_path(spark, csv_dir)
     rows = []
     for t in tables:
-        back = read_csv(spark, f"{csv_dir}/{t}", t)
+        back = read_csv(spark, f"{folder}/{t}", t)
         src = book.raw(t)
         n = back.count()
         equal = back.exceptAll(src).isEmpty() and src.exceptAll(back).isEmpty()
@@ -151,7 +153,7 @@ def apply_status_feed(master: DataFrame, status_feed: DataFrame) -> DataFrame:
 
 def loan_status_upsert(spark: SparkSession, book_dir: str, master_dir: str | None = None) -> DataFrame:
     """Merge each loan's latest status-feed event into a stored loan master
-    (staged replacement), twice to show the merge is idempotent; returns the
+    (replaced in one step), twice to show the merge is idempotent; returns the
     updated columns of the master as read back."""
     book = Book(spark, book_dir)
     if master_dir is None:

@@ -145,6 +145,28 @@ SCHEMAS: dict[str, T.StructType] = {
         ("outstanding", MONEY),
         ("loan_status", T.StringType()),
     ),
+    "promise_feed": _schema(
+        ("ptp_id", T.LongType()),
+        ("loan_id", T.LongType()),
+        ("agent_id", T.LongType()),
+        ("created_date", T.DateType()),
+        ("promised_date", T.DateType()),
+        ("promised_amount", MONEY),
+        ("ptp_status", T.StringType()),
+        ("paid_date", T.DateType()),
+        ("paid_amount", MONEY),
+        ("updated_at", T.TimestampNTZType()),
+        ("batch_date", T.DateType()),
+    ),
+    "payment_feed": _schema(
+        ("payment_id", T.LongType()),
+        ("instalment_id", T.LongType()),
+        ("loan_id", T.LongType()),
+        ("amount", MONEY),
+        ("paid_at", T.TimestampNTZType()),
+        ("payment_channel", T.StringType()),
+        ("batch_date", T.DateType()),
+    ),
 }
 
 # Canonical spelling of every category column that has a fixed domain.
@@ -186,6 +208,12 @@ DOMAINS: dict[str, dict[str, tuple[str, ...]]] = {
     "status_feed": {
         "loan_status": ("Active", "Closed", "Write-off"),
     },
+    "promise_feed": {
+        "ptp_status": ("Open", "Kept", "Broken"),
+    },
+    "payment_feed": {
+        "payment_channel": ("UPI", "NACH", "Cash", "Bank Transfer"),
+    },
 }
 
 # Columns each table promises to fill; a null there makes the row unusable.

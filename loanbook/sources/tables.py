@@ -1,10 +1,10 @@
 """Writes that must never leave a table empty or partial.
 
-`replace_table` rebuilds a table from itself: the new rows are written in full
-to a staging folder beside the table, and only then is the old folder moved
-aside and the staging folder moved in (two metadata renames). If the job fails
-before the swap, the old table is untouched; the moved-aside copy is kept, as
-the library never deletes data it did not create in the same run.
+`replace_table` rebuilds a table from itself: the new rows are written in full as a
+version of their own, and only then does the table's pointer move to them, in one
+rename. Wherever the job stops, a reader finds the old table or the new one, whole.
+The old version is kept, as the library never deletes data it did not create in the
+same run.
 
 `write_partition` replaces exactly one value of a partition column with dynamic
 partition overwrite, so a rerun of one month leaves the other months as they are.
@@ -12,11 +12,12 @@ partition overwrite, so a rerun of one month leaves the other months as they are
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from loanbook.sources.versions import current_path, publish_folder
+
 CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -30,66 +31,18 @@ CSV_OPTIONS = {
 }
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p, jvm
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p, _ = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
-def swap_in(spark: SparkSession, staging: str, target: str) -> str | None:
-    """Move a completely written staging folder to `target`; an existing target is
-    moved aside first. Returns where the old table was moved, if anywhere."""
-    fs, tgt, jvm = _fs(spark, target)
-    stg = jvm.org.apache.hadoop.fs.Path(staging)
-    aside = None
-    if fs.exists(tgt):
-        aside = f"{target}.replaced-{uuid.uuid4().hex[:12]}"
-        if not fs.rename(tgt, jvm.org.apache.hadoop.fs.Path(aside)):
-            raise OSError(f"could not move {target} aside")
-    if not fs.rename(stg, tgt):
-        if aside is not None:
-            fs.rename(jvm.org.apache.hadoop.fs.Path(aside), tgt)
-        raise OSError(f"could not move {staging} to {target}")
-    return aside
-
-
-def restore_interrupted(spark: SparkSession, target: str) -> None:
-    """If a job died between the two renames of `swap_in`, move the old table back."""
-    fs, path, jvm = _fs(spark, target)
-    if fs.exists(path) or not fs.exists(path.getParent()):
-        return
-    aside = [s for s in fs.listStatus(path.getParent()) if s.getPath().getName().startswith(f"{path.getName()}.replaced-")]
-    if aside:
-        fs.rename(max(aside, key=lambda s: s.getModificationTime()).getPath(), path)
-
-
-def write_staged(df: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None, partition_by=()) -> str | None:
-    """Write `df` in full to a staging folder, then swap it in as `target`."""
-    staging = f"{target}.staging-{uuid.uuid4().hex[:12]}"
-    writer = df.write.mode("errorifexists").format(fmt).options(**(options or {}))
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.save(staging)
-    return swap_in(df.sparkSession, staging, target)
-
-
 def replace_table(
     spark: SparkSession, path: str, build: Callable[[DataFrame], DataFrame], schema=None, fmt: str = "parquet"
 ) -> DataFrame:
-    """Replace the table at `path` with `build(table)`, staged so the old table stays
-    whole until the new one is complete; returns the table as read back."""
-    restore_interrupted(spark, path)
+    """Replace the table at `path` with `build(table)`; returns the table as read back.
+
+    Later readers must ask `versions.current_path` for the folder to read."""
     reader = spark.read.format(fmt)
     if schema is not None:
         reader = reader.schema(schema)
-    new = build(reader.load(path))
-    write_staged(new, path, fmt)
-    return spark.read.format(fmt).schema(new.schema).load(path)
+    new = build(reader.load(current_path(spark, path)))
+    folder = publish_folder(spark, path, lambda target: new.write.format(fmt).save(target))
+    return spark.read.format(fmt).schema(new.schema).load(folder)
 
 
 def write_partition(df: DataFrame, path: str, partition_col: str) -> None:

@@ -1,104 +1,42 @@
-"""Structured Streaming jobs over daily landing folders of status events and contacts.
-
-Each job reads a landing folder of Parquet files as a file stream and keeps
-its progress in a checkpoint folder, so it can be stopped and restarted at any
-point (or run with `trigger(availableNow=True)` as a daily batch) without loss
-or double counting. The status-feed ingest takes one file per micro-batch,
-because which copy of an event it keeps depends on the order of the files; the
-other jobs give the same result however files are grouped, so by default each
-micro-batch takes every file that has arrived (`max_files` caps it, e.g. to
+"""Live figures over daily landing folders of status events and contacts.
+
+Each job reads a landing folder of Parquet files as a file stream and keeps its
+progress in a checkpoint folder, so it can be stopped and restarted at any point (or
+run with `trigger(availableNow=True)` as a daily batch) without loss or double
+counting. Results are the same however files are grouped into micro-batches, so by
+default each takes every file that has arrived (`max_files` caps it, e.g. to
 work through a large backlog in steps).
 
-Three sink patterns are used:
-
-* Clean ingest (`ingest_status_feed`, `ingest_contacts`): `dropDuplicates` on
-  the event key keeps every key once in the stream's state, and the Parquet
-  file sink commits each micro-batch exactly once through its own log. No
-  watermark is used, because late rows must be kept however late they are; a
-  cluster should use the RocksDB state store provider for this state.
-* Live daily counts (`stream_portfolio_health`, `stream_contact_kpis`): each
-  micro-batch writes its rows, reduced to the day's grain, as a partial table
-  under its own batch id (a retried batch overwrites only its own folder),
-  then recomputes the days it touched from all partials of those days and
-  writes that snapshot under the same batch id. The result per day is the
-  snapshot of the latest batch that touched it, so a day is revised as late
-  files arrive.
-* Alerts (`stream_dpd_alerts`): a streaming minimum per loan and threshold in
-  update mode; each emitted update is logged under its batch id and the alert
-  table is the minimum per key, so an alert moves when an earlier event
-  arrives in a later file and a restart adds nothing.
+* Daily counts (`stream_portfolio_health`, `stream_contact_kpis`) keep what they count
+  in parts by day. A micro-batch adds to the days it touches and counts only those
+  again, so a day is revised as late files arrive and older days are never read.
+* `stream_watermarked_health` gives the same counts once per day, when the day can no
+  longer change: Spark closes it as event time moves on, and rows later than that are lost.
+* Alerts (`stream_dpd_alerts`) are a streaming minimum per loan and threshold in
+  update mode; each emitted update is logged under its batch id and the alert table
+  is the minimum per key, so an alert moves when an earlier event arrives in a
+  later file and a restart adds nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.functions.text import canonical
-from loanbook.schemas import DOMAINS, SCHEMAS
+from loanbook.schemas import DOMAINS
+from loanbook.sources.versions import KeyedTable
+from loanbook.streaming.sources import landed, run
 
 DPD_THRESHOLDS = (30, 60, 90)
+STATUSES = "day date, loan_id long, event_time timestamp_ntz, event_id long, dpd int, batch_date date"
+HEALTH = "day date, loans long, delinquent long, clean long, clean_pct double"
+CONTACT_FACTS = "day date, agent_id long, contact_id long, connected boolean, promised boolean"
+AGENT_DAYS = "agent_id long, day date, attempts long, connected long, promised long, connect_rate double"
 
 
-def _source(spark: SparkSession, landing_dir: str, table: str, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if max_files is not None:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(landing_dir)
-
-
-def _run(writer, available_now: bool) -> None:
-    writer = writer.trigger(availableNow=True) if available_now else writer
-    query = writer.start()
-    if available_now:
-        query.awaitTermination()
-
-
-def ingest_status_feed(
-    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, max_files: int = 1, available_now: bool = True
-) -> None:
-    """Append each new event of the daily status files once to the event table.
-
-    Files are taken in arrival (batch date) order, so the first copy of an
-    event kept is the one from its earliest file.
-    """
-    events = _source(spark, landing_dir, "status_feed", max_files)
-    clean = events.dropDuplicates(["event_id"]).select(
-        "event_id",
-        "loan_id",
-        "event_time",
-        F.col("batch_date").alias("first_batch_date"),
-        "dpd",
-        "outstanding",
-        canonical("loan_status", DOMAINS["status_feed"]["loan_status"]).alias("loan_status"),
-    )
-    writer = clean.writeStream.format("parquet").option("path", table_dir).option("checkpointLocation", checkpoint_dir)
-    _run(writer.outputMode("append"), available_now)
-
-
-def ingest_contacts(
-    spark: SparkSession, landing_dir: str, table_dir: str, checkpoint_dir: str, max_files: int | None = None, available_now: bool = True
-) -> None:
-    """Append each new contact of the contact log once to the clean contact table,
-    categories in canonical spelling and free-text remarks unchanged."""
-    contacts = _source(spark, landing_dir, "contacts", max_files)
-    dom = DOMAINS["contacts"]
-    clean = contacts.dropDuplicates(["contact_id"]).select(
-        "contact_id",
-        "loan_id",
-        "agent_id",
-        "contact_ts",
-        F.to_date("contact_ts").alias("contact_date"),
-        canonical("channel", dom["channel"]).alias("channel"),
-        canonical("outcome", dom["outcome"]).alias("outcome"),
-        canonical("result", dom["result"]).alias("result"),
-        "right_party",
-        "duration_sec",
-        "remarks",
-        "logged_at",
-    )
-    writer = clean.writeStream.format("parquet").option("path", table_dir).option("checkpointLocation", checkpoint_dir)
-    _run(writer.outputMode("append"), available_now)
+def _same_days_anew(stored: DataFrame, new: DataFrame) -> DataFrame:
+    return stored.join(new.select("day").distinct(), "day", "left_anti").unionByName(new)
 
 
 def _day_status(events: DataFrame) -> DataFrame:
@@ -114,51 +52,63 @@ def _day_status(events: DataFrame) -> DataFrame:
     )
 
 
+def _health_counts() -> list[Column]:
+    delinquent, clean = F.count_if(F.col("dpd") > 0), F.count_if(F.col("dpd") == 0)
+    return [F.count(F.lit(1)).alias("loans"), delinquent.alias("delinquent"), clean.alias("clean")]
+
+
 def daily_health(day_status: DataFrame) -> DataFrame:
     """Loans reporting, delinquent and clean per day from each loan's last status."""
-    out = day_status.groupBy("day").agg(
-        F.count(F.lit(1)).alias("loans"),
-        F.count_if(F.col("dpd") > 0).alias("delinquent"),
-        F.count_if(F.col("dpd") == 0).alias("clean"),
-    )
+    out = day_status.groupBy("day").agg(*_health_counts())
     known = F.col("clean") + F.col("delinquent")
     return out.withColumn("clean_pct", F.when(known > 0, F.col("clean") / known))
 
 
+def _health_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{out_dir}/daily", HEALTH, F.year("day"), "day", files=1)
+
+
 def stream_portfolio_health(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, max_files: int | None = None, available_now: bool = True
 ) -> None:
     """Maintain daily loan, delinquent and clean counts from the status stream."""
-    partials, snapshots = f"{out_dir}/partials", f"{out_dir}/daily"
+    statuses = KeyedTable(spark, f"{out_dir}/statuses", STATUSES, F.col("day"), "loan_id")
+    daily = _health_table(spark, out_dir)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        part = _day_status(batch)
-        part.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id", "day").parquet(partials)
-        touched = part.select("day").distinct()
-        everything = batch.sparkSession.read.parquet(partials).join(touched, "day", "left_semi")
-        merged = _day_status(everything.select("day", "loan_id", "event_time", "event_id", "dpd", "batch_date"))
-        daily_health(merged).withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id").parquet(snapshots)
+        days = statuses.merge(_day_status(batch), lambda stored, new: _day_status(stored.unionByName(new)), batch_id)
+        daily.merge(daily_health(statuses.read(days)), _same_days_anew, batch_id)
 
-    events = _source(spark, landing_dir, "status_feed", max_files)
-    writer = events.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
-    _run(writer, available_now)
+    run(landed(spark, landing_dir, "status_feed", max_files).writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir), available_now)
 
 
-def latest_snapshot(spark: SparkSession, folder: str, keys: list[str]) -> DataFrame:
-    """Rows of each key from the latest batch whose snapshot holds that key."""
-    snaps = spark.read.parquet(folder)
-    newest = snaps.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-    return snaps.join(newest, [*keys, "batch_id"], "left_semi").drop("batch_id")
+def read_portfolio_health(spark: SparkSession, out_dir: str) -> DataFrame:
+    return _health_table(spark, out_dir).read()
 
 
-def read_portfolio_health(spark: SparkSession, out_dir: str) -> DataFrame:
-    return latest_snapshot(spark, f"{out_dir}/daily", ["day"]).select(
-        "day", "loans", "delinquent", "clean", "clean_pct"
+def stream_watermarked_health(
+    spark: SparkSession,
+    landing_dir: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    delay: str = "7 days",
+    max_files: int | None = None,
+    available_now: bool = True,
+) -> None:
+    """Append each day's loan, delinquent and clean counts once, `delay` after the day ended.
+
+    Two aggregates follow one another in the stream: the last status of each loan and day,
+    then the counts of the day. Their state holds only days that are still open."""
+    events = landed(spark, landing_dir, "status_feed", max_files).withColumn("at", F.col("event_time").cast("timestamp"))
+    first_copy = F.datediff(F.lit("1970-01-01"), F.col("batch_date"))
+    last = (
+        events.withWatermark("at", delay)
+        .groupBy(F.window("at", "1 day").alias("span"), "loan_id")
+        .agg(F.max_by("dpd", F.struct("event_time", "event_id", first_copy)).alias("dpd"))
     )
+    counts = last.groupBy(F.window(F.window_time("span"), "1 day").alias("span")).agg(*_health_counts())
+    days = counts.select(F.to_date("span.start").alias("day"), "loans", "delinquent", "clean")
+    run(days.writeStream.format("parquet").option("path", table_dir).option("checkpointLocation", checkpoint_dir), available_now)
 
 
 def _contact_facts(contacts: DataFrame) -> DataFrame:
@@ -173,7 +123,8 @@ def _contact_facts(contacts: DataFrame) -> DataFrame:
 
 
 def daily_agent_kpis(facts: DataFrame) -> DataFrame:
-    out = facts.dropDuplicates(["day", "contact_id"]).groupBy("agent_id", "day").agg(
+    """Counts per agent and day over facts that hold each contact once."""
+    out = facts.groupBy("agent_id", "day").agg(
         F.count(F.lit(1)).alias("attempts"),
         F.count_if("connected").alias("connected"),
         F.count_if("promised").alias("promised"),
@@ -181,35 +132,26 @@ def daily_agent_kpis(facts: DataFrame) -> DataFrame:
     return out.withColumn("connect_rate", F.col("connected") / F.col("attempts"))
 
 
+def _agent_days(spark: SparkSession, out_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{out_dir}/daily", AGENT_DAYS, F.year("day"), "agent_id")
+
+
 def stream_contact_kpis(
     spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, max_files: int | None = None, available_now: bool = True
 ) -> None:
     """Maintain per-agent daily attempts, connects and promises from the contact stream."""
-    partials, snapshots = f"{out_dir}/partials", f"{out_dir}/daily"
+    facts = KeyedTable(spark, f"{out_dir}/facts", CONTACT_FACTS, F.col("day"), "contact_id")
+    daily = _agent_days(spark, out_dir)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        facts = _contact_facts(batch).dropDuplicates(["day", "contact_id"])
-        facts.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("batch_id", "day").parquet(partials)
-        touched = facts.select("day").distinct()
-        everything = batch.sparkSession.read.parquet(partials).join(touched, "day", "left_semi")
-        daily_agent_kpis(everything.drop("batch_id")).withColumn("batch_id", F.lit(batch_id)).write.mode(
-            "overwrite"
-        ).option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(snapshots)
+        days = facts.append_new(_contact_facts(batch).dropDuplicates(["day", "contact_id"]), "contact_id", batch_id)
+        daily.merge(daily_agent_kpis(facts.read(days)), _same_days_anew, batch_id)
 
-    contacts = _source(spark, landing_dir, "contacts", max_files)
-    writer = contacts.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
-    _run(writer, available_now)
+    run(landed(spark, landing_dir, "contacts", max_files).writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir), available_now)
 
 
 def read_contact_kpis(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Per agent and day, the counts from the latest batch that recomputed that day."""
-    snaps = spark.read.parquet(f"{out_dir}/daily")
-    newest = snaps.groupBy("day").agg(F.max("batch_id").alias("batch_id"))
-    return snaps.join(newest, ["day", "batch_id"], "left_semi").select(
-        "agent_id", "day", "attempts", "connected", "promised", "connect_rate"
-    )
+    return _agent_days(spark, out_dir).read()
 
 
 def stream_dpd_alerts(
@@ -223,7 +165,7 @@ def stream_dpd_alerts(
 ) -> None:
     """Alert per loan and threshold on the first event (by event_time, then
     event_id) whose DPD reaches the threshold."""
-    events = _source(spark, landing_dir, "status_feed", max_files).where(F.col("dpd").isNotNull())
+    events = landed(spark, landing_dir, "status_feed", max_files).where(F.col("dpd").isNotNull())
     crossed = events.select(
         "loan_id",
         F.explode(F.filter(F.array(*[F.lit(t) for t in thresholds]), lambda t: F.col("dpd") >= t)).alias("threshold"),
@@ -237,7 +179,7 @@ def stream_dpd_alerts(
         ).partitionBy("batch_id").parquet(f"{out_dir}/log")
 
     writer = first.writeStream.outputMode("update").foreachBatch(on_batch).option("checkpointLocation", checkpoint_dir)
-    _run(writer, available_now)
+    run(writer, available_now)
 
 
 def read_dpd_alerts(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -9,12 +9,12 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-from loanbook.schemas import BOOK_TABLES
+from loanbook.schemas import SCHEMAS
 
 
 def run_sql(book_dir: str, sql: str) -> pd.DataFrame:
     con = duckdb.connect()
-    for name in BOOK_TABLES:
+    for name in SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{book_dir}/{name}.parquet')")
     return con.execute(sql).fetchdf()
 

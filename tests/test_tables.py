@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from loanbook.sources.tables import replace_table, write_partition
+from loanbook.sources.versions import KeyedTable, Versions, current_path
 
 
 def test_replace_keeps_old_table_on_failure(spark, tmp_path):
@@ -13,14 +14,14 @@ def test_replace_keeps_old_table_on_failure(spark, tmp_path):
 
     with pytest.raises(Exception):
         replace_table(spark, path, broken)
-    assert spark.read.parquet(path).count() == 10
+    assert spark.read.parquet(current_path(spark, path)).count() == 10
 
 
 def test_replace_reads_and_rewrites_same_table(spark, tmp_path):
     path = str(tmp_path / "t")
     spark.range(10).union(spark.range(5)).write.parquet(path)
     out = replace_table(spark, path, lambda df: df.distinct())
-    assert out.count() == 10 and spark.read.parquet(path).count() == 10
+    assert out.count() == 10 and spark.read.parquet(current_path(spark, path)).count() == 10
 
 
 def test_partition_rerun_replaces_only_its_value(spark, tmp_path):
@@ -31,11 +32,61 @@ def test_partition_rerun_replaces_only_its_value(spark, tmp_path):
     assert got == {1: 2, 2: 4}
 
 
-def test_interrupted_swap_is_undone(spark, tmp_path):
-    path = tmp_path / "t"
-    spark.range(10).write.parquet(str(path))
-    path.rename(tmp_path / "t.replaced-0123")  # as if the job had died between the renames
-    assert replace_table(spark, str(path), lambda df: df.where("id < 4")).count() == 4
+@pytest.mark.parametrize("step", ["new_folder", "publish", "rename"])
+def test_a_reader_finds_a_whole_table_wherever_a_replacement_stops(spark, tmp_path, monkeypatch, step):
+    path = str(tmp_path / "t")
+    spark.range(10).write.parquet(path)
+    replace_table(spark, path, lambda df: df.where("id < 8"))
+
+    def stop(*_):
+        raise KeyboardInterrupt("made-up stop for the test")
+
+    if step == "rename":  # the draft of the pointer is written, but not in place
+        monkeypatch.setattr("loanbook.sources.versions.json.dumps", lambda _: stop())
+    else:
+        monkeypatch.setattr(Versions, step, stop)
+    with pytest.raises(KeyboardInterrupt):
+        replace_table(spark, path, lambda df: df.where("id < 4"))
+    monkeypatch.undo()
+    assert spark.read.parquet(current_path(spark, path)).count() == 8
+    assert replace_table(spark, path, lambda df: df.where("id < 4")).count() == 4
+
+
+@pytest.fixture
+def keyed(spark, tmp_path):
+    return KeyedTable(spark, str(tmp_path / "keyed"), "id long, value string", F.expr("id div 10"), "id", files=2)
+
+
+def newest(stored, new):
+    return stored.join(new, "id", "left_anti").unionByName(new)
+
+
+def files(folder):
+    return {path: path.stat().st_mtime_ns for path in folder.rglob("*.parquet")}
+
+
+def test_merge_rewrites_only_touched_parts(spark, tmp_path, keyed):
+    keyed.merge(spark.createDataFrame([(1, "a"), (2, "b"), (11, "c"), (35, "d")], keyed.schema), newest, batch=0)
+    before = files(tmp_path)
+    assert keyed.merge(spark.createDataFrame([(2, "B"), (12, "e")], keyed.schema), newest, batch=1) == {"0", "1"}
+    assert {tuple(r) for r in keyed.read().collect()} == {(1, "a"), (2, "B"), (11, "c"), (12, "e"), (35, "d")}
+    assert {tuple(r) for r in keyed.read({"3"}).collect()} == {(35, "d")}
+    assert before.items() <= files(tmp_path).items()
+
+
+def test_batches_apply_once_and_known_keys_stay(spark, keyed):
+    first = spark.createDataFrame([(1, "a"), (11, "b")], keyed.schema)
+    keyed.append_new(first, "id", batch=0)
+    keyed.append_new(spark.createDataFrame([(1, "again"), (2, "c"), (None, "no id")], keyed.schema), "id", batch=1)
+    keyed.merge(spark.createDataFrame([(1, "late retry")], keyed.schema), newest, batch=1)
+    assert {tuple(r) for r in keyed.read().collect()} == {(1, "a"), (11, "b"), (2, "c"), (None, "no id")}
+
+
+def test_folders_that_no_version_needs_are_removed(spark, tmp_path, keyed):
+    for batch in range(4):
+        keyed.merge(spark.createDataFrame([(1, str(batch))], keyed.schema), newest, batch)
+    assert len(list((tmp_path / "keyed" / "_data").iterdir())) == 2
+    assert [r.value for r in keyed.read().collect()] == ["3"]
 
 
 def test_daily_files_in_any_order_end_like_the_whole_feed(spark):
