@@ -31,25 +31,6 @@ def _ptp() -> Column:
     return F.coalesce(F.col("result") == "PTP", F.lit(False))
 
 
-def contact_rate(contacts: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Attempts, connected attempts, contact rate, right-party contacts and their rate."""
-    connected = _connected()
-    rpc = connected & F.coalesce(F.col("right_party"), F.lit(False))
-    out = contacts.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("attempts"),
-        F.count_if(connected).alias("connected"),
-        F.count_if(rpc).alias("rpc"),
-    )
-    return out.select(
-        *by,
-        "attempts",
-        "connected",
-        ratio("connected", "attempts").alias("contact_rate"),
-        "rpc",
-        ratio("rpc", "attempts").alias("rpc_rate"),
-    )
-
-
 def ptp_conversion(contacts: DataFrame, by: Sequence[str]) -> DataFrame:
     """Share of connected contacts that ended in a promise to pay; groups without
     a connected contact are left out."""
@@ -62,16 +43,6 @@ def ptp_conversion(contacts: DataFrame, by: Sequence[str]) -> DataFrame:
     )
 
 
-def ptp_success(promises: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Promises, kept, broken and kept / (kept + broken) by reported status."""
-    out = promises.groupBy(*by).agg(
-        F.count(F.lit(1)).alias("promises"),
-        F.count_if(F.col("ptp_status") == "Kept").alias("kept"),
-        F.count_if(F.col("ptp_status") == "Broken").alias("broken"),
-    )
-    return out.withColumn("success_rate", ratio(F.col("kept"), F.col("kept") + F.col("broken")))
-
-
 def kept_promise_keys(promises: DataFrame) -> DataFrame:
     """Distinct (loan_id, agent_id, created_date) of Kept promises with a known agent.
 

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.operators import collections as col
 from loanbook.plans.sqltext import PRODUCTS, canon_sql, is_sql
 from loanbook.session import job_dir
-from loanbook.sources.book import Book, canonicalise
+from loanbook.sources.book import Book, canonicalise, midnight
 
 REPORT_DATE = dt.date(2024, 1, 31)
 ACTIVITY_START = dt.date(2023, 11, 1)
@@ -30,11 +30,6 @@ def _product_of(book: Book) -> DataFrame:
     return book.loans.select("loan_id", "product_type")
 
 
-def midnight(day: dt.date) -> Column:
-    """The start of a day, to compare timestamps with."""
-    return F.lit(day.isoformat()).cast("timestamp_ntz")
-
-
 def _month(c: str):
     return F.trunc(F.col(c), "month").alias("month")
 
@@ -226,7 +221,9 @@ FROM a LEFT JOIN c ON c.agent_id = a.agent_id LEFT JOIN p ON p.agent_id = a.agen
 def branch_performance(spark: SparkSession, book_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Collection KPIs per agent's branch, recomputed from counts."""
     book = Book(spark, book_dir)
-    return col.branch_performance(book.agents, book.contacts, book.promises, as_of)
+    contacts = book.facts("contacts", {"agent_id": "agent_id", "outcome": "outcome"})
+    promises = book.facts("promises", {c: c for c in ("agent_id", "promised_date", "ptp_status")})
+    return col.branch_performance(book.agents, contacts, promises, as_of)
 
 
 BRANCH_PERFORMANCE_SQL = f"""
@@ -255,7 +252,8 @@ FROM k LEFT JOIN cb ON cb.branch_id IS NOT DISTINCT FROM k.branch_id
 def channel_effectiveness(spark: SparkSession, book_dir: str) -> DataFrame:
     """Per contact channel at attempt grain: connect, promise and kept rates."""
     book = Book(spark, book_dir)
-    return col.channel_effectiveness(book.contacts, book.promises)
+    contacts = book.facts("contacts", {"contact_date": F.to_date("contact_ts")} | {c: c for c in ("agent_id", "channel", "outcome", "result")})
+    return col.channel_effectiveness(contacts, canonicalise(book.raw("promises"), "promises"))
 
 
 CHANNEL_EFFECTIVENESS_SQL = f"""
@@ -302,7 +300,11 @@ def agent_kpi_summary(spark: SparkSession, book_dir: str, as_of: dt.date = REPOR
     book = Book(spark, book_dir)
     resolved = book.facts("resolutions", {c: c for c in ("resolution_date", "recovered_amount", "tat_days")}, F.col("resolution_date") <= F.lit(as_of))
     attributed = col.attribute_resolutions(resolved, book.raw("contacts"))
-    kpis = col.agent_kpis(book.contacts, book.promises, attributed, book.loans, as_of)
+    contacted = F.col("agent_id").isNotNull() & (F.col("contact_ts") < midnight(as_of + dt.timedelta(days=1)))
+    contacts = book.facts("contacts", {"agent_id": "agent_id", "contact_date": F.to_date("contact_ts"), "outcome": "outcome"}, contacted)
+    due = F.col("agent_id").isNotNull() & (F.col("promised_date") <= F.lit(as_of))
+    promises = book.facts("promises", {c: c for c in ("agent_id", "promised_date", "ptp_status")}, due)
+    kpis = col.agent_kpis(contacts, promises, attributed, book.loans, as_of)
     out_dir = out_dir or job_dir(spark, "agent_kpi_summary")
     kpis.write.mode("overwrite").partitionBy("month").parquet(out_dir)
     back = spark.read.schema(kpis.schema).parquet(out_dir)

@@ -97,7 +97,9 @@ FROM d
 def missed_emi_count(spark: SparkSession, book_dir: str, as_of: dt.date = REPORT_DATE, days: int = 90) -> DataFrame:
     """Per loan: instalments due in the `days` up to as_of with nothing paid by then."""
     book = Book(spark, book_dir)
-    missed = lf.missed_emis(lf.instalments_by_loan(book.raw("instalments")), as_of, days)
+    lately = F.col("due_date").between(F.date_sub(F.lit(as_of), days - 1), F.lit(as_of))
+    due = book.facts("instalments", {c: c for c in ("due_date", "payment_date", "amount_due")}, lately)
+    missed = lf.missed_emis(due, as_of, days)
     return book.loans.select("loan_id").join(missed, "loan_id", "left").select(
         "loan_id",
         F.coalesce("missed_emi_count", F.lit(0)).alias("missed_emi_count_90d"),

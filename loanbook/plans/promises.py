@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loanbook.functions.text import is_value
 from loanbook.operators.promises import credit_payments, promise_candidates, window_levels
 from loanbook.plans.sqltext import canon_sql, is_sql
 from loanbook.sources.book import Book
@@ -19,7 +20,9 @@ def promises_from_contacts(spark: SparkSession, book_dir: str) -> DataFrame:
     """Contacts whose result is a promise to pay, as promise candidates, flagged
     when no promise was ever recorded for them."""
     book = Book(spark, book_dir)
-    return promise_candidates(book.contacts, book.promises)
+    columns = {"agent_id": "agent_id", "contact_date": F.to_date("contact_ts"), "outcome": "outcome", "result": "result"}
+    # Keys of promises ignore repeats, so promises need no de-duplication.
+    return promise_candidates(book.facts("contacts", columns, is_value("result", "PTP")), book.raw("promises"))
 
 
 PROMISES_FROM_CONTACTS_SQL = f"""

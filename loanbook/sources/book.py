@@ -9,6 +9,8 @@ Nothing is collected; every view is a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Iterable
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +29,11 @@ def read_table(spark: SparkSession, book_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(book_dir, name))
 
 
+def midnight(day: dt.date) -> Column:
+    """The start of a day, to compare timestamps with."""
+    return F.lit(day.isoformat()).cast("timestamp_ntz")
+
+
 def canonicalise(df: DataFrame, table: str) -> DataFrame:
     """Rewrite every domain column of `table` in canonical spelling."""
     cols = {c: canonical(c, dom) for c, dom in DOMAINS.get(table, {}).items() if c in df.columns}
@@ -107,6 +114,13 @@ class Book:
         chosen = [(F.col(c) if isinstance(c, str) else c).alias(name) for name, c in columns.items()]
         return dedupe_by_loan(rows.select("loan_id", FACT_KEYS[table], *chosen), FACT_KEYS[table])
 
+    def dpd_on(self, dates: Iterable[dt.date]) -> DataFrame:
+        """(loan_id, as_of_date, dpd) of each loan's latest snapshot on these dates."""
+        dates = sorted(dates)
+        span = (F.col("snapshot_ts") >= midnight(dates[0])) & (F.col("snapshot_ts") < midnight(dates[-1] + dt.timedelta(days=1)))
+        rows = conform_snapshots(self.raw("snapshots").where(span & F.to_date("snapshot_ts").isin(*map(F.lit, dates))))
+        return rows.select("loan_id", "as_of_date", "dpd")
+
     @cached_property
     def branches(self) -> DataFrame:
         return canonicalise(self.raw("branches").dropDuplicates(["branch_id"]), "branches")

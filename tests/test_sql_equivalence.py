@@ -51,6 +51,9 @@ CASES = [
     ("risk", "early_warning_signals", "EARLY_WARNING_SIGNALS_SQL"),
     ("risk", "early_watchlist", "EARLY_WATCHLIST_SQL"),
     ("risk", "escalation_queue", "ESCALATION_QUEUE_SQL"),
+    ("queues", "collector_queue_coverage", "COLLECTOR_QUEUE_COVERAGE_SQL"),
+    ("queues", "collector_queue_dwell", "COLLECTOR_QUEUE_DWELL_SQL"),
+    ("queues", "early_warning_backtest", "EARLY_WARNING_BACKTEST_SQL"),
     ("schedule", "emi_schedule_monthly", "EMI_SCHEDULE_MONTHLY_SQL"),
     ("schedule", "emi_schedule_fixed_days", "EMI_SCHEDULE_FIXED_DAYS_SQL"),
     ("schedule", "loan_month_spine", "LOAN_MONTH_SPINE_SQL"),
