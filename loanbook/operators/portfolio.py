@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -82,6 +83,39 @@ def portfolio_slices(enriched: DataFrame, dims: Sequence[str]) -> DataFrame:
     return enriched.cube(*dims).agg(F.grouping_id().cast("int").alias("grouping_id"), *health_measures())
 
 
+def agent_slices(enriched: DataFrame, worked: DataFrame, dims: Sequence[str]) -> DataFrame:
+    """Health measures for every grouping set of the cube over `dims` and agent_id, each
+    loan counted once in every row. `worked`: (loan_id, agent_id), repeats allowed; a
+    loan that nobody worked belongs to the null agent.
+
+    Only the agent can occur more than once for a loan. So rows that keep the agent come
+    from distinct pairs of loan and agent, and all subtotals over agents from the loans
+    themselves; neither needs a distinct count.
+    """
+    pairs = enriched.join(worked.where(F.col("agent_id").isNotNull()).distinct(), "loan_id", "left")
+    kept = [[*some, "agent_id"] for size in range(len(dims) + 1) for some in combinations(dims, size)]
+    measures = [F.grouping_id().cast("int").alias("grouping_id"), *health_measures()]
+    by_agent = pairs.groupingSets(kept, *dims, "agent_id").agg(*measures)
+    # One more column, always rolled up, sets the lowest bit.
+    subtotals = portfolio_slices(enriched, dims).withColumns({"agent_id": F.lit(None).cast("long"), "grouping_id": F.col("grouping_id") * 2 + 1})
+    return by_agent.unionByName(subtotals)
+
+
+def borrower_exposure(loans: DataFrame) -> DataFrame:
+    """Per customer: loans, delinquent loans, worst DPD, balance, the part that is behind, and
+    the clean part endangered because the same customer is behind on another loan."""
+    behind, balance = F.coalesce(F.col("current_dpd") > 0, F.lit(False)), F.col("outstanding_principal")
+    sums = loans.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.count_if(behind).alias("delinquent_loans"),
+        F.max("current_dpd").alias("worst_dpd"),
+        _money_sum(balance).alias("total_balance"),
+        _money_sum(F.when(behind, balance).otherwise(0)).alias("delinquent_balance"),
+    )
+    clean = F.when(F.col("delinquent_loans") > 0, F.col("total_balance") - F.col("delinquent_balance")).otherwise(0)
+    return sums.withColumn("endangered_balance", clean.cast("decimal(28,2)"))
+
+
 def repayment_behaviour(
     instalments_by_loan: DataFrame, loans: DataFrame, as_of: dt.date, by: Sequence[str] = ("product_type",)
 ) -> DataFrame:

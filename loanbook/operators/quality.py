@@ -52,6 +52,9 @@ def validation_counts(raw: dict[str, DataFrame]) -> DataFrame:
             aggs.append(F.count_if(present & ~is_canonical(c, dom)).alias(f"unclean_text:{t}.{c}"))
             aggs.append(F.count_if(present & ~in_domain(c, dom)).alias(f"bad_domain:{t}.{c}"))
         names = [f"repeated_key:{t}"] + [n for c in DOMAINS.get(t, {}) for n in (f"unclean_text:{t}.{c}", f"bad_domain:{t}.{c}")]
+        if t == "snapshots":
+            aggs.append(F.count_if(F.col("dpd").isNotNull() & F.col("dpd_bucket").isNotNull() & (F.col("dpd_bucket") != dpd_bucket("dpd"))).alias("stale_bucket"))
+            names.append("stale_bucket")
         parts.append(_rule_rows(df.agg(*aggs), names))
 
     loan_ids = raw["loans"].select("loan_id").where(F.col("loan_id").isNotNull()).distinct()
@@ -64,15 +67,6 @@ def validation_counts(raw: dict[str, DataFrame]) -> DataFrame:
     for t in ("contacts", "promises"):
         parts.append(_orphans(raw[t].where(F.col("agent_id").isNotNull()), "agent_id", agent_ids, f"orphan_agent:{t}"))
 
-    snaps = raw["snapshots"]
-    parts.append(
-        snaps.agg(
-            F.count_if(
-                F.col("dpd").isNotNull() & F.col("dpd_bucket").isNotNull() & (F.col("dpd_bucket") != dpd_bucket("dpd"))
-            ).alias("violations")
-        ).select(F.lit("stale_bucket").alias("rule"), "violations")
-    )
-
     connected = (
         raw["contacts"].where(is_value("outcome", "Connected"))
         .select("loan_id", "agent_id", F.to_date("contact_ts").alias("created_date"))

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.functions.buckets import dpd_bucket
+from loanbook.functions.buckets import dpd_bucket, payment_status
 from loanbook.functions.draws import uniform, uniform_int, weighted_choice
 from loanbook.operators.allocation import BROADCAST_ROWS, dense_index
 
@@ -39,6 +39,14 @@ class IntRange:
     hi: int
 
 
+@dataclass(frozen=True)
+class RealRange:
+    """A real number uniform over lo to hi."""
+
+    lo: float
+    hi: float
+
+
 @dataclass(frozen=True)
 class DateRange:
     """start plus a whole number of days uniform over lo..hi inclusive."""
@@ -54,6 +62,8 @@ def spec_column(spec, seed: int, name: str, key: Column) -> Column:
         return weighted_choice(uniform(seed, name, key), list(spec.values), list(weights))
     if isinstance(spec, IntRange):
         return uniform_int(seed, name, spec.lo, spec.hi, key)
+    if isinstance(spec, RealRange):
+        return F.lit(float(spec.lo)) + uniform(seed, name, key) * F.lit(float(spec.hi - spec.lo))
     if isinstance(spec, DateRange):
         return F.date_add(F.lit(spec.start), uniform_int(seed, name, spec.lo, spec.hi, key))
     if isinstance(spec, Column):
@@ -89,10 +99,15 @@ def synth_children(parent: DataFrame, key: str, lo: int, hi: int, seed: int, chi
     return parent.withColumn(child, F.explode(F.when(k >= 1, F.sequence(F.lit(1), k)).otherwise(F.array().cast("array<int>"))))
 
 
-def perturb(col: Column, seed: int, purpose: str, lo: int, hi: int, floor: int | None, *keys) -> Column:
-    """col plus a uniform integer shift in lo..hi, at least `floor` when given."""
-    v = col + uniform_int(seed, purpose, lo, hi, *keys)
-    return F.when(col.isNull(), F.lit(None)).otherwise(F.greatest(F.lit(floor), v) if floor is not None else v)
+def shifted(col: Column, seed: int, purpose: str, lo: int, hi: int, *keys: str | Column) -> Column:
+    """col plus a whole number uniform over lo..hi, floored at zero."""
+    return F.greatest(F.lit(0), col + uniform_int(seed, purpose, lo, hi, *keys))
+
+
+def scaled(col: Column, seed: int, purpose: str, lo: float, hi: float, *keys: str | Column) -> Column:
+    """An amount times a real factor uniform over lo to hi, to two places."""
+    factor = spec_column(RealRange(lo, hi), seed, purpose, F.concat_ws("|", *keys))
+    return F.round(col.cast("double") * factor, 2).cast("decimal(18,2)")
 
 
 def synth_foreign_key(df: DataFrame, parent: DataFrame, parent_key: str, seed: int, key: Sequence[str], out: str) -> DataFrame:
@@ -156,7 +171,66 @@ def dpd_history(loans: DataFrame, seed: int, start: dt.date, months: int = 6, lo
     rows = loans.where(F.col("current_dpd").isNotNull()).select(
         "loan_id", "current_dpd", F.explode(F.sequence(F.lit(0), F.lit(months - 1))).alias("m")
     )
-    dpd = F.greatest(F.lit(0), F.col("current_dpd") + uniform_int(seed, "dpd_shift", lo, hi, "loan_id", "m"))
+    dpd = shifted(F.col("current_dpd"), seed, "dpd_shift", lo, hi, "loan_id", "m")
     return rows.select(
         "loan_id", F.add_months(F.lit(start), F.col("m")).alias("as_of_date"), dpd.cast("int").alias("dpd")
     ).withColumn("dpd_bucket", dpd_bucket("dpd"))
+
+
+#: Days from due date to payment with their weights; the longest means that nothing was paid.
+DELAYS = Choice((0, 2, 5, 10, 30, 60), (2, 1, 1, 1, 1, 1))
+UNPAID_DELAY = 60
+
+
+def repayment_history(loans: DataFrame, seed: int, lo: int = 6, hi: int = 24, step_days: int = 30) -> DataFrame:
+    """lo..hi repayments per loan (loan_id, disbursement_date, emi_amount), `step_days` apart.
+    Payment date, amount and status follow from a drawn delay."""
+    rows = synth_children(loans, "loan_id", lo, hi, seed, "repayment_no")
+    key = F.concat_ws("|", "loan_id", "repayment_no")
+    rows = rows.withColumns(
+        {
+            "due_date": F.date_add("disbursement_date", (F.col("repayment_no") - 1) * step_days),
+            "days_delay": spec_column(DELAYS, seed, "days_delay", key).cast("int"),
+            "payment_channel": spec_column(Choice(("UPI", "Cash", "Bank Transfer")), seed, "payment_channel", key),
+        }
+    )
+    paid = F.col("days_delay") < UNPAID_DELAY
+    return rows.select(
+        "loan_id",
+        "due_date",
+        F.when(paid, F.date_add("due_date", F.col("days_delay"))).alias("payment_date"),
+        F.col("emi_amount").alias("amount_due"),
+        F.when(paid, F.col("emi_amount")).otherwise(0).cast("decimal(18,2)").alias("amount_paid"),
+        "days_delay",
+        payment_status("days_delay").alias("payment_status"),
+        "payment_channel",
+    )
+
+
+def promise_outcomes(contacts: DataFrame, seed: int, kept_share: float = 1 / 3) -> DataFrame:
+    """A promise for each contact (contact_id, loan_id, agent_id, created_date): promised for
+    1 to 15 days later, and paid on that day or broken."""
+    key = F.col("contact_id")
+    kept = F.col("ptp_status") == "Kept"
+    return contacts.select(
+        "contact_id",
+        "loan_id",
+        "agent_id",
+        "created_date",
+        F.date_add("created_date", uniform_int(seed, "promised_in", 1, 15, key)).alias("promised_date"),
+        uniform_int(seed, "promised_amount", 2_000, 15_000, key).cast("decimal(18,2)").alias("promised_amount"),
+        spec_column(Choice(("Kept", "Broken"), (kept_share, 1 - kept_share)), seed, "ptp_status", key).alias("ptp_status"),
+    ).withColumn("payment_date", F.when(kept, F.col("promised_date")))
+
+
+def resolved_loans(loans: DataFrame, seed: int, as_of: dt.date) -> DataFrame:
+    """A resolution for each loan (loan_id, outstanding_principal), up to half a year back,
+    that recovers a drawn part of the principal."""
+    key = F.col("loan_id")
+    return loans.select(
+        "loan_id",
+        spec_column(Choice(("Regularised", "Settlement", "Write-off")), seed, "resolution_type", key).alias("resolution_type"),
+        F.date_sub(F.lit(as_of), uniform_int(seed, "resolved_days_back", 30, 180, key)).alias("resolution_date"),
+        scaled(F.col("outstanding_principal"), seed, "recovered_part", 0.3, 1.0, "loan_id").alias("recovered_amount"),
+        uniform_int(seed, "resolution_tat_days", 15, 120, key).alias("resolution_tat_days"),
+    )

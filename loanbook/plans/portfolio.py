@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from loanbook.operators import portfolio as pf
 from loanbook.operators.loan_features import instalments_by_loan
 from loanbook.plans.sqltext import PRODUCTS, bucket_sql, canon_sql, is_sql
-from loanbook.sources.book import Book
+from loanbook.sources.book import Book, midnight
 
 REPORT_DATE = dt.date(2024, 1, 31)
 _AS_OF = f"DATE '{REPORT_DATE.isoformat()}'"
@@ -81,6 +81,57 @@ FROM e GROUP BY CUBE (product_type, region, branch_type)
 """
 
 
+def agent_portfolio_slices(spark: SparkSession, book_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Health measures for every combination of product, branch region and the agents who
+    contacted a loan, with all subtotals, in which each loan counts once."""
+    book = Book(spark, book_dir)
+    enriched = pf.live_loans(book.loans).join(book.branches.select("branch_id", "region"), "branch_id", "left")
+    worked = book.raw("contacts").where(F.col("contact_ts") < midnight(as_of + dt.timedelta(days=1))).select("loan_id", "agent_id")
+    out = pf.agent_slices(enriched, worked, ["product_type", "region"])
+    return out.select("product_type", "region", "agent_id", "grouping_id", "loans", "delinquent_loans", "npa_loans", "total_balance")
+
+
+AGENT_PORTFOLIO_SLICES_SQL = f"""
+WITH e AS (
+  SELECT l.loan_id, {canon_sql('l.product_type', PRODUCTS)} AS product_type, b.region, w.agent_id, l.current_dpd, l.outstanding_principal
+  FROM loans l LEFT JOIN (SELECT DISTINCT branch_id, region FROM branches) b ON b.branch_id = l.branch_id
+  LEFT JOIN (SELECT DISTINCT loan_id, agent_id FROM contacts WHERE agent_id IS NOT NULL AND CAST(contact_ts AS DATE) <= DATE '{REPORT_DATE}') w ON w.loan_id = l.loan_id
+  WHERE {is_sql('l.loan_status', 'Active')}
+),
+g AS (
+  SELECT product_type, region, agent_id, CAST(GROUPING(product_type, region, agent_id) AS INTEGER) AS grouping_id,
+         list_distinct(list({{'id': loan_id, 'dpd': current_dpd, 'owed': outstanding_principal}})) AS held
+  FROM e GROUP BY CUBE (product_type, region, agent_id)
+)
+SELECT product_type, region, agent_id, grouping_id, len(held) AS loans, len(list_filter(held, lambda x: x.dpd > 0)) AS delinquent_loans,
+       len(list_filter(held, lambda x: x.dpd >= 90)) AS npa_loans, CAST(list_sum(list_transform(held, lambda x: x.owed)) AS DECIMAL(28,2)) AS total_balance
+FROM g
+"""
+
+
+def borrower_exposure(spark: SparkSession, book_dir: str) -> DataFrame:
+    """Exposure of each borrower over all live loans, with the segment of known customers."""
+    book = Book(spark, book_dir)
+    out = pf.borrower_exposure(pf.live_loans(book.loans)).join(book.customers.select("customer_id", "customer_segment"), "customer_id", "left")
+    return out.select(
+        "customer_id", "customer_segment", "loans", "delinquent_loans", "worst_dpd", "total_balance", "delinquent_balance", "endangered_balance"
+    )
+
+
+BORROWER_EXPOSURE_SQL = f"""
+WITH s AS (
+  SELECT customer_id, count(*) AS loans, count(*) FILTER (WHERE current_dpd > 0) AS delinquent_loans, max(current_dpd) AS worst_dpd,
+         CAST(sum(outstanding_principal) AS DECIMAL(28,2)) AS total_balance,
+         CAST(coalesce(sum(outstanding_principal) FILTER (WHERE current_dpd > 0), 0) AS DECIMAL(28,2)) AS delinquent_balance
+  FROM loans WHERE {is_sql('loan_status', 'Active')} GROUP BY 1
+)
+SELECT s.customer_id, {canon_sql('c.customer_segment', ('Prime', 'Near-Prime', 'Sub-Prime'))} AS customer_segment, loans, delinquent_loans, worst_dpd,
+       total_balance, delinquent_balance,
+       CAST(CASE WHEN delinquent_loans > 0 THEN total_balance - delinquent_balance ELSE 0 END AS DECIMAL(28,2)) AS endangered_balance
+FROM s LEFT JOIN (SELECT DISTINCT ON (customer_id) * FROM customers) c ON c.customer_id IS NOT DISTINCT FROM s.customer_id
+"""
+
+
 def repayment_behaviour(spark: SparkSession, book_dir: str, as_of: dt.date = REPORT_DATE) -> DataFrame:
     """Per product: shares of instalments due by as_of paid on time, late, partly or
     not at all, mean delay and paid-to-due ratio."""

@@ -7,12 +7,16 @@ grows with the data; every draw is keyed, so a seed reproduces the rows.
 from __future__ import annotations
 
 import datetime as dt
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanbook.functions.draws import uniform_int
+from loanbook.functions.text import is_value
 from loanbook.operators import synth as sy
+from loanbook.operators.allocation import sample_exact
+from loanbook.operators.keys import sequential_ids
 from loanbook.sources.book import Book
 
 DEFAULT_SEED = 42
@@ -81,3 +85,24 @@ def synth_contact_children(spark: SparkSession, book_dir: str, seed: int = DEFAU
 def synth_dpd_history(spark: SparkSession, book_dir: str, seed: int = DEFAULT_SEED, start: dt.date = dt.date(2023, 1, 1)) -> DataFrame:
     """A six-month synthetic DPD history per loan around its reported DPD."""
     return sy.dpd_history(Book(spark, book_dir).raw("loans"), seed, start)
+
+
+def synth_repayments(spark: SparkSession, book_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """6 to 24 synthetic repayments per loan, numbered by loan and due date."""
+    loans = Book(spark, book_dir).raw("loans").select("loan_id", "disbursement_date", "emi_amount")
+    rows = sy.repayment_history(loans, seed)
+    numbered = sequential_ids(rows, [F.col("loan_id").asc(), F.col("due_date").asc()], "repayment_id")
+    return numbered.select("repayment_id", *rows.columns)
+
+
+def synth_promises(spark: SparkSession, book_dir: str, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A synthetic promise and its outcome for every contact that ended in a promise to pay."""
+    columns = {"agent_id": "agent_id", "created_date": F.to_date("contact_ts")}
+    return sy.promise_outcomes(Book(spark, book_dir).facts("contacts", columns, is_value("result", "PTP")), seed)
+
+
+def synth_resolutions(spark: SparkSession, book_dir: str, seed: int = DEFAULT_SEED, share: float = 0.3, as_of: dt.date = REPORT_DATE) -> DataFrame:
+    """Synthetic resolutions of a share of the loans, drawn without replacement."""
+    loans = Book(spark, book_dir).raw("loans").select("loan_id", "outstanding_principal")
+    rows = sy.resolved_loans(sample_exact(loans, math.floor(share * loans.count()), "loan_id", seed), seed, as_of)
+    return sequential_ids(rows, [F.col("loan_id").asc()], "resolution_id").select("resolution_id", *rows.columns)

@@ -27,6 +27,8 @@ CASES = [
     ("portfolio", "portfolio_health", "PORTFOLIO_HEALTH_SQL"),
     ("portfolio", "dpd_aging", "DPD_AGING_SQL"),
     ("portfolio", "portfolio_slices", "PORTFOLIO_SLICES_SQL"),
+    ("portfolio", "agent_portfolio_slices", "AGENT_PORTFOLIO_SLICES_SQL"),
+    ("portfolio", "borrower_exposure", "BORROWER_EXPOSURE_SQL"),
     ("portfolio", "repayment_behaviour", "REPAYMENT_BEHAVIOUR_SQL"),
     ("collections", "contact_rate", "CONTACT_RATE_SQL"),
     ("collections", "ptp_conversion_rate", "PTP_CONVERSION_RATE_SQL"),

@@ -79,3 +79,52 @@ def test_agent_draws_repeatable_under_any_partitioning(spark, small_book):
         assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
+
+
+def _shares(df, column, expected):
+    """Every value of `column` occurs, and about as often as expected."""
+    counts = {row[column]: row["count"] for row in df.groupBy(column).count().collect()}
+    n = sum(counts.values())
+    assert set(counts) == set(expected)
+    assert all(_within(counts[value] / n, p, n) for value, p in expected.items())
+
+
+def test_repayments_follow_from_the_delay(spark, mid_book):
+    df = plan.synth_repayments(spark, mid_book).cache()
+    n = df.count()
+    ids = df.orderBy("loan_id", "due_date").select("repayment_id").collect()
+    assert [r.repayment_id for r in ids] == list(range(1, n + 1))
+    _shares(df, "days_delay", {0: 2 / 7, 2: 1 / 7, 5: 1 / 7, 10: 1 / 7, 30: 1 / 7, 60: 1 / 7})
+    _shares(df, "payment_channel", dict.fromkeys(("UPI", "Cash", "Bank Transfer"), 1 / 3))
+    _shares(df.groupBy("loan_id").count().withColumnRenamed("count", "k"), "k", dict.fromkeys(range(6, 25), 1 / 19))
+    status = F.when(F.col("days_delay") == 0, "On-time").when(F.col("days_delay") <= 30, "Late").otherwise("Missed")
+    paid = F.col("days_delay") < 60
+    wrong = (
+        (F.col("payment_status") != status)
+        | (F.col("payment_date").isNull() == paid)
+        | (F.datediff("payment_date", "due_date") != F.col("days_delay"))
+        | (F.col("amount_paid") != F.when(paid, F.col("amount_due")).otherwise(0))
+    )
+    assert df.where(wrong).count() == 0
+
+
+def test_promises_are_kept_on_their_day_or_broken(spark, mid_book):
+    df = plan.synth_promises(spark, mid_book).cache()
+    wanted = spark.read.parquet(f"{mid_book}/contacts.parquet").where("lower(trim(result)) = 'ptp'").select("contact_id").distinct()
+    assert df.count() == wanted.count() == df.select("contact_id").distinct().count()
+    _shares(df, "ptp_status", {"Kept": 1 / 3, "Broken": 2 / 3})
+    _shares(df.withColumn("lead", F.datediff("promised_date", "created_date")), "lead", dict.fromkeys(range(1, 16), 1 / 15))
+    assert df.where(~F.col("promised_amount").between(2000, 15000)).count() == 0
+    paid_on = F.when(F.col("ptp_status") == "Kept", F.col("promised_date"))
+    assert df.where(~F.col("payment_date").eqNullSafe(paid_on)).count() == 0
+
+
+def test_resolutions_recover_a_part_of_the_principal(spark, mid_book):
+    df = plan.synth_resolutions(spark, mid_book)
+    loans = spark.read.parquet(f"{mid_book}/loans.parquet").select("loan_id", "outstanding_principal")
+    rows = df.join(loans, "loan_id").collect()
+    assert sorted(r.resolution_id for r in rows) == list(range(1, math.floor(0.3 * loans.count()) + 1))
+    part = [float(r.recovered_amount) / float(r.outstanding_principal) for r in rows if r.outstanding_principal > 1000]
+    assert min(part) > 0.2999 and max(part) < 1.0001 and abs(sum(part) / len(part) - 0.65) < 4 * 0.7 / math.sqrt(12 * len(part))
+    _shares(df, "resolution_type", dict.fromkeys(("Regularised", "Settlement", "Write-off"), 1 / 3))
+    assert df.exceptAll(plan.synth_resolutions(spark, mid_book)).count() == 0
