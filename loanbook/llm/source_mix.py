@@ -26,7 +26,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 WEIGHTS = (5, 2, 1)
 MOST_TIMES = 3
 BLOCK_WORDS = 128
-SHARD_WORDS = 10_000_000
+SHARD_WORDS = 1_000_000
 
 
 def source_targets(sources: DataFrame, most_times: int = MOST_TIMES) -> DataFrame:
