@@ -15,7 +15,8 @@ from loanbook.plans.delinquency import HISTORY_MONTH_ENDS, _HISTORY_CTE
 from loanbook.plans.sqltext import bucket_sql, canon_sql
 from loanbook.schemas import BOOK_TABLES, DOMAINS, SCHEMAS
 from loanbook.session import job_dir
-from loanbook.sources.book import Book, table_path
+from loanbook.sources.book import Book, canonicalise, read_table, table_path
+from loanbook.sources.layouts import Source, read_layout
 from loanbook.sources.tables import CSV_OPTIONS, replace_table, write_partition
 from loanbook.sources.versions import current_path, publish_folder
 
@@ -100,6 +101,16 @@ def csv_book_scan(spark: SparkSession, book_dir: str, csv_dir: str | None = None
 CSV_BOOK_SCAN_SQL = "\nUNION ALL ".join(f"SELECT '{t}' AS table_name, count(*) AS rows, true AS equal FROM {t}" for t in BOOK_TABLES)
 
 
+def ingest_generator_files(spark: SparkSession, csv_dir: str, layout: dict[str, Source], book_dir: str) -> DataFrame:
+    """Load CSV files of another layout into the folder `book_dir` as the canonical book
+    that every job reads, categories in canonical spelling. Returns rows per table."""
+    counts = []
+    for table, rows in read_layout(spark, csv_dir, layout).items():
+        canonicalise(rows, table).write.parquet(table_path(book_dir, table))
+        counts.append(read_table(spark, book_dir, table).agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("rows")))
+    return reduce(DataFrame.unionByName, counts)
+
+
 def latest_events(status_feed: DataFrame) -> DataFrame:
     """Each loan's latest feed event (greatest event_time, then event_id). Of the
     copies of one event, the one in the earliest daily file counts, so the
