@@ -91,6 +91,30 @@ def _profiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("host"), *counts, pa.array(rows[6], _LINES)], names)
 
 
+def _line_profiles(docs: DataFrame, host: str) -> DataFrame:
+    """Counts and lines of every row of `docs`, numbered by `row`."""
+    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col(host), F.lit("")).alias("host"), F.col("text").cast("binary").alias("text"))
+    return written(source.mapInArrow(_profiles, PROFILE).withColumn("row", F.monotonically_increasing_id()), "line-profiles")
+
+
+def _shared_lines(lines: DataFrame, min_line_documents: int) -> DataFrame:
+    """(host, line) of the lines that more than `min_line_documents` different documents of a host hold."""
+    counts = lines.select("host", "line", "text_key").distinct().groupBy("host", "line").agg(F.count(F.lit(1)).alias("documents"))
+    return counts.where(F.col("documents") > min_line_documents).select("host", "line")
+
+
+def _without_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = batch.to_pydict()
+        shorter = []
+        for text, gone in zip(rows["text"], rows["gone"], strict=True):
+            gone = set(gone)
+            lines = (text or b"").split(b"\n")
+            keys = np.fromiter((xxhash.xxh64_intdigest(b" ".join(line.lower().split())) for line in lines), np.uint64, len(lines)).view(np.int64).tolist()
+            shorter.append(b"\n".join(line for line, key in zip(lines, keys, strict=True) if key not in gone).decode(errors="replace"))
+        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(shorter)], ["doc_id", "text"])
+
+
 def quality_verdicts(
     docs: DataFrame,
     *,
@@ -105,25 +129,37 @@ def quality_verdicts(
     documents there hold it. Null texts count as empty and fail for lack of words;
     null hosts form one host; a repeated row gets its own, equal result row.
     """
-    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col(host), F.lit("")).alias("host"), F.col("text").cast("binary").alias("text"))
-    profiles = written(source.mapInArrow(_profiles, PROFILE).withColumn("row", F.monotonically_increasing_id()), "line-profiles")
+    return _judged(_line_profiles(docs, host), min_line_documents, min_kept_share).drop("row", "boilerplate")
+
+
+def _judged(profiles: DataFrame, min_line_documents: int, min_kept_share: float) -> DataFrame:
+    """Verdicts with `row` and `boilerplate`, the hashes of the lines that go."""
     lines = profiles.select("row", "host", "text_key", F.inline("lines"))
-    shared = (
-        lines.select("host", "line", "text_key")
-        .distinct()
-        .groupBy("host", "line")
-        .agg(F.count(F.lit(1)).alias("documents"))
-        .where(F.col("documents") > min_line_documents)
-        .select("host", "line")
-    )
-    lost = lines.join(shared, ["host", "line"]).groupBy("row").agg(F.sum("words").alias("boilerplate_words"))
+    lost = lines.join(_shared_lines(lines, min_line_documents), ["host", "line"]).groupBy("row").agg(F.sum("words").alias("boilerplate_words"), F.collect_list("line").alias("boilerplate"))
     failed = (F.col("n_words") < MIN_WORDS) | (F.col("n_repeat_words") > MAX_REPEATED_SHARE * F.col("n_words"))
     depleted = F.col("n_words") - F.col("boilerplate_words") < min_kept_share * F.col("n_words")
     return (
         profiles.drop("text_key", "lines")
         .join(lost, "row", "left")
-        .drop("row")
         .fillna(0, ["boilerplate_words"])
         .withColumn("base_failed", failed)
         .withColumn("kept", ~F.col("base_failed") & ~depleted)
     )
+
+
+def cleaned_documents(
+    docs: DataFrame,
+    *,
+    host: str = "source",
+    min_line_documents: int = MIN_LINE_DOCUMENTS,
+    min_kept_share: float = MIN_KEPT_SHARE,
+) -> tuple[DataFrame, DataFrame]:
+    """What `quality_verdicts` comes to, by doc_id: the documents that are rejected, and
+    (doc_id, text) of those that stay without the boilerplate lines they held.
+
+    Empty lines are never boilerplate, and rows without a doc_id are in neither."""
+    verdicts = written(_judged(_line_profiles(docs, host), min_line_documents, min_kept_share).where("doc_id is not null"), "line-verdicts")
+    rejected = verdicts.where("not kept").select("doc_id")
+    gone = verdicts.where("kept and boilerplate is not null").groupBy("doc_id").agg(F.first("boilerplate").alias("gone"))
+    texts_of = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text")).dropDuplicates(["doc_id"])
+    return rejected, texts_of.join(gone, "doc_id").mapInArrow(_without_lines, "doc_id long, text string")

@@ -33,6 +33,7 @@ from loanbook.llm.words import texts
 
 WINDOW = 1024
 SEPARATOR = 0
+END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50256
 SHARD_TOKENS = 2_000_000
 QUERY_TERMS = 12
 K1, B = 1.2, 0.75
@@ -65,6 +66,9 @@ class PieceTokens(dict):
     def encode(self, text: str) -> bytes:
         if len(self) > MEMO_PIECES:
             self.clear()
+        if END_OF_TEXT in text:  # one token of its own wherever it stands
+            end = array("H", [END_OF_TEXT_ID]).tobytes()
+            return end.join(map(self.encode, text.split(END_OF_TEXT)))
         if _ODD_SPACES.search(text):
             return array("H", self.encoding.encode_ordinary(text)).tobytes()
         return b"".join(map(self.__getitem__, _PIECES.findall(text)))

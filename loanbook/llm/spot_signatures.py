@@ -5,14 +5,11 @@ each common word is an anchor, and the chain of content words that follows it is
 signature. A document's fingerprint is the set of its signatures. An edit changes
 only the chains it touches, and unrelated documents share next to none.
 
-Fingerprints are compared by Jaccard similarity. It cannot exceed the ratio of the
-set sizes, so fingerprints are partitioned by size and pairs from partitions that
-are too far apart are dismissed without comparison.
+Fingerprints are compared by their exact Jaccard similarity.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 
 import numpy as np
@@ -30,8 +27,8 @@ ANCHORS = frozenset(
     "al con del el los las lo no para por se su una y".split()
 )
 CHAIN = 3
-#: Likeness below which a pair counts as unlike.
-LEAST = 0.02
+#: Prose has a whole chain in fewer words than this.
+WORDS_PER_CHAIN = 50
 _EDGES = b".,;:!?\"'()[]{}*#$%&|<>-"
 
 
@@ -47,9 +44,9 @@ class _Words(dict):
 
 
 def signatures(text: bytes, words: _Words) -> np.ndarray:
-    """Sorted distinct signatures of a text, as 32-bit hashes. A text in which no
-    anchor has a whole chain takes every word as an anchor; one that is still too
-    short is a single signature."""
+    """Sorted distinct signatures of a text, as 32-bit hashes. A text with few whole
+    chains for its length, as in a language without anchors that quotes one with them,
+    takes every word as an anchor; one that is still too short is a single signature."""
     if len(words) > MEMO_WORDS:
         words.clear()
     split = text.split()
@@ -62,28 +59,17 @@ def signatures(text: bytes, words: _Words) -> np.ndarray:
     after = np.searchsorted(content, spots)
     whole = after < len(chains)
     found = hashes[spots[whole]] ^ chains[after[whole]]
-    if not len(found):
+    if len(found) * WORDS_PER_CHAIN < len(split):
         found = grams(hashes, min(CHAIN + 1, len(hashes)))
     return np.unique((found >> np.uint64(32)).astype(np.uint32))
 
 
-def size_partition(size: int, least: float = LEAST) -> int:
-    """Partition of a set of `size`. Sets two or more partitions apart are less than `least` alike."""
-    return int(math.log(size) / -math.log(least)) if size else -2
-
-
-def likeness(left: np.ndarray, right: np.ndarray, least: float = LEAST) -> float:
-    """Jaccard similarity, or 0 if it is below `least`. Two empty sets are alike."""
+def likeness(left: np.ndarray, right: np.ndarray) -> float:
+    """Jaccard similarity of two sorted sets; two empty ones are alike."""
     if not len(left) or not len(right):
         return float(len(left) == len(right))
-    if abs(size_partition(len(left), least) - size_partition(len(right), least)) > 1:
-        return 0.0
-    small, large = sorted((len(left), len(right)))
-    if small < least * large:
-        return 0.0
     common = len(np.intersect1d(left, right, assume_unique=True))
-    share = common / (small + large - common)
-    return share if share >= least else 0.0
+    return common / (len(left) + len(right) - common)
 
 
 def fingerprinted(rows: DataFrame, text: str, *others: str, keep: Sequence[str] = ()) -> DataFrame:

@@ -210,7 +210,8 @@ def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> Da
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
-                values = [(text or "").encode(errors="replace") for text in part.column("text").to_pylist()]
+                # As bytes, which need not be valid UTF-8.
+                values = [text or b"" for text in part.column("text").cast(pa.binary()).to_pylist()]
                 yield part.filter(pa.array(score(values) < threshold))
 
     return docs.mapInArrow(run, docs.schema)

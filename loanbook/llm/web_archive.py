@@ -190,7 +190,9 @@ def write_archives(pages: DataFrame, folder: str, *, min_revisit_bytes: int = MI
 def read_archives(files: DataFrame, folder: str) -> DataFrame:
     """The records of `files` (path) in `folder` as rows of one chunk each. The row
     marked `last` has the size and digest of the whole payload."""
-    return files.select("path").repartition("path").mapInArrow(_read(folder), CHUNKS)
+    # An explicit number, as adaptive execution would merge a few short names into one task.
+    tasks = int(files.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return files.select("path").repartition(tasks).mapInArrow(_read(folder), CHUNKS)
 
 
 def archived_pages(pages: DataFrame) -> DataFrame:

@@ -3,11 +3,14 @@
 import hashlib
 import os
 import random
+from base64 import b32encode
 from collections import defaultdict
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from loanbook.llm import chat, jobs, packing, repeats, suffix_arrays, suffix_trees
 from loanbook.llm.components import components
@@ -16,7 +19,7 @@ from loanbook.llm.near_duplicates import near_duplicates
 from loanbook.llm.segmentation import Lattice, decoded, sample_segmentations
 from loanbook.llm.spot_signatures import fingerprinted
 from loanbook.llm.toxicity import fit_toxicity, score_toxicity
-from loanbook.llm.web_archive import archived_pages
+from loanbook.llm.web_archive import archived_pages, read_archives, write_archives
 from tests.conftest import data_root
 
 WORDS = [f"{a}{b}" for a in "the of and run cat sun kite moor".split() for b in ("", "s", "ing", "er", "ed")]
@@ -229,6 +232,26 @@ def test_archives_return_every_page(spark, monkeypatch):
         1: ("response", None), 2: ("revisit", 3), 3: ("response", None), 4: ("revisit", 9), 7: ("revisit", 9), 8: ("response", None), 9: ("response", None),
     }
     assert [rows[i].payload_bytes for i in (1, 2, 4)] == [1000, 0, 4]
+    payloads = {i: (html or "").encode() for i, _, html in pages}
+    assert {i: r.payload_digest for i, r in rows.items()} == {i: b32encode(hashlib.sha1(data).digest()).decode() for i, data in payloads.items()}
+
+
+def test_archives_are_read_by_several_tasks(spark, tmp_path):
+    pages = spark.createDataFrame([(i, "u", f"page {i}") for i in range(400)], "page_id long, url string, html string").repartition(8)
+    folder = f"file://{tmp_path}"
+    records = read_archives(write_archives(pages, folder), folder).withColumn("task", F.spark_partition_id())
+    assert records.count() == 400 and records.select("task").distinct().count() > 1
+
+
+def test_token_ids_are_those_of_the_tokenizer():
+    """Made-up strings of pieces that tokenizers treat in special ways."""
+    rng = random.Random(1)
+    parts = ["<|endoftext|>", "<|", "|>", "a", " The", "é", "1", ".", ",", "'s", "’", "日本", " ", "  ", "\n", "\t", "\x1c", "\x85", "🙂", "don't", "_", "\r\n", "½"]
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    tokens = packing.PieceTokens(packing.ranks_path(None))
+    for _ in range(3000):
+        text = "".join(rng.choices(parts, k=rng.randrange(12)))
+        assert np.frombuffer(tokens.encode(text), np.uint16).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_fingerprints_tell_edits_from_other_texts(docs):
