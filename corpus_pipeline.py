@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loanbook.llm.line_quality import quality_verdicts
+from loanbook.llm.line_quality import cleaned_documents
 from loanbook.llm.near_duplicates import near_duplicates
 from loanbook.llm.packing import pack_documents
 from loanbook.llm.suffix_trees import shortened_documents
@@ -26,9 +26,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return without_toxic(docs, fit_toxicity(docs, read_table(spark, sf_dir, "labels")), REJECTED_SCORE)
 
 
+def _with_texts(docs: DataFrame, shorter: DataFrame) -> DataFrame:
+    """`docs` with the texts of `shorter` (doc_id, text) in place of their own."""
+    changed = shorter.select("doc_id", F.col("text").alias("_shorter"))
+    text = F.coalesce("_shorter", "text")
+    length = F.when(F.col("_shorter").isNull(), F.col("n_chars")).otherwise(F.char_length("_shorter")).cast(docs.schema["n_chars"].dataType)
+    return docs.join(changed, "doc_id", "left").withColumns({"text": text, "n_chars": length}).select(docs.columns)
+
+
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are long enough, not mostly repetition and not mostly boilerplate."""
-    return docs.join(quality_verdicts(docs).where("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Documents that are long enough, not mostly repetition and not mostly boilerplate,
+    without the lines that many documents of their source share."""
+    rejected, shorter = cleaned_documents(docs)
+    return _with_texts(docs.join(rejected, "doc_id", "left_anti"), shorter).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -40,10 +50,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without passages of 50 words or more that an earlier one holds."""
-    shorter = shortened_documents(docs).select("doc_id", F.col("text").alias("_shorter"))
-    text = F.coalesce("_shorter", "text")
-    length = F.when(F.col("_shorter").isNull(), F.col("n_chars")).otherwise(F.char_length("_shorter")).cast(docs.schema["n_chars"].dataType)
-    return docs.join(shorter, "doc_id", "left").withColumns({"text": text, "n_chars": length}).select(docs.columns)
+    return _with_texts(docs, shortened_documents(docs))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
