@@ -56,6 +56,8 @@ CASES = [
     ("queues", "collector_queue_coverage", "COLLECTOR_QUEUE_COVERAGE_SQL"),
     ("queues", "collector_queue_dwell", "COLLECTOR_QUEUE_DWELL_SQL"),
     ("queues", "early_warning_backtest", "EARLY_WARNING_BACKTEST_SQL"),
+    ("star", "star_schema_build", "STAR_SCHEMA_BUILD_SQL"),
+    ("scorecard", "branch_kpi_scorecard", "BRANCH_KPI_SCORECARD_SQL"),
     ("schedule", "emi_schedule_monthly", "EMI_SCHEDULE_MONTHLY_SQL"),
     ("schedule", "emi_schedule_fixed_days", "EMI_SCHEDULE_FIXED_DAYS_SQL"),
     ("schedule", "loan_month_spine", "LOAN_MONTH_SPINE_SQL"),
