@@ -5,10 +5,12 @@ import os
 import random
 from base64 import b32encode
 from collections import defaultdict
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -237,10 +239,10 @@ def test_archives_return_every_page(spark, monkeypatch):
 
 
 def test_archives_are_read_by_several_tasks(spark, tmp_path):
-    pages = spark.createDataFrame([(i, "u", f"page {i}") for i in range(400)], "page_id long, url string, html string").repartition(8)
-    folder = f"file://{tmp_path}"
-    records = read_archives(write_archives(pages, folder), folder).withColumn("task", F.spark_partition_id())
-    assert records.count() == 400 and records.select("task").distinct().count() > 1
+    pages, folder = spark.createDataFrame([(i, "u", f"page {i}") for i in range(80)], "page_id long, url string, html string"), f"file://{tmp_path}"
+    files = reduce(DataFrame.unionByName, [write_archives(pages.where(F.col("page_id") % 8 == k), folder) for k in range(8)])
+    records = read_archives(files, folder).withColumn("task", F.spark_partition_id()).collect()
+    assert {r.page_id for r in records} == set(range(80)) and len({r.task for r in records}) > 1
 
 
 def test_token_ids_are_those_of_the_tokenizer():
