@@ -3,7 +3,7 @@
 A conversation longer than the budget is cut into windows, which start and end at
 turns. Each window opens with the conversation's system turn, repeats the turns
 that fit in a limited history, and then adds new turns until the next one would
-exceed the budget. Repeated turns count towards it and give way to a long new
+exceed the budget. Turns are measured by the most tokens they can have. Repeated turns count towards it and give way to a long new
 turn. Only new assistant turns count towards the loss: a repeated one was a target
 in an earlier window.
 
@@ -35,9 +35,12 @@ def unescaped(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", r"<$1|")
 
 
-def turn_tokens(text: Column) -> Column:
-    """Words and single punctuation marks, plus three for the marks around a turn."""
-    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+|[^\s\p{L}\p{N}]")) + F.lit(3)
+def turn_tokens(role: Column, text: Column) -> Column:
+    """Bytes of a formatted turn. A byte-level vocabulary never needs more tokens than
+    bytes, whatever the language, so windows keep to the budget without a tokenizer."""
+    marks = len(START) + 1 + len(TURN_END)
+    # Escaping at most doubles a role.
+    return F.octet_length(escaped(text)) + 2 * F.octet_length(role) + F.lit(marks)
 
 
 def _window_plan(turns: Column, budget: int, history: int) -> Column:
@@ -85,7 +88,7 @@ def chat_windows(turns: DataFrame, *, budget: int = BUDGET, history: int = HISTO
         "turn",
         F.coalesce("role", F.lit("")).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
-    ).withColumn("tokens", turn_tokens(F.col("text")).cast("long"))
+    ).withColumn("tokens", turn_tokens(F.col("role"), F.col("text")).cast("long"))
     in_order = Window.partitionBy("conv_id").orderBy(F.col("turn").asc_nulls_first(), "role", "text")
     before = in_order.rowsBetween(Window.unboundedPreceding, -1)
     placed = rows.select(

@@ -182,17 +182,20 @@ def test_chat_windows_read_back_what_was_said(spark):
 
 
 def test_only_single_turns_exceed_the_chat_budget(spark):
-    # Invented turns of known sizes: a turn of n words has n + 3 tokens.
+    # Invented turns, some in a script without spaces.
     rng = random.Random(8)
-    sizes = {0: [697, 697], 1: [50, 900, 400, 300, 1500, 20, 90, 1000, 80], 2: [1200, 10, 10]} | {c: [rng.choice([5, 60, 200, 700]) for _ in range(60)] for c in range(3, 9)}
+    sizes = {0: [697, 697], 1: [50, 900, 400, 300, 1500, 20, 90, 1000, 80], 2: [1200, 10, 10]} | {c: [rng.choice([2, 5, 60, 200, 700]) for _ in range(60)] for c in range(3, 9)}
     turns = [(c, t, "system" if t == 0 and c else ["user", "assistant"][t % 2], " ".join([f"w{t}"] * n)) for c, own in sizes.items() for t, n in enumerate(own)]
+    turns += [(9, t, ["user", "assistant"][t % 2], "日本語の会話" * rng.randrange(1, 40)) for t in range(40)]
     windows = chat.chat_windows(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")).orderBy("conv_id", "window").collect()
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
     fresh = defaultdict(list)
     for r in windows:
-        held = [part.split("\n", 1)[1].split() for part in r.formatted.split("<|im_end|>\n")[:-1]]
-        assert sum(len(words) + 3 for words in held) <= chat.BUDGET or len(held) == 1
-        fresh[r.conv_id] += [len(words) for words in held[r.n_context :]]
-    assert fresh == sizes
+        held = [part.split("\n", 1)[1] for part in r.formatted.split("<|im_end|>\n")[:-1]]
+        assert len(held) == 1 or len(tokenizer.encode(r.formatted).ids) <= chat.BUDGET
+        fresh[r.conv_id] += held[r.n_context :]
+    assert {c: [len(text.split()) for text in fresh[c]] for c in sizes} == sizes
+    assert fresh[9] == [text for c, _, _, text in turns if c == 9]
     assert sum(r.conv_id == 0 for r in windows) == 2
     assert any(r.n_context > 1 for r in windows)
 
