@@ -37,7 +37,7 @@ END_OF_TEXT, END_OF_TEXT_ID = "<|endoftext|>", 50256
 SHARD_TOKENS = 2_000_000
 QUERY_TERMS = 12
 K1, B = 1.2, 0.75
-MEMO_PIECES = 900_000
+MEMO_PIECES = 400_000
 
 # How the byte-level vocabulary splits a text before merging.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -45,7 +45,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # from a stop or comma after them, so that fewer different pieces occur.
 _PIECES = re.compile(r" ?[^\W\d_]+(?=[\s.,])|[.,](?=\s)| ?\S+|\s+(?!\S)|\s+")
 # Python counts these as white space, the tokenizer doesn't.
-_ODD_SPACES = re.compile("[\x1c-\x1f]")
+_ODD_SPACES = ("\x1c", "\x1d", "\x1e", "\x1f")
 
 
 class PieceTokens(dict):
@@ -69,7 +69,7 @@ class PieceTokens(dict):
         if END_OF_TEXT in text:  # one token of its own wherever it stands
             end = array("H", [END_OF_TEXT_ID]).tobytes()
             return end.join(map(self.encode, text.split(END_OF_TEXT)))
-        if _ODD_SPACES.search(text):
+        if any(space in text for space in _ODD_SPACES):
             return array("H", self.encoding.encode_ordinary(text)).tobytes()
         return b"".join(map(self.__getitem__, _PIECES.findall(text)))
 
