@@ -39,7 +39,7 @@ class StatusHistory:
         rows = file.withColumn("loan_status", canonical("loan_status", DOMAINS["status_feed"]["loan_status"])).select(*columns)
         months = self._events.merge(rows, lambda stored, new: stored.unionByName(new).groupBy("event_id").agg(F.min_by(values, "batch_date").alias("e")).select("event_id", "e.*"))
         pieces = event_pieces(self._events.read(months)).withColumn("month", _month("valid_from"))
-        self._pieces.merge(joined_periods(pieces, ("month",)), lambda stored, new: new)
+        self._pieces.replace(joined_periods(pieces, ("month",)), months)
 
     def read(self) -> DataFrame:
         return dated_history(self._pieces.read().drop("month"))
