@@ -2,43 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
-from loanbook.session import job_dir
-
-_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
+from loanbook.sources.tables import shuffles_removed, written
 
-@contextmanager
-def shuffles_removed(spark: SparkSession) -> Iterator[None]:
-    """Jobs in this block remove their shuffle files when they end, not when the
-    plan is garbage-collected."""
-    before = spark.conf.get(_CLEAN_SHUFFLES)
-    spark.conf.set(_CLEAN_SHUFFLES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_CLEAN_SHUFFLES, before)
+__all__ = ["read_table", "shuffles_removed", "written"]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
-
-
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write `df` to a new folder under the shared checkpoint folder and read it back.
-
-    The plan starts afresh from files that every executor can read, so neither a
-    lost executor nor a second use computes `df` again, and the shuffle files behind
-    it can go. The folder is removed when the application ends.
-    """
-    spark = df.sparkSession
-    path = job_dir(spark, name)
-    with shuffles_removed(spark):
-        df.write.parquet(path)
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    jvm_path.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(jvm_path)
-    return spark.read.schema(df.schema).parquet(path)

@@ -3,8 +3,8 @@
 A day range of one key (a loan) is answered from power-of-two blocks of days:
 block j at level l covers days j*2^l .. (j+1)*2^l - 1. Facts are aggregated
 into the blocks that contain them (one per level, combined map-side), and a
-query reads the few blocks that tile its range (a prefix needs at most one per
-level, a closed interval at most two). Every query row meets at most one
+query reads the few blocks that tile its range (at most two per level). Every
+query row meets at most one
 aggregated row per block key, so the work is rows times levels however many
 facts one key holds, and the answer is exact.
 """
@@ -52,16 +52,6 @@ def point_blocks(x: Column, levels: int) -> Column:
     )
 
 
-def prefix_blocks(n: Column, levels: int) -> Column:
-    """Disjoint blocks tiling days 0 .. n-1 (for 0 <= n < 2^levels): one block per
-    set bit of n, at level l the block (n >> l) - 1."""
-    out = [
-        F.when(F.shiftright(n, level).bitwiseAND(F.lit(1)) == 1, F.struct(F.lit(level).alias("level"), (F.shiftright(n, level) - 1).alias("block")))
-        for level in range(levels)
-    ]
-    return F.filter(F.array(*out), lambda b: b.isNotNull())
-
-
 def interval_blocks(c: Column, q: Column, levels: int) -> Column:
     """Disjoint blocks tiling days c .. q inclusive (empty when q < c): a block is
     kept when it lies inside the range and its parent does not, so there are at

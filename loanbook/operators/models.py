@@ -4,7 +4,7 @@ Features are built point in time with Spark joins and aggregates: every
 feature of a row dated D uses only facts dated on or before D (payments by D,
 contacts up to D, promises already due by D). Month-end features explode each
 fact only to the fixed month ends whose window holds it; per-promise features
-read facts through day blocks, so no row is paired with every fact of its loan.
+are running totals over the days of a loan, so no row is paired with every fact of it.
 The models are Spark ML logistic regressions on standardised features, trained
 and scored in a distributed way.
 """
@@ -13,18 +13,19 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import OneHotEncoder, StandardScaler, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loanbook.functions.buckets import bucket_rank, dpd_bucket
 from loanbook.functions.text import is_value
 from loanbook.operators.delinquency import dpd_history
-from loanbook.operators.intervals import block_table, day_axis, day_number, interval_blocks, lookup, point_blocks, prefix_blocks
+from loanbook.sources.tables import written
 
 
 def _pipeline(numeric: Sequence[str], categorical: Sequence[str], label: str = "label") -> Pipeline:
@@ -158,86 +159,89 @@ PTP_NUMERIC = (
     "earlier_kept", "earlier_broken", "attempts_30d", "connected_30d", "paid_90d", "unpaid_90d", "days_since_payment",
 )
 
+#: What happens on one day of a loan, as whole numbers.
+DAY_FACTS = ("asked", "dpd", "attempts", "connected", "judged", "kept", "due", "unpaid", "last_paid")
+
+
+def loan_days(promises: DataFrame, history: DataFrame, snapshots: DataFrame, contacts: DataFrame, instalments: DataFrame) -> DataFrame:
+    """What was known of a loan on each day (`created_date`) that one of `promises` was made.
+
+    Facts are counted per loan and day first, combined map-side, so a loan has at most
+    one row per calendar day however many facts it holds. Running totals over these
+    days then give every feature in one pass.
+    """
+    due, paid = F.col("due_date"), F.col("payment_date")
+    late = F.coalesce(paid > due, F.lit(True))
+    forgotten = F.date_add(due, 90)  # from here on an instalment is no longer recent
+    end = F.when(paid < forgotten, paid).otherwise(forgotten)
+    kept = (F.col("ptp_status") == "Kept") & F.col("paid_date").isNotNull()
+    known = F.date_add("promised_date", 1)  # a promise is judged from the day after it fell due
+
+    def event(day: Column, **values: Column | int) -> Column:
+        fields = [F.lit(values.get(c)).cast("int").alias(c) for c in DAY_FACTS]
+        return F.struct(F.unix_date(day).alias("day"), *fields)
+
+    def events(rows: DataFrame, *each: Column) -> DataFrame:
+        return rows.select("loan_id", F.inline(F.array(*each))).where("day is not null")
+
+    paid_day = F.unix_date(paid)
+    facts = [
+        events(promises, event(F.col("created_date"), asked=1)),
+        events(snapshots, event(F.col("as_of_date"), dpd=F.coalesce("dpd", F.lit(0)))),
+        events(contacts, event(F.col("contact_date"), attempts=1, connected=F.coalesce(is_value("outcome", "Connected"), F.lit(False)))),
+        # Kept from the day it was paid, broken until then.
+        events(
+            history.where("ptp_status is not null and promised_date is not null"),
+            event(known, judged=1),
+            event(F.when(kept, F.greatest(known, "paid_date")), kept=1),
+        ),
+        # Unpaid from the due date to the payment; a payment counts once its instalment is due.
+        events(
+            instalments.where("due_date is not null"),
+            event(due, due=1, unpaid=late, last_paid=F.when(~late, paid_day)),
+            event(F.when(late, end), unpaid=-1),
+            event(F.when(late, paid), last_paid=paid_day),
+        ),
+    ]
+    totals = [(F.max if c in ("asked", "dpd", "last_paid") else F.sum)(c).alias(c) for c in DAY_FACTS]
+    days = reduce(DataFrame.unionByName, facts).groupBy("loan_id", "day").agg(*totals)
+
+    in_order = Window.partitionBy("loan_id").orderBy("day")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    unpaid = F.coalesce(F.sum("unpaid").over(so_far), F.lit(0))
+    earlier_kept = F.coalesce(F.sum("kept").over(so_far), F.lit(0))
+    return days.select(
+        "loan_id",
+        F.date_from_unix_date("day").alias("created_date"),
+        "asked",
+        F.last("dpd", ignorenulls=True).over(so_far).alias("reported_dpd"),
+        earlier_kept.alias("earlier_kept"),
+        (F.coalesce(F.sum("judged").over(so_far), F.lit(0)) - earlier_kept).alias("earlier_broken"),
+        F.sum("attempts").over(in_order.rangeBetween(-29, 0)).alias("attempts_30d"),
+        F.sum("connected").over(in_order.rangeBetween(-29, 0)).alias("connected_30d"),
+        (F.coalesce(F.sum("due").over(in_order.rangeBetween(-89, 0)), F.lit(0)) - unpaid).alias("paid_90d"),
+        unpaid.alias("unpaid_90d"),
+        F.date_from_unix_date(F.max("last_paid").over(so_far)).alias("last_paid"),
+    ).where("asked = 1").drop("asked")
+
 
 def ptp_features(
-    promises: DataFrame, history: DataFrame, loans: DataFrame, snapshots: DataFrame, contacts: DataFrame, instalments: DataFrame,
-    axis: tuple[dt.date, int] | None = None,
+    promises: DataFrame, history: DataFrame, loans: DataFrame, snapshots: DataFrame, contacts: DataFrame, instalments: DataFrame
 ) -> DataFrame:
     """Features of each promise from facts dated on or before its creation date.
 
-    Snapshots, earlier promises and contacts are read through day blocks
-    (`loanbook.operators.intervals`), so no promise is paired with every fact of
-    its loan; the instalment features join on loan with a date bound, whose
-    fan-out is the loan's schedule. Each source is reduced to one row per
-    promise before the next join. `axis` (origin, levels) must reach 31 days
-    before every date read and tile the span (`day_axis`); it is measured on the
-    inputs when not given.
+    Each fact table must hold a fact once; `history` are the promises that earlier
+    ones are counted from. See `loan_days` for how the facts are read.
     """
     extra = [c for c in ("label",) if c in promises.columns]
     p = promises.select("ptp_id", "loan_id", "created_date", "promised_date", F.col("promised_amount").cast("double"), *extra)
-    key = ["ptp_id"]
-
-    origin, levels = axis or day_axis(
-        [(p, "created_date"), (history, "promised_date"), (history, "paid_date"), (snapshots, "as_of_date"), (contacts, "contact_date")], margin_days=31
-    )
-    created = day_number("created_date", origin)
-    queries = p.select("ptp_id", "loan_id", created.alias("_x"))
-
-    # Latest snapshot dated on or before creation: a prefix maximum over days.
-    snap_blocks = block_table(
-        snapshots.select("loan_id", day_number("as_of_date", origin).alias("_x"), F.struct("as_of_date", "dpd").alias("v")),
-        "loan_id", point_blocks(F.col("_x"), levels), [F.max("v").alias("v")],
-    )
-    snap = (
-        lookup(queries, "loan_id", prefix_blocks(F.col("_x") + 1, levels), snap_blocks)
-        .groupBy("ptp_id").agg(F.max("v").alias("v")).select("ptp_id", F.col("v.dpd").alias("reported_dpd"))
-    )
-    # Earlier promises of the loan falling due before this one was made: prefix counts.
-    # One counts as kept from the day it was paid, and as broken until then.
-    due, paid = day_number("promised_date", origin), day_number("paid_date", origin)
-    judged = history.where("ptp_status is not null")
-    none, one = F.lit(0).cast("long"), F.lit(1).cast("long")
-    known = judged.select("loan_id", due.alias("_x"), one.alias("due"), none.alias("k")).unionByName(
-        judged.where("ptp_status = 'Kept' and paid_date is not null").select("loan_id", F.greatest(due, paid - 1).alias("_x"), none.alias("due"), one.alias("k"))
-    )
-    earlier_blocks = block_table(known, "loan_id", point_blocks(F.col("_x"), levels), [F.sum("due").alias("due"), F.sum("k").alias("k")])
-    earlier = (
-        lookup(queries, "loan_id", prefix_blocks(F.col("_x"), levels), earlier_blocks)
-        .groupBy("ptp_id").agg(F.sum("k").alias("earlier_kept"), (F.sum("due") - F.sum("k")).alias("earlier_broken"))
-    )
-    # Contact attempts in the 30 days up to creation: interval counts.
-    cont_blocks = block_table(
-        contacts.select(
-            "loan_id", day_number("contact_date", origin).alias("_x"), is_value("outcome", "Connected").cast("long").alias("ok"),
-        ),
-        "loan_id", point_blocks(F.col("_x"), levels), [F.count(F.lit(1)).alias("n"), F.sum("ok").alias("ok")],
-    )
-    cont = (
-        lookup(queries, "loan_id", interval_blocks(F.col("_x") - 29, F.col("_x"), levels), cont_blocks)
-        .groupBy("ptp_id").agg(F.sum("n").alias("attempts_30d"), F.sum("ok").alias("connected_30d"))
-    )
-    # Instalments of the loan due by creation; a loan's instalments are bounded by its schedule.
-    paid_by = F.col("i.payment_date") <= F.col("p.created_date")
-    recent = (F.col("i.due_date") <= F.col("p.created_date")) & (F.col("i.due_date") > F.date_sub(F.col("p.created_date"), 90))
-    inst = (
-        p.alias("p").join(instalments.alias("i"), (F.col("p.loan_id") == F.col("i.loan_id")) & (F.col("i.due_date") <= F.col("p.created_date")))
-        .groupBy("p.ptp_id")
-        .agg(
-            F.count_if(recent & F.coalesce(paid_by, F.lit(False))).alias("paid_90d"),
-            F.count_if(recent & ~F.coalesce(paid_by, F.lit(False))).alias("unpaid_90d"),
-            F.max(F.when(paid_by, F.col("i.payment_date"))).alias("last_paid"),
-        )
-    )
     terms = loans.select(
         "loan_id", "product_type", F.col("loan_amount").cast("double"), F.col("tenure_months").cast("double"),
         F.col("emi_amount").cast("double").alias("emi"),
     )
     out = (
         p.join(terms, "loan_id", "left")
-        .join(snap, key, "left")
-        .join(earlier, key, "left")
-        .join(cont, key, "left")
-        .join(inst, key, "left")
+        .join(loan_days(p, history, snapshots, contacts, instalments), ["loan_id", "created_date"], "left")
         .withColumn("lead_days", F.datediff("promised_date", "created_date"))
         .withColumn("amount_to_emi", F.col("promised_amount") / F.when(F.col("emi") > 0, F.col("emi")))
         .withColumn("days_since_payment", F.coalesce(F.datediff("created_date", "last_paid"), F.lit(999)))
@@ -248,22 +252,15 @@ def ptp_features(
 
 def ptp_keep_propensity(
     promises: DataFrame, loans: DataFrame, snapshots: DataFrame, contacts: DataFrame, instalments: DataFrame,
-    train_before: dt.date, score_from: dt.date, score_to: dt.date, axis: tuple[dt.date, int] | None = None,
+    train_before: dt.date, score_from: dt.date, score_to: dt.date,
 ) -> DataFrame:
     """Probability that each promise created in [score_from, score_to] is kept,
-    learned from labelled promises created before `train_before`. `axis` is
-    passed to `ptp_features`; it is measured once here when not given."""
-    labelled = promises.where(F.col("ptp_status").isin("Kept", "Broken")).withColumn(
-        "label", (F.col("ptp_status") == "Kept").cast("double")
-    )
-    train = labelled.where(F.col("created_date") < F.lit(train_before))
-    score = promises.where(F.col("created_date").between(F.lit(score_from), F.lit(score_to)))
-    axis = axis or day_axis(
-        [(promises, "created_date"), (promises, "promised_date"), (promises, "paid_date"), (snapshots, "as_of_date"), (contacts, "contact_date")], margin_days=31
-    )
-
-    def feats(df: DataFrame) -> DataFrame:
-        return ptp_features(df, promises, loans, snapshots, contacts, instalments, axis)
-
-    model = _pipeline(PTP_NUMERIC, ["product_type"]).fit(feats(train))
-    return model.transform(feats(score)).select("ptp_id", vector_to_array("probability")[1].alias("keep_probability"))
+    learned from labelled promises created before `train_before`.
+
+    The features of both are computed once and written, as fitting reads them many times."""
+    labelled = promises.withColumn("label", F.when(F.col("ptp_status").isin("Kept", "Broken"), (F.col("ptp_status") == "Kept").cast("double")))
+    train = F.col("label").isNotNull() & (F.col("created_date") < F.lit(train_before))
+    score = F.col("created_date").between(F.lit(score_from), F.lit(score_to))
+    features = written(ptp_features(labelled.where(train | score), promises, loans, snapshots, contacts, instalments), "promise_features")
+    model = _pipeline(PTP_NUMERIC, ["product_type"]).fit(features.where(train))
+    return model.transform(features.where(score)).select("ptp_id", vector_to_array("probability")[1].alias("keep_probability"))

@@ -105,3 +105,33 @@ def test_history_counts_promises_as_known_on_the_day(spark):
     rows = [(1, "Kept", dt.date(2023, 12, 20), dt.date(2023, 12, 21)), (1, "Kept", dt.date(2023, 12, 25), dt.date(2024, 1, 5)), (1, "Broken", dt.date(2023, 12, 1), None)]
     got = promise_history_at(spark.createDataFrame(rows, "loan_id long, ptp_status string, promised_date date, paid_date date"), [day]).first()
     assert (got.kept_90d, got.broken_90d) == (1, 2)
+
+
+@pytest.mark.parametrize("book", ["small_book", "odd_book"])
+def test_instalment_features_equal_pairwise_joins(spark, request, book):
+    from pyspark.sql import functions as F
+
+    from loanbook.operators.models import ptp_features
+    from loanbook.sources.book import Book
+
+    b = Book(spark, request.getfixturevalue(book))
+    cols = ["paid_90d", "unpaid_90d", "days_since_payment"]
+    got = ptp_features(b.promises, b.promises, b.loans, b.snapshots, b.contacts, b.instalments).select("ptp_id", *[F.col(c).cast("int") for c in cols])
+    paid = F.coalesce(F.col("payment_date") <= F.col("created_date"), F.lit(False))
+    recent = F.col("due_date") > F.date_sub("created_date", 90)
+    due = b.instalments.select("loan_id", "due_date", "payment_date")
+    want = (
+        b.promises.join(due, "loan_id").where("due_date <= created_date").groupBy("ptp_id", "created_date")
+        .agg(F.count_if(recent & paid).alias("paid_90d"), F.count_if(recent & ~paid).alias("unpaid_90d"), F.max(F.when(paid, F.col("payment_date"))).alias("last"))
+        .withColumn("days_since_payment", F.datediff("created_date", "last"))
+    )
+    none = {"paid_90d": 0, "unpaid_90d": 0, "days_since_payment": 999}
+    want = b.promises.select("ptp_id").join(want, "ptp_id", "left").select("ptp_id", *[F.coalesce(F.col(c), F.lit(none[c])).cast("int").alias(c) for c in cols])
+    assert got.count() == want.count() > 0
+    assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
+
+
+@pytest.mark.parametrize(("model", "features"), [("ptp_keep_propensity", "promise_features")])
+def test_models_read_features_computed_once(spark, small_book, model, features):
+    scored = getattr(plan, model)(spark, small_book)
+    assert scored.inputFiles() and all(f"/{features}-" in file for file in scored.inputFiles())
