@@ -17,7 +17,7 @@ from loanbook.schemas import BOOK_TABLES, DOMAINS, SCHEMAS
 from loanbook.session import job_dir
 from loanbook.sources.book import Book, canonicalise, read_table, table_path
 from loanbook.sources.layouts import Source, read_layout
-from loanbook.sources.tables import CSV_OPTIONS, replace_table, write_partition
+from loanbook.sources.tables import CSV_OPTIONS, CSV_ROWS_PER_FILE, replace_table, write_partition
 from loanbook.sources.versions import current_path, publish_folder
 
 
@@ -54,7 +54,7 @@ def export_csv(spark: SparkSession, book_dir: str, csv_dir: str, tables=BOOK_TAB
 
     def write(folder: str) -> None:
         for t in tables:
-            book.raw(t).write.options(**CSV_OPTIONS).csv(f"{folder}/{t}")
+            book.raw(t).write.options(**CSV_OPTIONS, maxRecordsPerFile=CSV_ROWS_PER_FILE).csv(f"{folder}/{t}")
 
     folder = publish_folder(spark, csv_dir, write)
     counts = [read_csv(spark, f"{folder}/{t}", t).agg(F.lit(t).alias("table_name"), F.count(F.lit(1)).alias("rows")) for t in tables]

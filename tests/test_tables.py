@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from loanbook.plans import tables as plan
 from loanbook.sources.tables import replace_table, write_partition
 from loanbook.sources.versions import KeyedTable, Versions, current_path
 
@@ -112,3 +113,11 @@ def test_daily_files_in_any_order_end_like_the_whole_feed(spark):
     assert [(r.loan_id, r.current_dpd, r.max_dpd_ever, r.loan_status) for r in want] == [(1, 12, 12, "Active"), (2, 0, 0, "Closed"), (3, 1, 1, "Active")]
     for order in permutations(frames):
         assert sorted(reduce(apply_status_feed, [*order, order[0]], with_event_columns(loans)).collect(), key=lambda r: r.loan_id) == want
+
+
+def test_csv_export_cuts_large_tables_into_files(spark, small_book, tmp_path, monkeypatch):
+    monkeypatch.setattr(plan, "CSV_ROWS_PER_FILE", 50)
+    counts = plan.export_csv(spark, small_book, str(tmp_path / "csv"), ("loans",)).first()
+    files = list((tmp_path / "csv").rglob("part-*.csv"))
+    lines = [len(file.read_text().splitlines()) - 1 for file in files]
+    assert max(lines) == 50 and sum(lines) == counts.rows == spark.read.parquet(f"{small_book}/loans.parquet").count()
