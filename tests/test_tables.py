@@ -121,3 +121,15 @@ def test_csv_export_cuts_large_tables_into_files(spark, small_book, tmp_path, mo
     files = list((tmp_path / "csv").rglob("part-*.csv"))
     lines = [len(file.read_text().splitlines()) - 1 for file in files]
     assert max(lines) == 50 and sum(lines) == counts.rows == spark.read.parquet(f"{small_book}/loans.parquet").count()
+
+
+def test_csv_scan_of_packed_files_counts_copies(spark, small_book, tmp_path):
+    book, csv = str(tmp_path / "book"), str(tmp_path / "csv")
+    agents = spark.read.parquet(f"{small_book}/agents.parquet").distinct().limit(3)
+    one = agents.limit(1).localCheckpoint()
+    agents.unionByName(one).write.parquet(f"{book}/agents.parquet")
+    plan.export_csv(spark, book, csv, ("agents",), compression="gzip")
+    assert list((tmp_path / "csv").rglob("part-*.csv.gz"))
+    assert plan.scan_csv(spark, book, csv, ("agents",)).first()[1:] == (4, True)
+    one.write.mode("append").parquet(f"{book}/agents.parquet")  # the same rows, but one of them once more
+    assert plan.scan_csv(spark, book, csv, ("agents",)).first()[1:] == (4, False)
