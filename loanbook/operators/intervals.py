@@ -4,21 +4,15 @@ A day range of one key (a loan) is answered from power-of-two blocks of days:
 block j at level l covers days j*2^l .. (j+1)*2^l - 1. Facts are aggregated
 into the blocks that contain them (one per level, combined map-side), and a
 query reads the few blocks that tile its range (at most two per level). Every
-query row meets at most one
-aggregated row per block key, so the work is rows times levels however many
-facts one key holds, and the answer is exact.
+query row meets at most one aggregated row per block key, so the work is rows
+times levels however many facts one key holds, and the answer is exact.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from loanbook.operators.schedule import date_span
-
 
 def day_number(col: str | Column, origin) -> Column:
     """Whole days from `origin` (a date, date string or column) to the date `col`."""
@@ -32,18 +26,6 @@ def levels_for(span_days: int) -> int:
     return max(1, int(span_days).bit_length())
 
 
-def day_axis(columns: Sequence[tuple[DataFrame, str]], margin_days: int = 0) -> tuple[dt.date, int]:
-    """An origin `margin_days` before the earliest date in `columns` and the levels
-    that tile every range from it to the latest. Minimum and maximum ignore
-    repeats, so callers may pass the raw tables (a pruned scan of the date
-    columns) rather than de-duplicated views that would shuffle again."""
-    span = date_span(columns).first()
-    if span is None:
-        return dt.date(1970, 1, 1), 1
-    origin = span["first"] - dt.timedelta(days=margin_days)
-    return origin, levels_for((span["last"] - origin).days + 2)
-
-
 def point_blocks(x: Column, levels: int) -> Column:
     """The block containing day `x` at each level, as an array of (level, block)."""
     return F.transform(

@@ -137,21 +137,18 @@ def roll_propensity(
     train_until: dt.date, score_date: dt.date, month_ends: Sequence[dt.date],
 ) -> DataFrame:
     """Probability that each loan's bucket worsens in the month after
-    `score_date`, learned from monthly pairs ending on or before `train_until`."""
+    `score_date`, learned from monthly pairs ending on or before `train_until`.
+
+    The features of both are computed once and written, as fitting reads them many times."""
     rows = monthly_rows(snapshots).where(F.col("from_dpd").isNotNull())
     consecutive = (F.col("next_month") == F.add_months("month", 1)) & F.col("next_dpd").isNotNull()
-    labelled = rows.where(consecutive).withColumn(
-        "label", (bucket_rank(dpd_bucket("next_dpd")) > F.col("from_rank")).cast("double")
-    )
-    train = labelled.where(F.add_months("month", 1) <= F.trunc(F.lit(train_until), "month"))
-    score = rows.where(F.col("snapshot_date") == F.lit(score_date))
-
-    def feats(df: DataFrame) -> DataFrame:
-        return roll_features(df, loans, instalments, contacts, promises, month_ends)
-
-    model = _pipeline(ROLL_NUMERIC, ["product_type"]).fit(feats(train))
-    scored = model.transform(feats(score))
-    return scored.select("loan_id", vector_to_array("probability")[1].alias("roll_probability"))
+    worse = (bucket_rank(dpd_bucket("next_dpd")) > F.col("from_rank")).cast("double")
+    labelled = rows.withColumn("label", F.when(consecutive, worse))
+    train = F.col("label").isNotNull() & (F.add_months("month", 1) <= F.trunc(F.lit(train_until), "month"))
+    score = F.col("snapshot_date") == F.lit(score_date)
+    features = written(roll_features(labelled.where(train | score), loans, instalments, contacts, promises, month_ends), "roll_features")
+    model = _pipeline(ROLL_NUMERIC, ["product_type"]).fit(features.where(train))
+    return model.transform(features.where(score)).select("loan_id", vector_to_array("probability")[1].alias("roll_probability"))
 
 
 PTP_NUMERIC = (

@@ -131,7 +131,7 @@ def test_instalment_features_equal_pairwise_joins(spark, request, book):
     assert got.exceptAll(want).isEmpty() and want.exceptAll(got).isEmpty()
 
 
-@pytest.mark.parametrize(("model", "features"), [("ptp_keep_propensity", "promise_features")])
+@pytest.mark.parametrize(("model", "features"), [("ptp_keep_propensity", "promise_features"), ("roll_propensity_model", "roll_features")])
 def test_models_read_features_computed_once(spark, small_book, model, features):
     scored = getattr(plan, model)(spark, small_book)
     assert scored.inputFiles() and all(f"/{features}-" in file for file in scored.inputFiles())
