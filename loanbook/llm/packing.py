@@ -23,6 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -46,6 +47,11 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 _PIECES = re.compile(r" ?[^\W\d_]+(?=[\s.,])|[.,](?=\s)| ?\S+|\s+(?!\S)|\s+")
 # Python counts these as white space, the tokenizer doesn't.
 _ODD_SPACES = ("\x1c", "\x1d", "\x1e", "\x1f")
+# Marks the borders of pieces while a column of texts is cut.
+_CUT = "\x1f"
+# Texts that can't be cut at every space and line break: three white-space characters
+# in a row, or two at the end, are split by what follows them.
+_UNEVEN = rf"[\t-\r\x{{85}}\pZ]{{3}}|[\t-\r\x{{85}}\pZ]{{2}}$|{_CUT}|{re.escape(END_OF_TEXT)}"
 
 
 class PieceTokens(dict):
@@ -73,6 +79,24 @@ class PieceTokens(dict):
             return array("H", self.encoding.encode_ordinary(text)).tobytes()
         return b"".join(map(self.__getitem__, _PIECES.findall(text)))
 
+    def encode_all(self, values: list[str]) -> list[bytes]:
+        """`encode` of many texts, with each different piece in them looked up once."""
+        if len(self) > MEMO_PIECES:
+            self.clear()
+        column = pa.array(values, pa.string())
+        uneven = pc.match_substring_regex(column, _UNEVEN)
+        cut = pc.replace_substring(pc.if_else(uneven, "", column), " ", f"{_CUT} ")
+        cut = pc.replace_substring(cut, "\n", f"{_CUT}\n{_CUT}")
+        cut = pc.replace_substring_regex(cut, rf"([\pL\pN])([.,]){_CUT}", rf"\1{_CUT}\2{_CUT}")
+        pieces = pc.split_pattern(cut, _CUT)
+        words = pieces.values.dictionary_encode()
+        known = pa.array(map(self.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)), pa.binary())
+        ids = known.take(words.indices).cast(pa.large_binary())
+        borders = np.frombuffer(ids.buffers()[1], np.int64)[pieces.offsets.to_numpy()].tolist()
+        data = memoryview(ids.buffers()[2] or b"")
+        spans = zip(values, uneven.to_pylist(), borders, borders[1:], strict=False)
+        return [self.encode(text) if own else bytes(data[start:end]) for text, own, start, end in spans]
+
 
 @lru_cache(maxsize=1)
 def piece_tokens(ranks_file: str) -> PieceTokens:
@@ -88,8 +112,8 @@ def _tokenize(path: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens, end = piece_tokens(path), np.array([SEPARATOR], np.uint16).tobytes()
         order = np.random.default_rng(5).permutation(1 << 16)
-        for batch, values in texts(batches):
-            ids = [tokens.encode(text.decode(errors="replace")) + end for text in values]
+        for batch, values in texts(batches, rows=1024):
+            ids = [own + end for own in tokens.encode_all([text.decode(errors="replace") for text in values])]
             place = [int(order[np.frombuffer(own, np.uint16)[:-1]].min(initial=1 << 16)) for own in ids]
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(place, pa.int32())], ["doc_id", "ids", "place"])
 
@@ -98,14 +122,13 @@ def _tokenize(path: str):
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number of documents each token is in, over one task's documents."""
-    count = np.zeros(1 << 16, np.int64)
-    seen = np.zeros(1 << 16, bool)
+    count, last = np.zeros(1 << 16, np.int64), np.zeros(1 << 16, np.int64)
     for batch in batches:
-        for ids in batch.column("ids").to_pylist():
-            seen[np.frombuffer(ids, np.uint16)] = True
-            own = np.flatnonzero(seen)
-            count[own] += 1
-            seen[own] = False
+        for own in batch.column("ids").to_pylist():
+            ids = np.frombuffer(own, np.uint16)
+            places = np.arange(len(ids))
+            last[ids] = places
+            count[ids[last[ids] == places]] += 1  # each token once, where it stands last
     held = np.flatnonzero(count)
     yield pa.RecordBatch.from_arrays([pa.array(held.astype(np.int32)), pa.array(count[held])], ["token", "documents"])
 
@@ -201,7 +224,12 @@ def _pack(rarity: np.ndarray, mean_size: float, window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sequence = TaskContext.get().partitionId() << 33
         names = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
+        types = [pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.int64()]
         rows: list[tuple] = []
+
+        def batch() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), types, strict=True)], names)
+
         for pieces in sequences(batches):
             offset = 0
             for doc, start, ids, size in pieces:
@@ -209,10 +237,10 @@ def _pack(rarity: np.ndarray, mean_size: float, window: int):
                 offset += len(ids)
             sequence += 1
             if len(rows) > 2000:
-                yield pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in rows])
+                yield batch()
                 rows = []
         if rows:
-            yield pa.RecordBatch.from_pylist([dict(zip(names, row, strict=True)) for row in rows])
+            yield batch()
 
     return run
 

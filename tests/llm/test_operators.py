@@ -259,6 +259,23 @@ def test_token_ids_are_those_of_the_tokenizer():
         assert np.frombuffer(tokens.encode(text), np.uint16).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_texts_encoded_together_look_each_word_up_once(monkeypatch):
+    """Made-up strings of pieces that tokenizers treat in special ways, then repeated words."""
+    rng = random.Random(3)
+    parts = ["<|endoftext|>", "a", " The", "é", "1", ".", ",", ". ", ",\n", "...", "'s", "日本", " ", " ", "\n", "\t", "\x1f", "\x1e", "\x85", "\u3000", "e\u0301", "🙂", "don't", "\r\n"]
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    tokens = packing.PieceTokens(packing.ranks_path(None))
+    texts = ["".join(rng.choices(parts[rng.choice([0, 1]) :], k=rng.randrange(12))) for _ in range(20_000)]
+    expected = [own.ids for own in tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [np.frombuffer(ids, np.uint16).tolist() for ids in tokens.encode_all(texts)] == expected
+    assert tokens.encode_all([]) == [] and tokens.encode_all([""]) == [b""]
+    looked_up = []
+    monkeypatch.setattr(packing, "MEMO_PIECES", 0)
+    monkeypatch.setattr(packing.PieceTokens, "__missing__", lambda self, piece: looked_up.append(piece) or b"..")
+    tokens.encode_all(["sun, moon.\nsun moon sun"] * 100)
+    assert sorted(looked_up) == sorted(["sun", ",", " moon", ".", "\n", " sun"])
+
+
 def test_fingerprints_tell_edits_from_other_texts(docs):
     rows = fingerprinted(docs.withColumn("copy", docs.text), "text", "copy").toPandas()
     assert (rows.near_copy == 1).all() and (rows.fingerprint == rows.copy_fingerprint).all()
