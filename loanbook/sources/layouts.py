@@ -15,6 +15,10 @@ from pyspark.sql import functions as F
 
 from loanbook.schemas import SCHEMAS
 
+#: Instalments are sorted in parts of about this many rows (some 50 MB), which fit in a
+#: task's memory, so that sorting needs no disk however large the book.
+SORTED_ROWS = 250_000
+
 
 @dataclass(frozen=True)
 class Source:
@@ -170,6 +174,8 @@ def read_layout(spark: SparkSession, csv_dir: str, layout: dict[str, Source]) ->
             continue
         rows = spark.read.option("header", True).option("multiLine", True).option("escape", '"').csv(f"{csv_dir}/{source.file}.csv")
         tables[table] = rows.select(*_typed(table, source.columns))
+    instalments = tables["instalments"]
+    parts = max(spark.sparkContext.defaultParallelism, instalments.count() // SORTED_ROWS + 1)
     in_order = Window.partitionBy("loan_id").orderBy("due_date", "instalment_id")
-    tables["instalments"] = tables["instalments"].withColumn("instalment_no", F.row_number().over(in_order))
+    tables["instalments"] = instalments.repartition(parts, "loan_id").withColumn("instalment_no", F.row_number().over(in_order))
     return tables

@@ -3,8 +3,10 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from loanbook.plans import delinquency, portfolio, risk, tables
+from loanbook.sources import layouts
 from loanbook.sources.book import Book
 from loanbook.sources.layouts import OPERATIONAL, STAR
 
@@ -54,3 +56,14 @@ def test_jobs_run_on_a_book_from_another_layout(spark, tmp_path, layout, files):
     row = risk.early_warning_signals(spark, book_dir).first()
     assert (row.derived_dpd, row.broken_promise, row.missed_emi) == (16, True, True)
     assert delinquency.current_dpd_history(spark, book_dir).where("dpd > 0").count() == 1
+
+
+def test_instalments_are_sorted_in_parts_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(layouts, "SORTED_ROWS", 20)
+    # Made-up instalments: 200 loans with four each, latest first.
+    lines = [f"{loan * 10 + n},{loan},2024-0{9 - n}-15,,100,0,0,Missed,UPI" for n in range(1, 5) for loan in range(200)]
+    header = STAR_FILES["fact_repayment"].splitlines()[0]
+    (tmp_path / "fact_repayment.csv").write_text("\n".join([header, *lines]) + "\n")
+    rows = layouts.read_layout(spark, str(tmp_path), {"instalments": STAR["instalments"]})["instalments"].withColumn("part", F.spark_partition_id()).collect()
+    assert {(r.instalment_id, r.instalment_no) for r in rows} == {(loan * 10 + n, 5 - n) for n in range(1, 5) for loan in range(200)}
+    assert len({r.part for r in rows}) > 30
